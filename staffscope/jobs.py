@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from staffscope import session as sess
+from staffscope.plans import compensation as comp
 from staffscope.plans import employees, performance
 from staffscope.sources.tables import Tables
 
@@ -52,3 +53,95 @@ def department_rating_quantiles(spark: SparkSession, tables_dir: str) -> DataFra
 
 def approx_reviewed_headcount(spark: SparkSession, tables_dir: str) -> DataFrame:
     return performance.approx_reviewed_headcount(Tables(spark, tables_dir).review_extract)
+
+
+# Compensation ----------------------------------------------------------------
+
+
+def current_salaries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return comp.current_salaries(t.staff_master, t.pay_history)
+
+
+def salary_roster(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return comp.salary_roster(t.staff_master, t.pay_history, t.job_catalog, t.org_units)
+
+
+def compa_ratio(spark: SparkSession, tables_dir: str, active_only: bool = True) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return comp.compa_ratio(t.staff_master, t.pay_history, t.job_catalog, t.pay_bands, active_only)
+
+
+def range_penetration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return comp.range_penetration(t.staff_master, t.pay_history, t.job_catalog, t.pay_bands)
+
+
+def market_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return comp.market_comparison(t.staff_master, t.pay_history, t.job_catalog, t.market_survey)
+
+
+def pay_equity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return comp.pay_equity(t.staff_master, t.pay_history, t.job_catalog, t.org_units)
+
+
+def payroll_budget(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return comp.payroll_budget(t.staff_master, t.pay_history, t.org_units)
+
+
+def adjustment_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return comp.adjustment_candidates(t.staff_master, t.pay_history, t.job_catalog, t.pay_bands)
+
+
+def job_pay_dispersion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return comp.job_pay_dispersion(t.staff_master, t.pay_history, t.job_catalog)
+
+
+def current_pay_dispersion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return comp.current_pay_dispersion(t.staff_master, t.pay_history, t.job_catalog)
+
+
+def compa_ratio_by_level(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return comp.compa_ratio_by_level(t.staff_master, t.pay_history, t.job_catalog, t.pay_bands)
+
+
+def furthest_below_market(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return comp.furthest_below_market(t.staff_master, t.pay_history, t.job_catalog, t.market_survey, k)
+
+
+def raise_to_95_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return comp.raise_to_95_cost(t.staff_master, t.pay_history, t.job_catalog, t.pay_bands)
+
+
+def merit_budget(spark: SparkSession, tables_dir: str, rate: str = "0.05") -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return comp.merit_budget(t.staff_master, t.pay_history, t.org_units, rate)
+
+
+def salary_change_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return comp.salary_change_history(Tables(spark, tables_dir).pay_history)
+
+
+def salary_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return comp.salary_outliers(t.staff_master, t.pay_history, t.job_catalog)
+
+
+def out_of_band_salaries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return comp.out_of_band_salaries(t.staff_master, t.pay_history, t.job_catalog, t.pay_bands)
+
+
+def promotion_band_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return comp.promotion_band_gap(t.staff_master, t.pay_history, t.job_catalog, t.pay_bands)
