@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 def round_like_python(col: Column, places: int = 2) -> Column:
     pattern = "0." + "0" * places if places > 0 else "0"
-    return F.format_number(col, pattern).cast("double")
+    return F.call_function("format_number", col, F.lit(pattern)).cast("double")
 
 
 def round_half_up(col: Column, places: int) -> Column:

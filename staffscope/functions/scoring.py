@@ -55,10 +55,19 @@ def t_score(raw: Column, mean, std) -> Column:
 
 
 def normal_percentile(t: Column) -> Column:
-    """Nearest integer to 100 * Phi((T - 50) / 10); NULL for a NULL T."""
-    cuts = F.array(*[F.lit(c) for c in PERCENTILE_CUTS])
-    counted = F.size(F.filter(cuts, lambda c: c <= t))
-    return F.when(t.isNotNull(), counted.cast("int"))
+    """Nearest integer to 100 * Phi((T - 50) / 10); NULL for a NULL T.
+
+    A binary search over the sorted cut points, written as nested ``when``
+    expressions: about seven comparisons per value, all in generated code.
+    """
+    def count_at_or_below(lo: int, hi: int) -> Column:
+        if lo == hi:
+            return F.lit(lo)
+        mid = (lo + hi) // 2
+        return F.when(F.lit(PERCENTILE_CUTS[mid]) <= t, count_at_or_below(mid + 1, hi)) \
+            .otherwise(count_at_or_below(lo, mid))
+
+    return F.when(t.isNotNull(), count_at_or_below(0, len(PERCENTILE_CUTS)).cast("int"))
 
 
 def psycap_composite(hope: Column, efficacy: Column, resilience: Column, optimism: Column) -> Column:

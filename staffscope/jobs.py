@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from staffscope import session as sess
 from staffscope.plans import compensation as comp
 from staffscope.plans import employees, performance
+from staffscope.plans import psychometrics as psy
 from staffscope.sources.tables import Tables
 
 
@@ -145,3 +146,58 @@ def out_of_band_salaries(spark: SparkSession, tables_dir: str) -> DataFrame:
 def promotion_band_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return comp.promotion_band_gap(t.staff_master, t.pay_history, t.job_catalog, t.pay_bands)
+
+
+# Psychometric scoring of staged responses --------------------------------------
+
+def big_five_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return psy.big_five_scores(Tables(spark, tables_dir).assessment_inbox)
+
+
+def sample_norms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return psy.sample_norms(Tables(spark, tables_dir).assessment_inbox)
+
+
+def big_five_sample_scored(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return psy.big_five_sample_scored(Tables(spark, tables_dir).assessment_inbox)
+
+
+def big_five_db_t_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return psy.big_five_db_t_scores(Tables(spark, tables_dir).assessment_inbox)
+
+
+def big_five_department_norms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return psy.big_five_department_norms(t.assessment_inbox, t.staff_master)
+
+
+def psycap_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return psy.psycap_scores(Tables(spark, tables_dir).assessment_inbox)
+
+
+def psycap_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Invalid PsyCap responses, written to a rejects table, which is returned."""
+    rejects = psy.psycap_validation(Tables(spark, tables_dir).assessment_inbox)
+    location = f"{sess.warehouse_dir(spark)}/psycap_rejects"
+    rejects.write.mode("overwrite").parquet(location)
+    return spark.read.parquet(location)
+
+
+def psycap_strengths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return psy.psycap_strengths(Tables(spark, tables_dir).assessment_inbox)
+
+
+def psycap_category_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return psy.psycap_category_audit(Tables(spark, tables_dir).assessment_inbox)
+
+
+def psycap_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return psy.psycap_distribution(Tables(spark, tables_dir).assessment_inbox)
+
+
+def holland_code_derivation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return psy.holland_code_derivation(Tables(spark, tables_dir).assessment_inbox)
+
+
+def dark_tetrad_composite(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return psy.dark_tetrad_composite(Tables(spark, tables_dir).assessment_inbox)
