@@ -37,7 +37,7 @@ def is_object(variant: Column) -> Column:
 
 def key_present(variant: Column, key: str) -> Column:
     """The key exists and its value is not JSON null."""
-    value = F.variant_get(variant, f"$.{key}")
+    value = F.variant_get(variant, f"$.{key}", "variant")
     return F.coalesce(value.isNotNull() & ~F.is_variant_null(value), F.lit(False))
 
 

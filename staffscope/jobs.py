@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from staffscope import session as sess
 from staffscope.plans import compensation as comp
-from staffscope.plans import employees, performance
+from staffscope.plans import employees, loads, performance
 from staffscope.plans import psychometrics as psy
-from staffscope.sources.tables import Tables
+from staffscope.sources.tables import Tables, table_path
+from staffscope.streaming import assessments as assessment_streaming
+from staffscope.streaming import reviews as review_streaming
 
 
 # Employees -------------------------------------------------------------------
@@ -201,3 +203,71 @@ def holland_code_derivation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dark_tetrad_composite(spark: SparkSession, tables_dir: str) -> DataFrame:
     return psy.dark_tetrad_composite(Tables(spark, tables_dir).assessment_inbox)
+
+
+# Assessment loads ------------------------------------------------------------------
+
+def _load_store(spark: SparkSession, purpose: str) -> loads.AssessmentStore:
+    return loads.AssessmentStore(sess.work_dir(spark, purpose))
+
+
+def assessment_backlog(spark: SparkSession, tables_dir: str, assessment_type: str | None = None) -> DataFrame:
+    return loads.backlog(Tables(spark, tables_dir).assessment_inbox, None, assessment_type)
+
+
+def assessment_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unloadable pending rows with their reason, written to a rejects table."""
+    t = Tables(spark, tables_dir)
+    rejects = loads.assessment_rejects(t.assessment_inbox, t.staff_master)
+    location = f"{sess.warehouse_dir(spark)}/assessment_rejects"
+    rejects.write.mode("overwrite").parquet(location)
+    return spark.read.parquet(location)
+
+
+def _load_one(spark: SparkSession, tables_dir: str, kind: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    store = _load_store(spark, f"{kind.lower()}-load")
+    loads.load_batch(spark, store, t.assessment_inbox, t.staff_master, batch_id=0, types=(kind,))
+    facts = store.facts(spark, kind)
+    if facts is None:
+        return loads.FACT_BUILDERS[kind](loads.classify(t.assessment_inbox.limit(0), t.staff_master))
+    return facts
+
+
+def big_five_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the pending Big Five backlog into an empty fact table and return it."""
+    return _load_one(spark, tables_dir, "BigFive")
+
+
+def psycap_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the pending PsyCap backlog into an empty fact table and return it."""
+    return _load_one(spark, tables_dir, "PsyCap")
+
+
+def assessment_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the inbox through both loads; rows per type and outcome."""
+    t = Tables(spark, tables_dir)
+    store = _load_store(spark, "assessment-stream")
+    return assessment_streaming.run_assessment_stream(
+        spark, table_path(tables_dir, "assessment_inbox"), t.staff_master, store)
+
+
+def inbox_arrival_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    store = assessment_streaming.ArrivalStore(sess.work_dir(spark, "inbox-arrivals"))
+    return assessment_streaming.run_inbox_arrival_monitor(spark, table_path(tables_dir, "assessment_inbox"), store)
+
+
+def performance_mart_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    store = review_streaming.MartStore(sess.work_dir(spark, "mart-stream"))
+    staged = employees.employee_staging(t.hr_extract)
+    return review_streaming.run_performance_mart_stream(spark, table_path(tables_dir, "review_extract"),
+                                                        staged, store)
+
+
+def duplicate_assessments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return loads.duplicate_assessments(Tables(spark, tables_dir).assessment_inbox)
+
+
+def payload_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return loads.payload_validation(Tables(spark, tables_dir).assessment_inbox)

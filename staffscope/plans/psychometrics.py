@@ -195,7 +195,7 @@ def _sql_number(key: str) -> str:
 def _sql_responses(kind: str, keys: list[str], extra: str = "") -> str:
     cols = ", ".join(f"{_sql_number(k)} AS {k}" for k in keys)
     return (f"SELECT id AS staging_id{extra}, {cols} FROM assessment_inbox "
-            f"WHERE assessment_type = '{kind}' AND json_valid(raw_data) AND json_type(raw_data) = 'OBJECT'")
+            f"WHERE assessment_type = '{kind}' AND coalesce(CASE WHEN json_valid(raw_data) THEN json_type(raw_data) = 'OBJECT' END, FALSE)")
 
 
 def _sql_py_round(expr: str) -> str:
