@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from staffscope import session as sess
 from staffscope.plans import compensation as comp
-from staffscope.plans import employees, loads, performance
+from staffscope.plans import employees, loads, organization, performance, profiles
 from staffscope.plans import psychometrics as psy
 from staffscope.sources.tables import Tables, table_path
 from staffscope.streaming import assessments as assessment_streaming
@@ -271,3 +271,91 @@ def duplicate_assessments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def payload_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return loads.payload_validation(Tables(spark, tables_dir).assessment_inbox)
+
+
+# Profiles and department views ----------------------------------------------------
+
+def employee_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return profiles.employee_profile(t.staff_master, t.org_units, t.positions, t.assessment_inbox,
+                                     t.tetrad_results, t.holland_results)
+
+
+def turnover_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return profiles.turnover_risk(t.staff_master, t.org_units, t.positions, t.assessment_inbox, t.review_extract)
+
+
+def risk_by_department(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return profiles.risk_by_department(t.staff_master, t.org_units, t.positions, t.assessment_inbox,
+                                       t.review_extract)
+
+
+def assessment_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return profiles.assessment_coverage(t.staff_master, t.assessment_inbox, t.tetrad_results, t.holland_results,
+                                        t.review_extract)
+
+
+def department_psychometrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return profiles.department_psychometrics(t.staff_master, t.org_units, t.assessment_inbox, t.tetrad_results,
+                                             t.review_extract, weighted=True)
+
+
+def department_psychometrics_unweighted(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return profiles.department_psychometrics(t.staff_master, t.org_units, t.assessment_inbox, t.tetrad_results,
+                                             t.review_extract, weighted=False)
+
+
+def headcount_by_department(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return profiles.headcount_by_department(t.staff_master, t.org_units)
+
+
+def attrition_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiles.attrition_summary(Tables(spark, tables_dir).staff_master)
+
+
+# Organisation --------------------------------------------------------------------------
+
+def manager_span(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return organization.manager_span(Tables(spark, tables_dir).staff_master)
+
+
+def reporting_chain(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return organization.reporting_chain(Tables(spark, tables_dir).staff_master)
+
+
+def department_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return organization.department_rollup(t.org_units, t.staff_master)
+
+
+def hr_change_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Change set of the extract against the dimension, written for review."""
+    t = Tables(spark, tables_dir)
+    changes = organization.hr_change_detection(t.hr_extract, t.staff_master)
+    location = f"{sess.warehouse_dir(spark)}/hr_change_set"
+    changes.write.mode("overwrite").parquet(location)
+    return spark.read.parquet(location)
+
+
+def employee_dimension_sync(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append new extract employees to a copy of the dimension; return the added rows."""
+    t = Tables(spark, tables_dir)
+    location = f"{sess.work_dir(spark, 'employee-dimension')}/dim_employee"
+    t.staff_master.write.mode("overwrite").parquet(location)
+    added = organization.new_dimension_rows(t.hr_extract, spark.read.parquet(location))
+    staged = f"{location}-added"
+    added.write.mode("overwrite").parquet(staged)
+    added = spark.read.parquet(staged)
+    added.write.mode("append").parquet(location)
+    return added
+
+
+def manager_team_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return organization.manager_team_performance(t.staff_master, t.review_extract)
