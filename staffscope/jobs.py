@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from staffscope import session as sess
 from staffscope.plans import compensation as comp
-from staffscope.plans import employees, loads, organization, performance, profiles
+from staffscope.plans import employees, loads, organization, performance, profiles, quality
 from staffscope.plans import psychometrics as psy
-from staffscope.sources.tables import Tables, table_path
+from staffscope.sources.tables import INPUT_TABLES, Tables, table_path
 from staffscope.streaming import assessments as assessment_streaming
 from staffscope.streaming import reviews as review_streaming
 
@@ -359,3 +359,50 @@ def employee_dimension_sync(spark: SparkSession, tables_dir: str) -> DataFrame:
 def manager_team_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return organization.manager_team_performance(t.staff_master, t.review_extract)
+
+
+# Data quality ------------------------------------------------------------------------
+
+def _inputs(spark: SparkSession, tables_dir: str, names=None) -> dict[str, DataFrame]:
+    t = Tables(spark, tables_dir)
+    return {name: t.get(name) for name in (names or INPUT_TABLES)}
+
+
+def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The declared checks on raw data, the staging model and the stored mart."""
+    t = Tables(spark, tables_dir)
+    models = {
+        "raw_employees": t.hr_extract,
+        "raw_reviews": t.review_extract,
+        "employee_staging": employees.employee_staging(t.hr_extract),
+        "performance_mart": performance_mart(spark, tables_dir),
+    }
+    return quality.quality_report(models)
+
+
+def null_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.null_check(_inputs(spark, tables_dir))
+
+
+def duplicate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.duplicate_keys(_inputs(spark, tables_dir))
+
+
+def accepted_values_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.accepted_values_check(_inputs(spark, tables_dir))
+
+
+def rating_range_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.rating_range_check(Tables(spark, tables_dir).review_extract)
+
+
+def orphan_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.orphan_check(_inputs(spark, tables_dir))
+
+
+def length_bounds_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.length_bounds_check(_inputs(spark, tables_dir))
+
+
+def schema_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.schema_gate(_inputs(spark, tables_dir))
