@@ -8,13 +8,17 @@ published copy).
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from staffscope import session as sess
+from staffscope.plans import attrition
 from staffscope.plans import compensation as comp
 from staffscope.plans import employees, loads, organization, performance, profiles, quality
 from staffscope.plans import psychometrics as psy
-from staffscope.sources.tables import INPUT_TABLES, Tables, table_path
+from staffscope.sources import jdbc, raw, reference
+from staffscope.sources.tables import INPUT_TABLES, REFERENCE_TABLES, Tables, table_path
 from staffscope.streaming import assessments as assessment_streaming
 from staffscope.streaming import reviews as review_streaming
 
@@ -406,3 +410,53 @@ def length_bounds_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def schema_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.schema_gate(_inputs(spark, tables_dir))
+
+
+# Ingestion -------------------------------------------------------------------------------
+
+def reference_table_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seed the typed reference tables into the warehouse and report key problems."""
+    tables = _inputs(spark, tables_dir, REFERENCE_TABLES)
+    return reference.load_reference_tables(spark, tables, f"{sess.warehouse_dir(spark)}/reference")
+
+
+def refresh_raw_files(spark: SparkSession, employee_file: str, review_file: str) -> DataFrame:
+    """Land the raw employee and review files as typed raw tables."""
+    return raw.refresh_raw_tables(spark, employee_file, review_file, f"{sess.warehouse_dir(spark)}/raw")
+
+
+def mart_database_export(spark: SparkSession, tables_dir: str, url: str | None = None,
+                         table: str = "PERFORMANCE_MART") -> DataFrame:
+    """Publish the performance mart to a database over JDBC and read it back by review_id ranges.
+
+    The database URL comes from ``url`` or ``staffscope.jdbc.url``; without
+    either, an in-memory embedded database of this JVM is used.
+    """
+    url = url or spark.conf.get("staffscope.jdbc.url", None)
+    props = {}
+    if not url:
+        url, props = jdbc.embedded_derby_url("staffscope"), dict(jdbc.DERBY_PROPERTIES)
+    mart = performance_mart(spark, tables_dir).select(*EXPORT_COLUMNS)
+    jdbc.write_table(mart, url, table, props)
+    return jdbc.read_table(spark, url, table, "review_id", properties=props).select(*EXPORT_COLUMNS)
+
+
+EXPORT_COLUMNS = ["review_id", "employee_id", "department_id", "review_week", "review_date", "overall_rating",
+                  "performance_percentile", "department_rank", "peers_evaluated", "performance_tier", "z_score"]
+
+
+# Attrition ---------------------------------------------------------------------------------
+
+def attrition_propensity(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
+    """Fit the attrition model (stored in the warehouse), log the held-out ROC area, score everyone."""
+    t = Tables(spark, tables_dir)
+    features = attrition.employee_features(t.staff_master, t.review_extract, t.assessment_inbox, t.pay_history,
+                                           t.job_catalog)
+    location = f"{sess.work_dir(spark, 'attrition')}"
+    features.write.mode("overwrite").parquet(f"{location}/features")
+    features = spark.read.parquet(f"{location}/features")
+    model, auc = attrition.fit_attrition(features, f"{location}/model", seed=seed)
+    spark.createDataFrame([(float(auc),)], "heldout_roc_auc double").write.mode("overwrite") \
+        .parquet(f"{location}/metrics")
+    logging.getLogger(__name__).info("attrition model held-out ROC area %.4f", auc)
+    return attrition.attrition_propensity(features, model)
