@@ -1,9 +1,9 @@
 """Reading staged JSON payloads.
 
-Payloads are parsed once into a ``VARIANT``.  A value counts when it is a JSON
-number or a string holding a finite number; booleans, objects, text, JSON null
-and absent keys are missing.  Invalid JSON is NULL, and ``is_object`` tells an
-object from other valid JSON.
+Payloads are parsed once per row into a map of key to value text.  A value
+counts when it is a JSON number or a string holding a finite number; booleans,
+objects, text, JSON null and absent keys are missing.  Anything that is not a
+JSON object (invalid text included) parses to NULL.
 """
 
 from __future__ import annotations
@@ -27,25 +27,31 @@ ASSESSMENT_KEYS = {
 
 
 def parsed(raw: Column) -> Column:
-    return F.try_parse_json(raw)
+    """The payload as a map of key to value text; NULL unless it is a JSON object.
+
+    One parse per row: the text is read as a VARIANT and cast to a map, so a
+    JSON array, a scalar or invalid text all give NULL.  Numbers and strings
+    become their text, booleans ``true``/``false``, nested values their JSON
+    text and JSON null a NULL value.
+    """
+    return F.try_variant_get(F.try_parse_json(raw), "$", "map<string,string>")
 
 
-def is_object(variant: Column) -> Column:
-    """True for a JSON object, false for other JSON and for invalid text."""
-    return F.coalesce(F.schema_of_variant(variant).startswith("OBJECT"), F.lit(False))
+def is_object(values: Column) -> Column:
+    """True for a JSON object payload, false for other JSON and for invalid text."""
+    return values.isNotNull()
 
 
-def key_present(variant: Column, key: str) -> Column:
+def key_present(values: Column, key: str) -> Column:
     """The key exists and its value is not JSON null."""
-    value = F.variant_get(variant, f"$.{key}", "variant")
-    return F.coalesce(value.isNotNull() & ~F.is_variant_null(value), F.lit(False))
+    return F.coalesce(values[key].isNotNull(), F.lit(False))
 
 
-def number(variant: Column, key: str) -> Column:
+def number(values: Column, key: str) -> Column:
     """The key's value as a double, or NULL when it is not a finite number.
 
-    Reading the value as text and casting covers JSON numbers and numeric
-    strings alike; booleans, objects, arrays and other text fail the cast.
+    JSON numbers and numeric strings both arrive as text and cast; booleans,
+    objects, arrays and other text fail the cast.
     """
-    value = F.try_variant_get(variant, f"$.{key}", "string").try_cast("double")
+    value = values[key].try_cast("double")
     return F.when(~F.isnan(value) & (F.abs(value) != F.lit(float("inf"))), value)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from statistics import NormalDist
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staffscope.functions.numeric import round_half_up, round_like_python
@@ -54,20 +54,56 @@ def t_score(raw: Column, mean, std) -> Column:
             .otherwise(scored))
 
 
-def normal_percentile(t: Column) -> Column:
-    """Nearest integer to 100 * Phi((T - 50) / 10); NULL for a NULL T.
+# Abramowitz and Stegun 26.2.17: Phi(z) for z >= 0 is
+# 1 - phi(z) * (b1 t + b2 t^2 + b3 t^3 + b4 t^4 + b5 t^5), t = 1 / (1 + p z),
+# with absolute error below 7.5e-8.
+NORMAL_CDF_P = 0.2316419
+NORMAL_CDF_B = (0.319381530, -0.356563782, 1.781477937, -1.821255978, 1.330274429)
+
+
+def _normal_cdf_estimate(z: Column) -> Column:
+    az = F.abs(z)
+    t = F.lit(1.0) / (F.lit(1.0) + F.lit(NORMAL_CDF_P) * az)
+    poly = F.lit(NORMAL_CDF_B[4])
+    for b in reversed(NORMAL_CDF_B[:4]):
+        poly = poly * t + F.lit(b)
+    upper_tail = F.exp(-az * az / F.lit(2.0)) / F.lit(2.5066282746310002) * poly * t
+    return F.when(z >= 0, F.lit(1.0) - upper_tail).otherwise(upper_tail)
+
+
+def percentile_estimate(t: Column) -> Column:
+    """round(100 * Phi((T - 50) / 10)) from the estimate of Phi, within one of exact."""
+    estimate = F.round(F.lit(100.0) * _normal_cdf_estimate((t - F.lit(50.0)) / F.lit(10.0))).cast("int")
+    return F.least(F.greatest(estimate, F.lit(0)), F.lit(len(PERCENTILE_CUTS)))
+
 
-    A binary search over the sorted cut points, written as nested ``when``
-    expressions: about seven comparisons per value, all in generated code.
+def exact_percentile(t: Column, estimate: Column) -> Column:
+    """The number of cut points at or below T, corrected from an estimate within one."""
+    cuts = F.lit(PERCENTILE_CUTS)
+    n = len(PERCENTILE_CUTS)
+    exact = (F.when((estimate > 0) & (t < F.get(cuts, estimate - 1)), estimate - 1)
+             .when((estimate < n) & (t >= F.get(cuts, estimate)), estimate + 1)
+             .otherwise(estimate))
+    return F.when(t.isNotNull(), exact.cast("int"))
+
+
+def with_percentiles(df: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
+    """Add ``out`` = nearest integer to 100 * Phi((T - 50) / 10) for each (T column, out) pair.
+
+    The exact answer is the number of cut points at or below T.  A close
+    estimate of Phi gives it to within one, and comparing T with the two
+    neighbouring cut points makes it exact.  The estimate is its own
+    projection so the correction reads it as a column rather than
+    recomputing it, which keeps the generated code small.
     """
-    def count_at_or_below(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(F.lit(PERCENTILE_CUTS[mid]) <= t, count_at_or_below(mid + 1, hi)) \
-            .otherwise(count_at_or_below(lo, mid))
-
-    return F.when(t.isNotNull(), count_at_or_below(0, len(PERCENTILE_CUTS)).cast("int"))
+    staged = df.select("*", *[percentile_estimate(F.col(t)).alias(f"_est_{out}") for t, out in pairs])
+    return staged.select(*df.columns, *[exact_percentile(F.col(t), F.col(f"_est_{out}")).alias(out)
+                                        for t, out in pairs])
+
+
+def normal_percentile(t: Column) -> Column:
+    """Single-expression form of the percentile, for one value in a projection."""
+    return exact_percentile(t, percentile_estimate(t))
 
 
 def psycap_composite(hope: Column, efficacy: Column, resilience: Column, optimism: Column) -> Column:

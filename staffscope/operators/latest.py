@@ -35,3 +35,15 @@ def latest_row(df: DataFrame, keys: list[str], order: list[Column | str], column
     payload = F.struct(*[F.col(c) for c in columns])
     picked = df.groupBy(*keys).agg(F.max_by(payload, ranking).alias("_latest"))
     return picked.select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in columns])
+
+
+def keep_defined(df: DataFrame, expr: Column, name: str, columns: list[str]) -> DataFrame:
+    """``columns`` plus ``expr`` as ``name``, keeping only rows where ``expr`` is not NULL.
+
+    Rows are dropped by exploding a zero-or-one element array instead of a
+    filter: a filter on an expensive expression (JSON parsing, say) is pushed
+    below the projection and the expression copied into it, evaluating it
+    twice or more; a generator cannot be pushed through that way.
+    """
+    computed = df.select(*columns, expr.alias(name))
+    return computed.select(*columns, F.explode(F.array_compact(F.array(F.col(name)))).alias(name))

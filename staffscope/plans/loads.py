@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffscope.functions import dates, payload, scoring
-from staffscope.operators.latest import latest_row
+from staffscope.operators.latest import keep_defined, latest_row
 from staffscope.operators.upsert import overwrite_partitions, read_if_exists, upsert_latest
 from staffscope.plans.psychometrics import PSYCAP, TRAITS
 
@@ -79,11 +79,12 @@ def big_five_fact_rows(resolved: DataFrame, norms=None) -> DataFrame:
         "employee_id", "assessment_date_id", "staging_id", *[payload.number(v, t).alias(t) for t in TRAITS])
     with_t = rows.select("employee_id", "assessment_date_id", "staging_id", *[
         c for t in TRAITS for c in (F.col(t), scoring.t_score(F.col(t), *norms[t]).alias(f"{t}_t"))])
+    with_t = scoring.with_percentiles(with_t, [(f"{t}_t", f"{t}_percentile") for t in TRAITS])
     out = ["employee_id", "assessment_date_id", "staging_id"]
     cols = []
     for t in TRAITS:
         cols += [_dec(F.col(t)).alias(f"{t}_raw_score"), _dec(F.col(f"{t}_t")).alias(f"{t}_t_score"),
-                 scoring.normal_percentile(F.col(f"{t}_t")).alias(f"{t}_percentile")]
+                 F.col(f"{t}_percentile")]
     return with_t.select(*out, *cols)
 
 
@@ -256,48 +257,50 @@ def duplicate_assessments(inbox: DataFrame, block_bits: int = 16) -> DataFrame:
 
 
 def payload_validation(inbox: DataFrame) -> DataFrame:
-    """The first problem of each staged payload, checked against its exact type."""
+    """The first problem of each staged payload, checked against its exact type.
+
+    Each payload is parsed once into a key-to-text map and each instrument key
+    read once into its own column; the checks then compare plain columns.
+    """
     scales = {"BigFive": (1.0, 5.0), "PsyCap": (1.0, 6.0)}
-    v = payload.parsed(F.col("raw_data"))
-    rows = inbox.select(F.col("id").alias("staging_id"), "assessment_type", v.alias("_v"))
+    keys = sorted({k for ks in payload.ASSESSMENT_KEYS.values() for k in ks})
+    parsed = inbox.select(F.col("id").alias("staging_id"), "assessment_type",
+                          payload.parsed(F.col("raw_data")).alias("_m"))
+    values = parsed.select("staging_id", "assessment_type", payload.is_object(F.col("_m")).alias("_object"),
+                           *[F.col("_m")[k].alias(f"_t_{k}") for k in keys])
+    numbers = values.select("staging_id", "assessment_type", "_object",
+                            *[F.col(f"_t_{k}").isNotNull().alias(f"_has_{k}") for k in keys],
+                            *[F.col(f"_t_{k}").try_cast("double").alias(f"_n_{k}") for k in keys])
     kind = F.col("assessment_type")
-    variant = F.col("_v")
 
-    def per_type(check) -> F.Column:
-        expr = None
-        for name, keys in payload.ASSESSMENT_KEYS.items():
-            cond = check(name, keys)
-            expr = F.when(kind == name, cond) if expr is None else expr.when(kind == name, cond)
-        return F.coalesce(expr, F.lit(False))
+    def number(k):
+        n = F.col(f"_n_{k}")
+        return F.when(~F.isnan(n) & (F.abs(n) != F.lit(float("inf"))), n)
 
-    def any_missing(name, keys):
+    def any_of(conds):
         out = F.lit(False)
-        for k in keys:
-            out = out | ~payload.key_present(variant, k)
+        for c in conds:
+            out = out | c
         return out
 
-    def any_non_numeric(name, keys):
-        out = F.lit(False)
-        for k in keys:
-            out = out | payload.number(variant, k).isNull()
-        return out
+    def per_type(check) -> F.Column:
+        expr = None
+        for name, ks in payload.ASSESSMENT_KEYS.items():
+            cond = check(name, ks)
+            expr = F.when(kind == name, cond) if expr is None else expr.when(kind == name, cond)
+        return F.coalesce(expr, F.lit(False))
 
-    def any_out_of_scale(name, keys):
+    def out_of_scale(name, ks):
         if name not in scales:
             return F.lit(False)
-        lo, hi = scales[name]
-        out = F.lit(False)
-        for k in keys:
-            out = out | ~payload.number(variant, k).between(lo, hi)
-        return out
+        return any_of([~number(k).between(*scales[name]) for k in ks])
 
     problem = (F.when(~kind.isin(list(payload.ASSESSMENT_KEYS)), "unknown_type")
-               .when(~payload.is_object(variant), "not_object")
-               .when(per_type(any_missing), "missing_key")
-               .when(per_type(any_non_numeric), "non_numeric")
-               .when(per_type(any_out_of_scale), "out_of_scale"))
-    return rows.select("staging_id", "assessment_type", problem.alias("problem")) \
-        .filter(F.col("problem").isNotNull())
+               .when(~F.col("_object"), "not_object")
+               .when(per_type(lambda n, ks: any_of([~F.col(f"_has_{k}") for k in ks])), "missing_key")
+               .when(per_type(lambda n, ks: any_of([number(k).isNull() for k in ks])), "non_numeric")
+               .when(per_type(out_of_scale), "out_of_scale"))
+    return keep_defined(numbers, problem, "problem", ["staging_id", "assessment_type"])
 
 
 # SQL statements of the same results (DuckDB), used as test oracles.
@@ -359,7 +362,8 @@ SELECT staging_id, first_id, copy_number FROM (
 
 
 def _sql_checks(kind: str, keys: list[str], scale) -> tuple[str, str, str]:
-    present = " OR ".join(f"json_type(raw_data, '$.{k}') IS NULL OR json_type(raw_data, '$.{k}') = 'NULL'" for k in keys)
+    present = " OR ".join(f"coalesce(CASE WHEN json_valid(raw_data) THEN json_type(raw_data, '$.{k}') END, 'NULL') "
+                          f"= 'NULL'" for k in keys)
     numeric = " OR ".join(f"({_sql_number(k)}) IS NULL" for k in keys)
     if scale is None:
         out = "FALSE"

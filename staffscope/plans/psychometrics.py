@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from staffscope.functions import payload, scoring
 from staffscope.functions.numeric import round_half_up
+from staffscope.operators.latest import keep_defined
 
 TRAITS = payload.BIG_FIVE_TRAITS
 PSYCAP = payload.PSYCAP_DIMENSIONS
@@ -24,8 +25,10 @@ def responses(inbox: DataFrame, assessment_type: str, keys: list[str], extra: li
     v = payload.parsed(F.col("raw_data"))
     rows = inbox.filter(F.col("assessment_type") == assessment_type).select(
         F.col("id").alias("staging_id"), *extra, v.alias("_payload"))
-    rows = rows.filter(payload.is_object(F.col("_payload")))
-    return rows.select("staging_id", *extra, *[payload.number(F.col("_payload"), k).alias(k) for k in keys])
+    values = F.when(payload.is_object(F.col("_payload")),
+                    F.struct(*[payload.number(F.col("_payload"), k).alias(k) for k in keys]))
+    kept = keep_defined(rows, values, "_values", ["staging_id", *extra])
+    return kept.select("staging_id", *extra, *[F.col(f"_values.{k}").alias(k) for k in keys])
 
 
 def big_five_responses(inbox: DataFrame, extra: list[str] = ()) -> DataFrame:
@@ -43,11 +46,9 @@ def score_big_five(rows: DataFrame, norms: dict[str, tuple] | None = None) -> Da
     with_t = rows.select(*passthrough, *[
         c for trait in TRAITS
         for c in (F.col(trait), scoring.t_score(F.col(trait), *norms[trait]).alias(f"{trait}_t_score"))])
-    cols = []
-    for trait in TRAITS:
-        t = F.col(f"{trait}_t_score")
-        cols += [F.col(trait), t, scoring.normal_percentile(t).alias(f"{trait}_percentile")]
-    return with_t.select(*passthrough, *cols)
+    scored = scoring.with_percentiles(with_t, [(f"{t}_t_score", f"{t}_percentile") for t in TRAITS])
+    cols = [c for t in TRAITS for c in (t, f"{t}_t_score", f"{t}_percentile")]
+    return scored.select(*passthrough, *cols)
 
 
 def big_five_scores(inbox: DataFrame, norms: dict[str, tuple] | None = None) -> DataFrame:
@@ -167,7 +168,7 @@ def holland_code_derivation(inbox: DataFrame) -> DataFrame:
     for k in payload.HOLLAND_TYPES:
         complete = complete & F.col(k).isNotNull()
     letters = scoring.holland_letters([F.col(k) for k in payload.HOLLAND_TYPES])
-    coded = rows.filter(complete).select("staging_id", letters.alias("letters"))
+    coded = keep_defined(rows, F.when(complete, letters), "letters", ["staging_id"])
     return coded.select(
         "staging_id",
         F.col("letters")[0].alias("holland_code_primary"),
@@ -185,7 +186,8 @@ def dark_tetrad_composite(inbox: DataFrame) -> DataFrame:
 # SQL statements of the same results (DuckDB), used as test oracles.
 
 def _sql_number(key: str) -> str:
-    return (f"CASE WHEN json_type(raw_data, '$.{key}') IN ('BIGINT', 'UBIGINT', 'DOUBLE') "
+    return (f"CASE WHEN NOT json_valid(raw_data) THEN NULL "
+            f"WHEN json_type(raw_data, '$.{key}') IN ('BIGINT', 'UBIGINT', 'DOUBLE') "
             f"THEN CAST(json_extract(raw_data, '$.{key}') AS DOUBLE) "
             f"WHEN json_type(raw_data, '$.{key}') = 'VARCHAR' "
             f"AND isfinite(TRY_CAST(json_extract_string(raw_data, '$.{key}') AS DOUBLE)) "
