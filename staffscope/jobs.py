@@ -32,7 +32,7 @@ def employee_staging(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def salted_pseudonyms(spark: SparkSession, tables_dir: str, salt: str | None = None) -> DataFrame:
     """Salted SHA-256 pseudonyms; the salt comes from ``staffscope.pseudonym.salt``."""
-    salt = salt if salt is not None else spark.conf.get("staffscope.pseudonym.salt", "staffscope-demo-salt")
+    salt = salt if salt is not None else spark.conf.get("staffscope.pseudonym.salt", employees.DEFAULT_SALT)
     return employees.salted_pseudonyms(Tables(spark, tables_dir).hr_extract, salt)
 
 
@@ -373,13 +373,16 @@ def _inputs(spark: SparkSession, tables_dir: str, names=None) -> dict[str, DataF
 
 
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The declared checks on raw data, the staging model and the stored mart."""
+    """The declared checks on raw data, the staging model and the mart."""
     t = Tables(spark, tables_dir)
+    sess.checkpoint_root(spark)
     models = {
         "raw_employees": t.hr_extract,
         "raw_reviews": t.review_extract,
         "employee_staging": employees.employee_staging(t.hr_extract),
-        "performance_mart": performance_mart(spark, tables_dir),
+        # Checked twice (one aggregate, one uniqueness count), so computed once
+        # into the checkpoint folder rather than replacing the published mart.
+        "performance_mart": performance.performance_mart(t.review_extract, t.hr_extract).checkpoint(),
     }
     return quality.quality_report(models)
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from staffscope.functions import dates, payload, scoring
 from staffscope.operators.latest import keep_defined, latest_row
 from staffscope.operators.upsert import overwrite_partitions, read_if_exists, upsert_latest
-from staffscope.plans.psychometrics import PSYCAP, TRAITS
+from staffscope.plans.psychometrics import PSYCAP, TRAITS, _sql_number, _sql_pct, _sql_py_round
 
 LOADED_TYPES = ("BigFive", "PsyCap")
 REJECT_REASONS = ["unknown_employee", "unknown_date", "bad_payload"]
@@ -50,7 +50,12 @@ def backlog(inbox: DataFrame, ledger: DataFrame | None = None, assessment_type:
 def classify(rows: DataFrame, staff_master: DataFrame) -> DataFrame:
     """Resolve keys and attach a reject reason (NULL when the row can load)."""
     staff = staff_master.select(F.col("employee_code").alias("s_code"), F.col("employee_id"))
-    joined = rows.join(staff, rows["employee_code"] == staff["s_code"], "left")
+    # Rows without a code cannot match; they skip the join so a large share of
+    # NULL codes never lands in the one shuffle partition NULL keys hash to.
+    coded = rows.filter(F.col("employee_code").isNotNull())
+    uncoded = rows.filter(F.col("employee_code").isNull()) \
+        .withColumn("s_code", F.lit(None).cast("string")).withColumn("employee_id", F.lit(None).cast("bigint"))
+    joined = coded.join(staff, coded["employee_code"] == staff["s_code"], "left").unionByName(uncoded)
     d = F.col("assessment_date")
     is_object = payload.is_object(payload.parsed(F.col("raw_data")))
     reason = (F.when(F.col("employee_id").isNull(), "unknown_employee")
@@ -305,8 +310,6 @@ def payload_validation(inbox: DataFrame) -> DataFrame:
 
 # SQL statements of the same results (DuckDB), used as test oracles.
 
-from staffscope.plans.psychometrics import _sql_number, _sql_pct, _sql_py_round  # noqa: E402
-
 _PENDING_SQL = """
 SELECT i.*, s.employee_id,
     CASE WHEN s.employee_id IS NULL THEN 'unknown_employee'

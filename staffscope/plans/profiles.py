@@ -17,7 +17,7 @@ from staffscope.functions import bands, dates, text
 from staffscope.functions.payload import DARK_TETRAD_TRAITS
 from staffscope.functions.numeric import nan_to_null
 from staffscope.operators.latest import latest_row
-from staffscope.plans.loads import facts_from_inbox
+from staffscope.plans.loads import BIG_FIVE_LOAD_SQL, PSYCAP_LOAD_SQL, facts_from_inbox
 from staffscope.plans.psychometrics import PSYCAP, TRAITS
 
 RISK_POINTS = {"agreeableness_below": (40, 30), "psycap_below": (4.0, 30), "rating_below": (3.0, 20),
@@ -209,8 +209,6 @@ def attrition_summary(staff_master) -> DataFrame:
 # SQL statements of the same results (DuckDB), used as test oracles.  They use
 # the direct forms: a latest row by ROW_NUMBER and the full four-way fan-out.
 
-from staffscope.plans.loads import BIG_FIVE_LOAD_SQL, PSYCAP_LOAD_SQL  # noqa: E402
-
 _FACT_CTES = ("WITH bf AS (" + BIG_FIVE_LOAD_SQL + "), pc AS (" + PSYCAP_LOAD_SQL + "), "
               "perf AS (SELECT review_id, employee_id, review_date, overall_rating FROM review_extract "
               "WHERE review_date IS NOT NULL AND NOT isnan(overall_rating) AND overall_rating BETWEEN 1 AND 5)")

@@ -81,3 +81,13 @@ def run_inbox_arrival_monitor(spark: SparkSession, inbox_path: str, store: Arriv
         return spark.createDataFrame([], "assessment_type string, arrival_date date, rows bigint, "
                                          "late_rows bigint, codes bigint")
     return arrival_counts(partials)
+
+
+# The same counts stated in SQL (DuckDB) over the whole inbox, used as a test oracle.
+INBOX_ARRIVAL_MONITOR_SQL = f"""
+SELECT assessment_type, CAST(created_at AS DATE) AS arrival_date, count(*) AS rows,
+    count(*) FILTER (WHERE created_at > CAST(assessment_date AS TIMESTAMP) + INTERVAL {LATE_AFTER_DAYS} DAY)
+        AS late_rows,
+    count(DISTINCT employee_code) AS codes
+FROM assessment_inbox GROUP BY ALL
+"""

@@ -18,6 +18,7 @@ BANDS = "band_id bigint, band_name string, midpoint decimal(10,2), minimum decim
 
 
 def _staff(spark, rows):
+    # Employees, names and emails are made up for the test.
     return spark.createDataFrame(
         [(i, f"EMP{i:010d}", f"N{i}", f"L{i}", f"e{i}@x", hire, None, True, 1, 1, job, None, status, None, None)
          for i, hire, job, status in rows], STAFF)

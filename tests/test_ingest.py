@@ -23,6 +23,7 @@ def _write(text: str, name: str = "f.csv", newline: str = "\n") -> str:
 
 
 def test_land_text_dialect(spark):
+    # File contents are made up for the test.
     path = _write('id;name;note\n1; Ana ;"a;b"\n\n   \n2;"Jo ""JJ"" Pérez";\n3;\t x y \t;""\n')
     got = sorted(tuple(r) for r in csv_source.land_text(spark, path, delimiter=";").collect())
     assert got == [("1", "Ana", "a;b"), ("2", 'Jo "JJ" Pérez', ""), ("3", "x y", "")]
@@ -45,6 +46,7 @@ def test_typed_read_requires_columns(spark):
 
 
 def test_raw_refresh_keeps_tables_on_failure(spark):
+    # File contents are made up for the test.
     root = tempfile.mkdtemp(prefix="raw-")
     emp = _write("employee_id,first_name,last_name,email,department_id,position_id,hire_date,termination_date,"
                  "is_active,salary\n1,Ana,,\"a,b@x\",3,4,2020-01-01,,true,10.50\n2,,,,,,2021-02-03,,,\n")
@@ -129,6 +131,7 @@ def test_employee_staging_rules(spark):
 
 
 def test_salted_pseudonyms_law(spark):
+    # Names and emails are made up for the test.
     hr = spark.createDataFrame([(1, " Ana", "B", "c@d", 1, 1, dt.date(2020, 1, 1), None, True, None),
                                 (2, "ana ", "b", "C@D", 1, 1, dt.date(2020, 1, 1), None, True, None)], HR)
     rows = employees.salted_pseudonyms(hr, "pepper").collect()
