@@ -310,7 +310,7 @@ def payload_validation(inbox: DataFrame) -> DataFrame:
 
 # SQL statements of the same results (DuckDB), used as test oracles.
 
-_PENDING_SQL = """
+PENDING_ROWS_SQL = """
 SELECT i.*, s.employee_id,
     CASE WHEN s.employee_id IS NULL THEN 'unknown_employee'
          WHEN i.assessment_date IS NULL OR i.assessment_date NOT BETWEEN DATE '2020-01-01' AND DATE '2030-12-31'
@@ -321,7 +321,7 @@ WHERE i.processed = FALSE AND i.assessment_type IN ('BigFive', 'PsyCap')
 """
 
 ASSESSMENT_REJECTS_SQL = ("SELECT id AS staging_id, assessment_type, employee_code, assessment_date, reason FROM ("
-                          + _PENDING_SQL + ") WHERE reason IS NOT NULL")
+                          + PENDING_ROWS_SQL + ") WHERE reason IS NOT NULL")
 
 ASSESSMENT_BACKLOG_SQL = """
 SELECT assessment_type, count(*) AS pending FROM assessment_inbox WHERE processed = FALSE GROUP BY assessment_type
@@ -329,7 +329,7 @@ UNION ALL
 SELECT NULL, count(*) FROM assessment_inbox WHERE processed = FALSE
 """
 
-_LATEST_RESOLVED = ("WITH p AS (" + _PENDING_SQL + "), r AS (SELECT *, CAST(strftime(assessment_date, '%Y%m%d') AS BIGINT) "
+_LATEST_RESOLVED = ("WITH p AS (" + PENDING_ROWS_SQL + "), r AS (SELECT *, CAST(strftime(assessment_date, '%Y%m%d') AS BIGINT) "
                     "AS assessment_date_id, row_number() OVER (PARTITION BY assessment_type, employee_id, "
                     "strftime(assessment_date, '%Y%m%d') ORDER BY id DESC) AS k FROM p WHERE reason IS NULL)")
 

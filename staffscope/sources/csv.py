@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, StringType
 
 WHITESPACE = " \t\r\n"
-DEFAULT_NULL_TOKENS = ("",)
+NULL_MARKER = "\u0000"
 
 
 class MissingColumnsError(ValueError):
@@ -44,8 +44,12 @@ def read_typed_csv(spark: SparkSession, path: str, declared: list[tuple[str, str
         raise MissingColumnsError(f"Missing required columns: {', '.join(missing)}")
     types = dict(declared)
     schema = ", ".join(f"`{c}` {types.get(c, 'string')}" for c in present)
+    # An unquoted empty field is NULL and a quoted one ("") empty text: the
+    # NULL marker is a character that never occurs in the files.
     df = (spark.read.schema(schema).option("header", True).option("sep", delimiter).option("escape", '"')
-          .option("mode", "FAILFAST").option("enforceSchema", False).csv(path))
+          .option("nullValue", NULL_MARKER)
+          .option("mode", "FAILFAST").option("enforceSchema", False)
+          .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
     for name, kind in declared:
         if name not in present and name in optional:
             df = df.withColumn(name, F.lit(None).cast(kind))

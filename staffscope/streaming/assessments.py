@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffscope.operators.upsert import overwrite_partitions, read_if_exists
-from staffscope.plans.loads import AssessmentStore, load_batch, outcome_summary
+from staffscope.plans.loads import PENDING_ROWS_SQL, AssessmentStore, load_batch, outcome_summary
 from staffscope.streaming.sources import parquet_stream
 
 LATE_AFTER_DAYS = 30
@@ -91,3 +91,22 @@ SELECT assessment_type, CAST(created_at AS DATE) AS arrival_date, count(*) AS ro
     count(DISTINCT employee_code) AS codes
 FROM assessment_inbox GROUP BY ALL
 """
+
+# Outcome counts of one complete load stated in SQL (DuckDB), used as a test oracle:
+# resolved rows collapse to one fact per employee and date, the rest are superseded.
+ASSESSMENT_STREAM_SQL = """
+WITH p AS (""" + PENDING_ROWS_SQL + """),
+types(assessment_type) AS (VALUES ('BigFive'), ('PsyCap')),
+outcomes(outcome) AS (VALUES ('loaded'), ('superseded'), ('unknown_employee'), ('unknown_date'), ('bad_payload')),
+counts AS (
+    SELECT assessment_type, 'loaded' AS outcome, count(DISTINCT (employee_id, assessment_date)) AS rows
+    FROM p WHERE reason IS NULL GROUP BY 1
+    UNION ALL
+    SELECT assessment_type, 'superseded', count(*) - count(DISTINCT (employee_id, assessment_date))
+    FROM p WHERE reason IS NULL GROUP BY 1
+    UNION ALL
+    SELECT assessment_type, reason, count(*) FROM p WHERE reason IS NOT NULL GROUP BY 1, 2
+)
+SELECT t.assessment_type, o.outcome, CAST(coalesce(c.rows, 0) AS BIGINT) AS rows
+FROM types t, outcomes o LEFT JOIN counts c ON c.assessment_type = t.assessment_type AND c.outcome = o.outcome
+"""

@@ -56,3 +56,16 @@ def test_dimension_sync_adds_once(spark, sf01):
     assert rows and all(r.employee_code == f"EMP{r.employee_id:010d}" for r in rows)
     grown = t.staff_master.select("employee_id").unionByName(added.select("employee_id"))
     assert org.new_dimension_rows(t.hr_extract, grown).count() == 0
+
+
+def test_department_rollup_tree_cycle_and_orphan(spark):
+    units = spark.createDataFrame(
+        [(1, None), (2, 1), (3, 2), (4, 5), (5, 4), (6, 4), (7, 99)],
+        "department_id bigint, parent_department_id bigint")
+    staff_rows = [(i, d, True) for i, d in enumerate([1, 2, 2, 3, 4, 5, 6, 6, 6, 7, 999], start=1)]
+    staff_rows.append((50, 1, False))
+    staff = spark.createDataFrame(staff_rows, "employee_id bigint, department_id bigint, is_active boolean")
+    got = {r.department_id: (r.root_department_id, r.level, r.direct_headcount, r.total_headcount)
+           for r in org.department_rollup(units, staff).collect()}
+    assert got == {1: (1, 0, 1, 4), 2: (1, 1, 2, 3), 3: (1, 2, 1, 1), 4: (None, None, 1, 1),
+                   5: (None, None, 1, 1), 6: (None, None, 3, 3), 7: (7, 0, 1, 1)}
