@@ -228,10 +228,18 @@ def assessment_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(location)
 
 
+def _gate_load_inputs(spark: SparkSession, tables_dir: str) -> None:
+    """Raise before any load when the inbox or the employee dimension fails the schema gate."""
+    quality.schema_gate(_inputs(spark, tables_dir, ["assessment_inbox", "staff_master"]), raise_on_failure=True)
+
+
 def _load_one(spark: SparkSession, tables_dir: str, kind: str) -> DataFrame:
+    _gate_load_inputs(spark, tables_dir)
     t = Tables(spark, tables_dir)
     store = _load_store(spark, f"{kind.lower()}-load")
-    loads.load_batch(spark, store, t.assessment_inbox, t.staff_master, batch_id=0, types=(kind,))
+    counts = loads.load_batch(spark, store, t.assessment_inbox, t.staff_master, batch_id=0, types=(kind,))
+    logging.getLogger(__name__).info("%s load: %d rows resolved, %d rejected", kind, counts["resolved"],
+                                     counts["rejected"])
     facts = store.facts(spark, kind)
     if facts is None:
         return loads.FACT_BUILDERS[kind](loads.classify(t.assessment_inbox.limit(0), t.staff_master))
@@ -250,6 +258,7 @@ def psycap_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def assessment_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the inbox through both loads; rows per type and outcome."""
+    _gate_load_inputs(spark, tables_dir)
     t = Tables(spark, tables_dir)
     store = _load_store(spark, "assessment-stream")
     return assessment_streaming.run_assessment_stream(

@@ -10,6 +10,8 @@ rows, and any split into batches ends in the same fact tables.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,14 +21,17 @@ from staffscope.streaming.sources import parquet_stream
 
 LATE_AFTER_DAYS = 30
 
+log = logging.getLogger(__name__)
+
 
 def run_assessment_stream(spark: SparkSession, inbox_path: str, staff_master: DataFrame,
                           store: AssessmentStore, max_files_per_trigger: int | None = None) -> DataFrame:
     stream = parquet_stream(spark, inbox_path, max_files_per_trigger)
-    reports = []
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        reports.append((batch_id, load_batch(spark, store, batch, staff_master, batch_id)))
+        counts = load_batch(spark, store, batch, staff_master, batch_id)
+        log.info("assessment batch %d: %d rows resolved, %d rejected", batch_id, counts["resolved"],
+                 counts["rejected"])
 
     query = (stream.writeStream.foreachBatch(each_batch)
              .option("checkpointLocation", store.checkpoint_path)
