@@ -167,8 +167,19 @@ class AssessmentStore:
 
 def load_batch(spark: SparkSession, store: AssessmentStore, inbox_rows: DataFrame, staff_master: DataFrame,
                batch_id: int, types=LOADED_TYPES) -> dict[str, int]:
-    """Load one batch of inbox rows; returns counts of resolved and rejected rows."""
-    rows = pending(inbox_rows, store.ledger(spark), types)
+    """Load one batch of inbox rows; returns counts of resolved and rejected rows.
+
+    Only ledger entries inside the batch's id range can match its rows, so the
+    anti-join reads just those: ledger files are written sorted by staging id
+    and Parquet statistics skip the rest as the ledger grows.
+    """
+    bounds = inbox_rows.agg(F.min("id").alias("lo"), F.max("id").alias("hi")).first()
+    if bounds is None or bounds["lo"] is None:
+        return {"resolved": 0, "rejected": 0}
+    ledger = store.ledger(spark)
+    if ledger is not None:
+        ledger = ledger.filter(F.col("staging_id").between(bounds["lo"], bounds["hi"]))
+    rows = pending(inbox_rows, ledger, types)
     snapshot_path = f"{store.root}/snapshots/batch_id={batch_id}"
     classify(rows, staff_master).write.mode("overwrite").parquet(snapshot_path)
     snapshot = spark.read.parquet(snapshot_path)
@@ -193,7 +204,8 @@ def load_batch(spark: SparkSession, store: AssessmentStore, inbox_rows: DataFram
     counts = {r.outcome: r.rows for r in report.groupBy("outcome").agg(F.sum("rows").alias("rows")).collect()}
 
     # The ledger is written last: only ids this batch actually read.
-    overwrite_partitions(snapshot.select("staging_id", "assessment_type", batch), store.ledger_path, ["batch_id"])
+    overwrite_partitions(snapshot.select("staging_id", "assessment_type", batch).sortWithinPartitions("staging_id"),
+                         store.ledger_path, ["batch_id"])
     return {"resolved": int(counts.get("resolved", 0)),
             "rejected": int(sum(v for k, v in counts.items() if k != "resolved"))}
 

@@ -40,9 +40,11 @@ def refresh_batch(spark: SparkSession, store: MartStore, batch: DataFrame, batch
     touched = arrived.select(*PARTITION_KEYS).distinct()
     if touched.isEmpty():
         return
+    # The touched weeks are bounded by the calendar, so listing them prunes the
+    # stored partitions statically.
+    week_list = [r[0] for r in touched.select("review_week").distinct().collect()]
     stored = spark.read.parquet(store.reviews_path)
-    weeks = touched.select("review_week").distinct()
-    in_weeks = stored.join(weeks, "review_week", "left_semi")
+    in_weeks = stored.filter(F.col("review_week").isin(week_list))
     touched_keys = touched.select(*[F.col(k).alias(f"t_{k}") for k in PARTITION_KEYS])
     cond = [F.col(k).eqNullSafe(F.col(f"t_{k}")) for k in PARTITION_KEYS]
     to_recompute = in_weeks.join(touched_keys, cond, "left_semi").select(*REVIEW_COLUMNS)
@@ -50,7 +52,7 @@ def refresh_batch(spark: SparkSession, store: MartStore, batch: DataFrame, batch
 
     mart = read_if_exists(spark, store.mart_path)
     if mart is not None:
-        kept = mart.join(weeks, "review_week", "left_semi").join(touched_keys, cond, "left_anti")
+        kept = mart.filter(F.col("review_week").isin(week_list)).join(touched_keys, cond, "left_anti")
         placed = placed.unionByName(kept.select(*STREAM_MART_COLUMNS))
     scratch = store.scratch(batch_id)
     placed.write.mode("overwrite").parquet(scratch)
