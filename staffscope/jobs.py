@@ -472,3 +472,7 @@ def attrition_propensity(spark: SparkSession, tables_dir: str, seed: int = 42) -
         .parquet(f"{location}/metrics")
     logging.getLogger(__name__).info("attrition model held-out ROC area %.4f", auc)
     return attrition.attrition_propensity(features, model)
+
+
+def review_cadence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return performance.review_cadence(Tables(spark, tables_dir).review_extract)
