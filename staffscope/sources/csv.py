@@ -10,6 +10,8 @@ line breaks.
 
 from __future__ import annotations
 
+import csv as csv_module
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, StringType
@@ -26,9 +28,38 @@ class EmptyInputError(ValueError):
     pass
 
 
+def first_line(spark: SparkSession, path: str) -> str:
+    """The first line of a file, or of the first data file in a folder.
+
+    Read through the Hadoop FileSystem of the path (local, HDFS or object
+    store alike) without starting a Spark job.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    fs = target.getFileSystem(conf)
+    if fs.getFileStatus(target).isDirectory():
+        names = sorted(
+            (st.getPath() for st in fs.listStatus(target)
+             if st.isFile() and not st.getPath().getName().startswith(("_", "."))),
+            key=lambda p: p.getName())
+        if not names:
+            raise EmptyInputError(f"no files in {path}")
+        target = names[0]
+    stream = fs.open(target)
+    try:
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        line = reader.readLine()
+    finally:
+        stream.close()
+    if line is None:
+        raise EmptyInputError(f"{path} is empty")
+    return line.lstrip("\ufeff")
+
+
 def header_columns(spark: SparkSession, path: str, delimiter: str = ",") -> list[str]:
-    """Column names from the header line (reads only the first line)."""
-    return spark.read.option("header", True).option("sep", delimiter).option("escape", '"').csv(path).columns
+    """Column names from the header line, honouring quotes."""
+    return next(csv_module.reader([first_line(spark, path)], delimiter=delimiter, quotechar='"'))
 
 
 def read_typed_csv(spark: SparkSession, path: str, declared: list[tuple[str, str]], delimiter: str = ",",
@@ -60,7 +91,7 @@ def land_text(spark: SparkSession, path: str, delimiter: str = ",") -> DataFrame
     """Untyped, trimmed text rows of a headed delimited file (or folder of files)."""
     columns = header_columns(spark, path, delimiter)
     lines = spark.read.text(path)
-    header = lines.first()[0]
+    header = first_line(spark, path)
     data = lines.filter((F.btrim(F.col("value"), F.lit(WHITESPACE)) != "") & (F.col("value") != header))
     schema = StructType([StructField(f"_c{i}", StringType()) for i in range(len(columns))])
     parsed = data.select(F.from_csv(F.col("value"), schema.simpleString(),
