@@ -376,7 +376,7 @@ SELECT staging_id, first_id, copy_number FROM (
 """
 
 
-def _sql_checks(kind: str, keys: list[str], scale) -> tuple[str, str, str]:
+def _sql_payload_conditions(kind: str, keys: list[str], scale) -> tuple[str, str, str]:
     present = " OR ".join(f"coalesce(CASE WHEN json_valid(raw_data) THEN json_type(raw_data, '$.{k}') END, 'NULL') "
                           f"= 'NULL'" for k in keys)
     numeric = " OR ".join(f"({_sql_number(k)}) IS NULL" for k in keys)
@@ -392,7 +392,7 @@ def _payload_sql() -> str:
     cases = []
     for label, idx in (("missing_key", 0), ("non_numeric", 1), ("out_of_scale", 2)):
         for kind, keys in payload.ASSESSMENT_KEYS.items():
-            cases.append(f"WHEN assessment_type = '{kind}' AND ({_sql_checks(kind, keys, scales.get(kind))[idx]}) "
+            cases.append(f"WHEN assessment_type = '{kind}' AND ({_sql_payload_conditions(kind, keys, scales.get(kind))[idx]}) "
                          f"THEN '{label}'")
     return ("SELECT staging_id, assessment_type, problem FROM (SELECT id AS staging_id, assessment_type, CASE "
             "WHEN assessment_type NOT IN ('BigFive', 'PsyCap', 'DarkTetrad', 'Holland') THEN 'unknown_type' "

@@ -20,17 +20,11 @@ from staffscope.sources.csv import MissingColumnsError, header_columns
 INBOX_COLUMNS = ["id", "employee_code", "assessment_type", "assessment_date", "raw_data", "processed", "created_at"]
 
 
-def file_rows(spark: SparkSession, path: str, assessment_type: str, code_column: str, date_column: str) -> DataFrame:
-    """Staged rows of one file, before ids are assigned."""
-    columns = header_columns(spark, path)
-    missing = [c for c in (code_column, date_column) if c not in columns]
-    if missing:
-        raise MissingColumnsError(f"Missing required columns: {', '.join(missing)}")
-    schema = ", ".join(f"`{c}` string" for c in columns)
-    raw = spark.read.schema(schema).option("header", True).option("escape", '"').csv(path)
+def staged_rows(raw: DataFrame, assessment_type: str, code_column: str, date_column: str) -> DataFrame:
+    """Inbox rows (without ids) from a frame of one type's file columns, all text."""
     numeric = set(ASSESSMENT_KEYS.get(assessment_type, []))
     fields = []
-    for c in columns:
+    for c in raw.columns:
         if c in (code_column, date_column):
             continue
         value = F.col(f"`{c}`")
@@ -47,6 +41,28 @@ def file_rows(spark: SparkSession, path: str, assessment_type: str, code_column:
         F.current_timestamp().cast("timestamp_ntz").alias("created_at"))
 
 
+def file_rows(spark: SparkSession, path: str, assessment_type: str, code_column: str, date_column: str) -> DataFrame:
+    """Staged rows of one file, before ids are assigned."""
+    columns = header_columns(spark, path)
+    missing = [c for c in (code_column, date_column) if c not in columns]
+    if missing:
+        raise MissingColumnsError(f"Missing required columns: {', '.join(missing)}")
+    schema = ", ".join(f"`{c}` string" for c in columns)
+    raw = spark.read.schema(schema).option("header", True).option("escape", '"').csv(path)
+    return staged_rows(raw, assessment_type, code_column, date_column)
+
+
+def append_to_inbox(rows: DataFrame, inbox_path: str) -> int:
+    """Append staged rows with ids above the inbox's largest; returns the rows appended."""
+    spark = rows.sparkSession
+    existing = read_if_exists(spark, inbox_path)
+    start = 0 if existing is None else (existing.agg(F.max("id")).first()[0] or 0)
+    # Ids grow with arrival: partition index in the high bits, position below.
+    staged = rows.withColumn("id", F.lit(start + 1) + F.monotonically_increasing_id()).select(*INBOX_COLUMNS)
+    staged.write.mode("append").parquet(inbox_path)
+    return spark.read.parquet(inbox_path).filter(F.col("id") > start).count()
+
+
 def stage_files(spark: SparkSession, inbox_path: str, files: list[tuple[str, str, str]],
                 code_column: str = "employee_code", date_column: str = "assessment_date",
                 ledger_path: str | None = None) -> DataFrame:
@@ -64,13 +80,7 @@ def stage_files(spark: SparkSession, inbox_path: str, files: list[tuple[str, str
                 results.append((source, 0, None))
                 continue
             rows = file_rows(spark, path, assessment_type, code_column, date_column)
-            existing = read_if_exists(spark, inbox_path)
-            start = 0 if existing is None else (existing.agg(F.max("id")).first()[0] or 0)
-            # Ids grow with arrival: partition index in the high bits, position below.
-            staged = rows.withColumn("id", F.lit(start + 1) + F.monotonically_increasing_id()) \
-                .select(*INBOX_COLUMNS)
-            staged.write.mode("append").parquet(inbox_path)
-            count = spark.read.parquet(inbox_path).filter(F.col("id") > start).count()
+            count = append_to_inbox(rows, inbox_path)
             spark.createDataFrame([(marker, source)], "marker string, source string") \
                 .write.mode("append").parquet(ledger_path)
             results.append((source, count, None))

@@ -115,3 +115,46 @@ counts AS (
 SELECT t.assessment_type, o.outcome, CAST(coalesce(c.rows, 0) AS BIGINT) AS rows
 FROM types t, outcomes o LEFT JOIN counts c ON c.assessment_type = t.assessment_type AND c.outcome = o.outcome
 """
+
+
+def run_assessment_file_stream(spark: SparkSession, folder: str, assessment_type: str, columns: list[str],
+                               inbox_path: str, staff_master: DataFrame, store: AssessmentStore,
+                               code_column: str = "employee_code", date_column: str = "assessment_date",
+                               max_files_per_trigger: int | None = None) -> DataFrame:
+    """Take newly arrived assessment files of one type through staging to facts.
+
+    The headed CSV files in ``folder`` (with ``columns``) are read as a stream;
+    each micro-batch is appended to the inbox and then loaded from the rows it
+    staged.  The stream checkpoint records the files consumed, so a file is
+    staged once; the load's ledger and idempotent upserts make a replayed
+    batch harmless.  Returns the outcome counts over all batches.
+    """
+    from staffscope.sources.staging import append_to_inbox, staged_rows
+
+    schema = ", ".join(f"`{c}` string" for c in columns)
+    reader = spark.readStream.schema(schema).option("header", True).option("escape", '"')
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    stream = reader.csv(folder)
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        rows = staged_rows(batch, assessment_type, code_column, date_column)
+        staged_path = f"{store.root}/arrivals/batch_id={batch_id}"
+        rows.write.mode("overwrite").parquet(staged_path)
+        staged = spark.read.parquet(staged_path)
+        inbox = spark.read.parquet(inbox_path) if _exists(spark, inbox_path) else None
+        before = 0 if inbox is None else (inbox.agg(F.max("id")).first()[0] or 0)
+        append_to_inbox(staged, inbox_path)
+        new_rows = spark.read.parquet(inbox_path).filter(F.col("id") > before)
+        counts = load_batch(spark, store, new_rows, staff_master, batch_id)
+        log.info("file batch %d: %d rows resolved, %d rejected", batch_id, counts["resolved"], counts["rejected"])
+
+    query = (stream.writeStream.foreachBatch(each_batch)
+             .option("checkpointLocation", f"{store.root}/file-checkpoint")
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    return outcome_summary(spark, store)
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    return read_if_exists(spark, path) is not None

@@ -52,3 +52,33 @@ def test_arrival_monitor_matches_sql_and_restarts(spark, sf001):
     assert_same_rows(counts, sf001, assessments.INBOX_ARRIVAL_MONITOR_SQL)
     again = assessments.run_inbox_arrival_monitor(spark, landing, store, max_files_per_trigger=1)
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, counts.collect()))
+
+
+def test_file_stream_stages_and_loads_once(spark):
+    from staffscope.plans import loads
+    # Assessment files and employee codes are made up for the test.
+    folder = tempfile.mkdtemp(prefix="arrivals-")
+    header = "employee_code,assessment_date,hope,self_efficacy,resilience,optimism\n"
+    files = {"a.csv": header + "EMP1,2024-01-02,4.5,5.0,4.2,4.8\nEMP9,2024-01-02,4,4,4,4\n",
+             "b.csv": header + "EMP1,2024-01-02,3.0,3.0,3.0,3.0\nEMP2,2024-02-03,4,,4,4\n"}
+    for n, (name, body) in enumerate(sorted(files.items())):
+        path = os.path.join(folder, name)
+        with open(path, "w") as fh:
+            fh.write(body)
+        os.utime(path, (1_700_000_000 + n, 1_700_000_000 + n))
+    staff = spark.createDataFrame([(1, "EMP1"), (2, "EMP2")], "employee_id bigint, employee_code string")
+    root = work_dir(spark, "t-file-stream")
+    store = loads.AssessmentStore(f"{root}/store")
+    inbox = f"{root}/inbox"
+    columns = ["employee_code", "assessment_date", "hope", "self_efficacy", "resilience", "optimism"]
+    summary = {(r.assessment_type, r.outcome): r.rows for r in assessments.run_assessment_file_stream(
+        spark, folder, "PsyCap", columns, inbox, staff, store, max_files_per_trigger=1).collect()}
+    assert summary[("PsyCap", "loaded")] == 2 and summary[("PsyCap", "superseded")] == 1
+    assert summary[("PsyCap", "unknown_employee")] == 1
+    facts = {r.employee_id: r for r in store.facts(spark, "PsyCap").collect()}
+    assert float(facts[1].psycap_composite) == 3.0 and facts[2].psycap_composite is None
+    assert spark.read.parquet(inbox).count() == 4
+    again = assessments.run_assessment_file_stream(spark, folder, "PsyCap", columns, inbox, staff, store,
+                                                    max_files_per_trigger=1)
+    assert spark.read.parquet(inbox).count() == 4
+    assert {(r.assessment_type, r.outcome): r.rows for r in again.collect()} == summary
