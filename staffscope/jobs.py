@@ -356,11 +356,18 @@ def hr_change_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(location)
 
 
-def employee_dimension_sync(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Append new extract employees to a copy of the dimension; return the added rows."""
+def employee_dimension_sync(spark: SparkSession, tables_dir: str, dimension_path: str | None = None) -> DataFrame:
+    """Append new extract employees to the employee dimension; return the added rows.
+
+    ``dimension_path`` names the dimension table to grow.  Without it, a copy
+    of the delivered ``staff_master`` is made for this run, so the delivered
+    table itself is never changed.
+    """
     t = Tables(spark, tables_dir)
-    location = f"{sess.work_dir(spark, 'employee-dimension')}/dim_employee"
-    t.staff_master.write.mode("overwrite").parquet(location)
+    location = dimension_path
+    if location is None:
+        location = f"{sess.work_dir(spark, 'employee-dimension')}/dim_employee"
+        t.staff_master.write.mode("overwrite").parquet(location)
     added = organization.new_dimension_rows(t.hr_extract, spark.read.parquet(location))
     staged = f"{location}-added"
     added.write.mode("overwrite").parquet(staged)

@@ -52,15 +52,22 @@ def file_rows(spark: SparkSession, path: str, assessment_type: str, code_column:
     return staged_rows(raw, assessment_type, code_column, date_column)
 
 
-def append_to_inbox(rows: DataFrame, inbox_path: str) -> int:
-    """Append staged rows with ids above the inbox's largest; returns the rows appended."""
+def append_to_inbox(rows: DataFrame, inbox_path: str, start: int | None = None) -> tuple[int, int]:
+    """Append staged rows with ids above ``start`` (default: the inbox's largest id).
+
+    Returns (rows appended, largest id assigned).  Ids grow with arrival:
+    partition index in the high bits, position within the partition below.
+    """
     spark = rows.sparkSession
-    existing = read_if_exists(spark, inbox_path)
-    start = 0 if existing is None else (existing.agg(F.max("id")).first()[0] or 0)
-    # Ids grow with arrival: partition index in the high bits, position below.
+    if start is None:
+        existing = read_if_exists(spark, inbox_path)
+        start = 0 if existing is None else (existing.agg(F.max("id")).first()[0] or 0)
     staged = rows.withColumn("id", F.lit(start + 1) + F.monotonically_increasing_id()).select(*INBOX_COLUMNS)
     staged.write.mode("append").parquet(inbox_path)
-    return spark.read.parquet(inbox_path).filter(F.col("id") > start).count()
+    # New files hold only ids above start, so row-group statistics skip the old ones.
+    appended = spark.read.parquet(inbox_path).filter(F.col("id") > start) \
+        .agg(F.count(F.lit(1)).alias("n"), F.max("id").alias("hi")).first()
+    return int(appended["n"]), int(appended["hi"] or start)
 
 
 def stage_files(spark: SparkSession, inbox_path: str, files: list[tuple[str, str, str]],
@@ -80,8 +87,11 @@ def stage_files(spark: SparkSession, inbox_path: str, files: list[tuple[str, str
                 results.append((source, 0, None))
                 continue
             rows = file_rows(spark, path, assessment_type, code_column, date_column)
-            count = append_to_inbox(rows, inbox_path)
-            spark.createDataFrame([(marker, source)], "marker string, source string") \
+            # The ledger remembers the largest id handed out, so the next file
+            # does not scan the whole inbox for it.
+            start = None if done is None else done.agg(F.max("max_id")).first()[0]
+            count, high = append_to_inbox(rows, inbox_path, start)
+            spark.createDataFrame([(marker, source, high)], "marker string, source string, max_id bigint") \
                 .write.mode("append").parquet(ledger_path)
             results.append((source, count, None))
         except Exception as err:  # a failed file counts 0 and the others continue
