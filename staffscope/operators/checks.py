@@ -25,11 +25,18 @@ def null_counts(df: DataFrame, table_name: str) -> DataFrame:
 
 
 def repeated_keys(df: DataFrame, key: str) -> DataFrame:
-    """Non-null key values occurring more than once, with counts of rows and distinct rows."""
+    """Non-null key values occurring more than once, with counts of rows and distinct rows.
+
+    Repeated keys are found first with a plain count; whole rows are compared
+    only for rows carrying one of them, so the wide distinct count never runs
+    over the rest of the table.
+    """
+    counts = (df.filter(F.col(key).isNotNull()).groupBy(key)
+              .agg(F.count(F.lit(1)).alias("occurrences")).filter(F.col("occurrences") > 1))
+    carrying = df.join(counts.select(key), key, "left_semi")
     whole = F.struct(*[F.col(c) for c in df.columns])
-    return (df.filter(F.col(key).isNotNull()).groupBy(key)
-            .agg(F.count(F.lit(1)).alias("occurrences"), F.count_distinct(whole).alias("distinct_rows"))
-            .filter(F.col("occurrences") > 1))
+    distinct = carrying.groupBy(key).agg(F.count_distinct(whole).alias("distinct_rows"))
+    return counts.join(distinct, key, "inner")
 
 
 def values_outside(df: DataFrame, column: str, allowed: list) -> DataFrame:
