@@ -167,9 +167,9 @@ SELECT e.node AS department_id,
     (SELECT CAST(max(w.depth) AS INTEGER) FROM walk w JOIN edges x ON x.node = w.cur
         WHERE w.start = e.node AND x.parent IS NULL AND NOT w.cyc) AS level,
     d.n AS direct_headcount,
-    CASE WHEN e.node IN (SELECT node FROM on_cycle) THEN d.n
+    CAST(CASE WHEN e.node IN (SELECT node FROM on_cycle) THEN d.n
          ELSE (SELECT sum(d2.n) FROM walk w JOIN direct d2 ON d2.node = w.start
-               WHERE w.cur = e.node AND NOT w.cyc) END AS total_headcount
+               WHERE w.cur = e.node AND NOT w.cyc) END AS BIGINT) AS total_headcount
 FROM edges e JOIN direct d ON d.node = e.node
 """
 
