@@ -38,9 +38,6 @@ def date_id(d: Column) -> Column:
     return (F.year(d) * 10000 + F.month(d) * 100 + F.dayofmonth(d)).cast("bigint")
 
 
-def date_from_id(date_key: Column) -> Column:
-    return F.to_date(date_key.cast("string"), "yyyyMMdd")
-
 
 def in_date_dimension(d: Column, start: dt.date = DATE_DIM_START, end: dt.date = DATE_DIM_END) -> Column:
     return d.between(F.lit(start), F.lit(end))

@@ -30,8 +30,3 @@ def round_half_up(col: Column, places: int) -> Column:
 
 def nan_to_null(col: Column) -> Column:
     return F.nanvl(col, F.lit(None).cast("double"))
-
-
-def safe_ratio(numerator: Column, denominator: Column) -> Column:
-    """``numerator / denominator``; NULL when the denominator is NULL or zero."""
-    return F.when(denominator != 0, numerator / denominator)

@@ -42,10 +42,6 @@ def is_object(values: Column) -> Column:
     return values.isNotNull()
 
 
-def key_present(values: Column, key: str) -> Column:
-    """The key exists and its value is not JSON null."""
-    return F.coalesce(values[key].isNotNull(), F.lit(False))
-
 
 def number(values: Column, key: str) -> Column:
     """The key's value as a double, or NULL when it is not a finite number.

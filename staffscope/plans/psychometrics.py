@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staffscope.functions import payload, scoring
-from staffscope.functions.numeric import round_half_up
 from staffscope.operators.latest import keep_defined
 
 TRAITS = payload.BIG_FIVE_TRAITS

@@ -124,3 +124,11 @@ def test_duplicates_split_blocks(spark):
     inbox = spark.createDataFrame(rows, INBOX)
     got = sorted((r.staging_id, r.first_id, r.copy_number) for r in loads.duplicate_assessments(inbox, 2).collect())
     assert got == [(i, 1, i) for i in range(2, 41)]
+
+
+def test_insert_missing_adds_only_new_keys(spark):
+    from staffscope.operators.upsert import insert_missing
+    target = spark.createDataFrame([(1, "a"), (2, "b")], "k bigint, v string")
+    candidates = spark.createDataFrame([(2, "x"), (3, "c"), (3, "c"), (4, "d")], "k bigint, v string")
+    got = sorted(tuple(r) for r in insert_missing(target, candidates, ["k"]).collect())
+    assert got == [(3, "c"), (4, "d")]
