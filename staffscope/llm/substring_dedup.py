@@ -30,7 +30,8 @@ MAX_ROW_BITS = 32
 GATHER_BYTES = 16 << 20
 SHARD_BYTES = 16 << 20
 
-_FOUND = "shard int, row_key long, starts binary, first binary, second binary, doc binary, start binary, ids binary, row_keys binary"
+_COVERED = "bucket int, row_keys binary, doc binary, start binary"
+_FOUND = f"shard int, {_COVERED}, first binary, second binary, ids binary"
 
 
 def remove_repeats(documents: DataFrame) -> DataFrame:
@@ -46,10 +47,11 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     row_bits = min(MAX_ROW_BITS, max(SLICE_BITS, (n_bytes // 3).bit_length()))
     _write_sketch(texts, row_bits, folder)
-    covered = _covered_windows(texts, row_bits, max(1, n_bytes // SHARD_BYTES), folder)
-    per_row = covered.groupBy("row_key").agg(F.collect_list("starts").alias("starts"))
-    return texts.join(per_row, "row_key", "left").select("doc_id", "text", "starts").mapInArrow(
-        _cut, "doc_id long, n_words long, n_removed long, kept string")
+    buckets = max(1, n_bytes // SHARD_BYTES)
+    covered = _covered_windows(texts, row_bits, buckets, folder)
+    # Both sides meet in buckets of about equal size, by hash of the row.
+    spread = texts.withColumn("bucket", F.pmod("row_key", F.lit(buckets)).cast("int"))
+    return spread.groupBy("bucket").cogroup(covered.groupBy("bucket")).applyInArrow(_cut, "doc_id long, n_words long, n_removed long, kept string")
 
 
 def _cells(hashes: np.ndarray, row: int, row_bits: int) -> np.ndarray:
@@ -123,7 +125,7 @@ def _may_repeat(hashes: np.ndarray, row_bits: int, folder: str) -> np.ndarray:
 
 
 def _covered_windows(texts: DataFrame, row_bits: int, shards: int, folder: str) -> DataFrame:
-    """Starts of windows that a document with a smaller id holds too, in parts, as ``row_key, starts``.
+    """Windows that a document with a smaller id holds too, as packed lists for each bucket of documents.
 
     A task settles the windows of its own documents first and passes on only the
     smallest id for each, so a passage that a third of the corpus shares reaches
@@ -146,20 +148,21 @@ def _covered_windows(texts: DataFrame, row_bits: int, shards: int, folder: str)
             first, second, start = (np.concatenate([f[k] for f in found]) for k in (0, 1, 3))
             doc = np.concatenate([f[2] + b for f, b in zip(found, base[:-1], strict=True)]).astype(np.uint32)
             first, second, doc, start, covered = _by_window(first, second, doc, start, ids)
-            yield from _starts_of(doc[covered], start[covered], keys, shards)
+            yield from _packed(doc[covered], start[covered], keys, shards)
             first, second, doc, start = (x[~covered] for x in (first, second, doc, start))
             shard = (first % np.uint64(shards)).astype(np.int64)
             order = np.argsort(shard, kind="stable")
             numbers, cuts = np.unique(shard[order], return_index=True)
             for number, part in zip(numbers.tolist(), np.split(order, cuts[1:]), strict=False):
                 used, own = np.unique(doc[part], return_inverse=True)
-                yield _found_rows([number], first=[to_planes(np.diff(first[part], prepend=np.uint64(0)))], second=[to_planes(second[part])],
+                yield _rows(_FOUND, shard=[number], first=[to_planes(np.diff(first[part], prepend=np.uint64(0)))], second=[to_planes(second[part])],
                                   doc=[to_planes(own.astype(np.uint32))], start=[to_planes(start[part])],
                                   ids=[to_planes(ids[used])], row_keys=[to_planes(keys[used])])
 
     def settle(part: pa.Table) -> pa.Table:
         known = part.column("first").is_null()
-        settled = part.filter(known).select(["row_key", "starts"])
+        names = [c.split()[0] for c in _COVERED.split(", ")]
+        settled = part.filter(known).select(names)
         rows = part.filter(pc.invert(known)).to_pylist()
         if not rows:
             return settled
@@ -169,11 +172,11 @@ def _covered_windows(texts: DataFrame, row_bits: int, shards: int, folder: str)
         base = np.cumsum([0, *(len(r["ids"]) // 8 for r in rows)])
         doc = np.concatenate([from_planes(r["doc"], np.uint32) + np.uint32(b) for r, b in zip(rows, base[:-1], strict=True)])
         _, _, doc, start, covered = _by_window(first, second, doc, start, ids)
-        found = [b.select(["row_key", "starts"]) for b in _starts_of(doc[covered], start[covered], keys, 1)]
+        found = [b.select(names) for b in _packed(doc[covered], start[covered], keys, shards)]
         return pa.concat_tables([settled, pa.Table.from_batches(found, settled.schema)])
 
     found = texts.select("doc_id", "row_key", "text").mapInArrow(find, _FOUND)
-    return found.groupBy("shard").applyInArrow(settle, "row_key long, starts binary")
+    return found.groupBy("shard").applyInArrow(settle, _COVERED)
 
 
 def _by_window(first, second, doc, start, ids) -> tuple:
@@ -188,39 +191,46 @@ def _by_window(first, second, doc, start, ids) -> tuple:
     return first, second, doc, start, own > smallest[np.cumsum(new) - 1]
 
 
-def _starts_of(doc: np.ndarray, start: np.ndarray, keys: np.ndarray, shards: int) -> Iterator[pa.RecordBatch]:
-    """A row for each document with the starts of its covered windows."""
-    order = np.lexsort((start, doc))
-    docs, cuts = np.unique(doc[order], return_index=True)
-    if docs.size:
-        starts = [to_planes(np.diff(s, prepend=np.uint32(0))) for s in np.split(start[order], cuts[1:])]
-        yield _found_rows(np.abs(keys[docs] % shards).tolist(), row_key=keys[docs].tolist(), starts=starts)
-
-
-def _found_rows(shard: list[int], **columns: list) -> pa.RecordBatch:
-    kinds = {"row_key": pa.int64()}
-    names = [c.split()[0] for c in _FOUND.split(", ")][1:]
-    return pa.RecordBatch.from_arrays(
-        [pa.array(shard, pa.int32()), *(pa.array(columns.get(c, [None] * len(shard)), kinds.get(c, pa.binary())) for c in names)],
-        names=["shard", *names])
-
-
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part, texts in text_batches(batch):
-            n_words, n_removed, kept = [], [], []
-            for text, covered in zip(texts, part.column("starts").to_pylist(), strict=True):
-                words = text.split()
-                n_words.append(len(words))
-                if covered:
-                    depth = np.zeros(len(words) + 1, np.int32)
-                    starts = np.unique(np.concatenate([np.cumsum(from_planes(c, np.uint32)) for c in covered]))
-                    depth[starts] += 1
-                    depth[starts + WINDOW_WORDS] -= 1
-                    left = np.flatnonzero(np.cumsum(depth[:-1]) == 0).tolist()
-                    words = [words[k] for k in left]
-                n_removed.append(n_words[-1] - len(words))
-                kept.append(b" ".join(words))
-            yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64()), pa.array(kept, pa.binary()).cast(pa.string())],
-                names=["doc_id", "n_words", "n_removed", "kept"])
+def _packed(doc: np.ndarray, start: np.ndarray, keys: np.ndarray, buckets: int) -> Iterator[pa.RecordBatch]:
+    """A row for each bucket with the documents and starts of its covered windows."""
+    bucket = keys[doc] % buckets
+    order = np.lexsort((start, doc, bucket))
+    numbers, cuts = np.unique(bucket[order], return_index=True)
+    for number, part in zip(numbers.tolist(), np.split(order, cuts[1:]), strict=False):
+        used, own = np.unique(doc[part], return_inverse=True)
+        yield _rows(_FOUND, shard=[number], bucket=[number], row_keys=[to_planes(keys[used])], doc=[to_planes(np.diff(own.astype(np.uint32), prepend=np.uint32(0)))],
+                    start=[to_planes(np.diff(start[part], prepend=np.uint32(0)))])
+
+
+def _rows(schema: str, **columns: list) -> pa.RecordBatch:
+    """One row; columns that are not given are null."""
+    kinds = dict(c.split() for c in schema.split(", "))
+    return pa.RecordBatch.from_arrays([pa.array(columns.get(c, [None]), pa.int32() if k == "int" else pa.binary()) for c, k in kinds.items()], names=[*kinds])
+
+
+def _cut(documents: pa.Table, covered: pa.Table) -> pa.Table:
+    """Remove the covered words of a bucket's documents."""
+    keys, starts = [np.zeros(0, np.int64)], [np.zeros(0, np.uint32)]
+    for row in covered.to_pylist():
+        doc = np.cumsum(from_planes(row["doc"], np.uint32), dtype=np.uint32)
+        keys.append(from_planes(row["row_keys"], np.int64)[doc])
+        starts.append(np.cumsum(from_planes(row["start"], np.uint32), dtype=np.uint32))
+    keys, starts = np.concatenate(keys), np.concatenate(starts).astype(np.int64)
+    order = np.lexsort((starts, keys))
+    keys, starts = keys[order], starts[order]
+    own_keys = documents.column("row_key").to_numpy()
+    begin, end = np.searchsorted(keys, own_keys), np.searchsorted(keys, own_keys, "right")
+    n_words, n_removed, kept = [], [], []
+    for text, first, last in zip(documents.column("text").cast(pa.binary()), begin.tolist(), end.tolist(), strict=True):
+        words = (text.as_py() or b"").split()
+        n_words.append(len(words))
+        if first < last:
+            depth = np.zeros(len(words) + 1, np.int32)
+            own = np.unique(starts[first:last])
+            depth[own] += 1
+            depth[own + WINDOW_WORDS] -= 1
+            words = [words[k] for k in np.flatnonzero(np.cumsum(depth[:-1]) == 0).tolist()]
+        n_removed.append(n_words[-1] - len(words))
+        kept.append(b" ".join(words))
+    return pa.table({"doc_id": documents.column("doc_id"), "n_words": pa.array(n_words, pa.int64()), "n_removed": pa.array(n_removed, pa.int64()),
+                     "kept": pa.array(kept, pa.binary()).cast(pa.string())})
