@@ -9,7 +9,6 @@ decide.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +24,8 @@ SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 75
 # 32 bands of 4 coordinates miss a pair at the threshold with a chance of 5 in a million.
 BANDS, ROWS = 32, 4
-# Members of a bucket that are compared with all its others in one pass.
-PIVOTS = 32
+# Documents that one task compares with each other.
+BLOCK_DOCUMENTS = 2000
 
 
 def near_duplicates(documents: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
@@ -59,66 +58,51 @@ def near_duplicates(documents: DataFrame, percent: int = SIMILAR_PERCENT) -> Dat
 def _linked_classes(classes: DataFrame, texts: DataFrame, percent: int, folder: str) -> DataFrame:
     """Components of classes, as ``id, component``.
 
-    First each class is compared with the smallest class it shares a bucket with,
-    which joins most copies to their original.  While a bucket still holds several
-    components, some members outside its largest one are compared with all members
-    of other components, and then leave the bucket.  So every pair that shares a
-    bucket ends in one component or is compared, and no pass lists all pairs.
+    Classes that share a bucket, directly or through others, form a neighbourhood, and
+    every link lies within one.  Tasks compare whole neighbourhoods by their shingle
+    sets.  A large one is cut into blocks of which each two meet in a task.  A task
+    returns only links that join two groups, so never more than it has documents.
     """
-    banded = classes.select("doc_id", "n_shingles", F.explode("bands").alias("bucket"))
-    shared = banded.groupBy("bucket").agg(F.min("doc_id").alias("hub"), F.count("*").alias("n")).where("n > 1")
-    members = saved(banded.join(shared.drop("n"), "bucket"), folder, "members")
-    wanted = members.select("doc_id").distinct().join(classes.select("doc_id", "row_key"), "doc_id")
-    candidates = saved(texts.join(wanted.select("row_key"), "row_key").dropDuplicates(["row_key"]).select("doc_id", "text"),
-                       folder, "candidates")
-
-    pairs = members.where("hub != doc_id").groupBy("doc_id").agg(F.min("hub").alias("a")).select("a", F.col("doc_id").alias("b"))
-    members = members.drop("hub")
-    tested = links = None
-    for step in count():
-        pairs = saved(pairs, folder, f"pairs-{step}")
-        tested = pairs if tested is None else tested.union(pairs)
-        found = saved(_similar(pairs, candidates, percent), folder, f"links-{step}")
-        links = found if links is None else links.union(found)
-        components = connected_components(links, f"{folder}/components-{step}")
-        placed = members.join(components.withColumnRenamed("id", "doc_id"), "doc_id", "left") \
-            .withColumn("component", F.coalesce("component", "doc_id"))
-        sizes = placed.groupBy("bucket", "component").agg(F.count("*").alias("n"))
-        mixed = sizes.groupBy("bucket").agg(F.max(F.struct("n", "component")).alias("largest"), F.count("*").alias("parts")).where("parts > 1")
-        open_members = saved(placed.join(mixed.select("bucket", F.col("largest.component").alias("largest")), "bucket"), folder, f"open-{step}")
-        if open_members.isEmpty():
-            return components
-        pivots = saved(open_members.where("component != largest")
-                       .groupBy("bucket", F.pmod(F.xxhash64("doc_id"), F.lit(PIVOTS)).alias("slot"))
-                       .agg(F.min(F.struct("doc_id", "component", "n_shingles")).alias("pivot"))
-                       .select("bucket", "pivot.*"), folder, f"pivots-{step}")
-        p = pivots.select("bucket", F.col("doc_id").alias("p"), F.col("component").alias("pc"), F.col("n_shingles").alias("pn"))
-        size_fits = F.least("n_shingles", "pn") * 100 >= F.greatest("n_shingles", "pn") * percent
-        pairs = (open_members.join(p, "bucket").where((F.col("component") != F.col("pc")) & size_fits)
-                 .select(F.least("doc_id", "p").alias("a"), F.greatest("doc_id", "p").alias("b")).distinct()
-                 .join(tested, ["a", "b"], "left_anti"))
-        members = open_members.select("bucket", "doc_id", "n_shingles").join(pivots.select("bucket", "doc_id"), ["bucket", "doc_id"], "left_anti")
-
-
-def _similar(pairs: DataFrame, candidates: DataFrame, percent: int) -> DataFrame:
-    """Those of the pairs whose full shingle sets are similar enough."""
-    a, b = (candidates.select(F.col("doc_id").alias(end), F.col("text").alias(f"text_{end}")) for end in "ab")
-
-    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part, texts in text_batches(batch, "text_b"):
-                hubs = part.column("text_a").to_pylist()
-                distinct = {t: i for i, t in enumerate(dict.fromkeys(hubs))}
-                left = _shingle_sets([t.encode() for t in distinct])
-                right = _shingle_sets(texts)
-                near = []
-                for hub, other in zip(hubs, right, strict=True):
-                    mine = left[distinct[hub]]
-                    both = np.intersect1d(mine, other, assume_unique=True).size
-                    near.append(100 * both >= percent * (mine.size + other.size - both))
-                yield part.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
-
-    return pairs.join(b, "b").join(a, "a").mapInArrow(confirm, "a long, b long")
+    banded = classes.select("doc_id", F.explode("bands").alias("bucket"))
+    shared = banded.groupBy("bucket").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("last")).where("a != last").drop("last")
+    proposed = saved(banded.join(shared, "bucket").where("a != doc_id").select("a", F.col("doc_id").alias("b")).distinct(), folder, "proposed")
+    near = connected_components(proposed, f"{folder}/neighbourhoods").select(F.col("id").alias("doc_id"), F.col("component").alias("place"))
+    sizes = near.groupBy("place").agg(F.ceil(F.count("*") / BLOCK_DOCUMENTS).alias("blocks"))
+    shares = max(1, near.count() // BLOCK_DOCUMENTS)
+
+    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
+    met = F.when(F.col("blocks") == 1, F.array(F.pmod(F.xxhash64("place"), F.lit(shares)))).otherwise(
+        F.transform(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda other: F.xxhash64("place", F.least(own, other), F.greatest(own, other))))
+    dealt = near.join(sizes, "place").select("doc_id", met.alias("tasks")).join(classes.select("doc_id", "row_key"), "doc_id")
+    compared = (texts.select("row_key", "text").join(dealt, "row_key").dropDuplicates(["row_key"])
+                .select("doc_id", "text", F.explode("tasks").alias("task")))
+    links = compared.groupBy("task").applyInArrow(lambda block: _links(block, percent), "a long, b long")
+    return connected_components(saved(links, folder, "links"), f"{folder}/components")
+
+
+def _links(block: pa.Table, percent: int) -> pa.Table:
+    """Links that join the similar documents of a block, found through lists of the documents that hold each shingle."""
+    ids = block.column("doc_id").to_numpy()
+    sets = [s for batch in block.select(["text"]).to_batches() for _, texts in text_batches(batch) for s in _shingle_sets(texts)]
+    sizes = np.array([s.size for s in sets])
+    _, shingle, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    holder = np.repeat(np.arange(len(sets)), sizes)[np.argsort(shingle, kind="stable")]
+    begin = np.cumsum(holders) - holders
+    group, links = np.arange(len(sets)), []
+    for k, own in enumerate(np.split(shingle, np.cumsum(sizes)[:-1])):
+        own = own[holders[own] > 1]
+        if not own.size:
+            continue
+        counts = holders[own]
+        at = np.repeat(begin[own] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+        both = np.bincount(holder[at], minlength=len(sets))
+        similar = np.flatnonzero(100 * both >= percent * (sizes + sizes[k] - both))
+        groups, first = np.unique(group[similar], return_index=True)
+        for other, example in zip(groups.tolist(), similar[first].tolist(), strict=True):
+            if other != group[k]:
+                links.append((ids[k], ids[example]))
+                group[group == other] = group[k]
+    return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
 
 
 def _shingle_sets(texts: list[bytes]) -> list[np.ndarray]:
