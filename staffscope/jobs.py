@@ -11,6 +11,7 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from staffscope import session as sess
 from staffscope.plans import attrition
@@ -189,6 +190,15 @@ def psycap_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(location)
 
 
+def psycap_strict_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scores of complete responses within the scale."""
+    return psy.psycap_strict(Tables(spark, tables_dir).assessment_inbox)[0]
+
+
+def workforce_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return organization.workforce_flow(Tables(spark, tables_dir).staff_master)
+
+
 def psycap_strengths(spark: SparkSession, tables_dir: str) -> DataFrame:
     return psy.psycap_strengths(Tables(spark, tables_dir).assessment_inbox)
 
@@ -372,7 +382,10 @@ def employee_dimension_sync(spark: SparkSession, tables_dir: str, dimension_path
     staged = f"{location}-added"
     added.write.mode("overwrite").parquet(staged)
     added = spark.read.parquet(staged)
-    added.write.mode("append").parquet(location)
+    # The table keeps all its columns; those the extract does not tell are null.
+    kinds = spark.read.parquet(location).schema
+    added.select(*[(F.col(f.name) if f.name in added.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in kinds]) \
+        .write.mode("append").parquet(location)
     return added
 
 

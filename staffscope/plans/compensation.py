@@ -121,8 +121,11 @@ def market_comparison(staff_master, pay_history, job_catalog, market_survey,
     # (mean - p50) / p50 * 100 from the exact sum and count.
     variance = F.when((p50 != 0) & (F.col("pay_rows") > 0),
                       (F.col("pay_sum") - p50 * F.col("pay_rows")) * F.lit(100) / (p50 * F.col("pay_rows")))
+    # The label compares products, since a quotient is cut to a few places.
+    market_sum = F.abs(p50) * F.col("pay_rows")
+    gap = (F.col("pay_sum") - p50 * F.col("pay_rows")) * F.lit(100) * F.signum(p50).cast("decimal(1,0)")
     label = F.when(p50 == 0, F.lit(None).cast("string")).otherwise(
-        bands.band(variance, bands.MARKET_POSITION, bands.MARKET_POSITION_ELSE))
+        bands.band(gap, [(op, F.lit(t) * market_sum, name) for op, t, name in bands.MARKET_POSITION], bands.MARKET_POSITION_ELSE))
     return grouped.select(
         "job_title", "num_employees",
         F.round(mean, 2).cast("decimal(14,2)").alias("avg_internal_salary"),
@@ -147,7 +150,7 @@ def pay_equity(staff_master, pay_history, job_catalog, org_units, min_rows: int
         F.round(mean, 2).cast("decimal(14,2)").alias("avg_salary"),
         "min_salary", "max_salary",
         round_half_up(F.col("sd"), 2).alias("std_dev"),
-        round_half_up(F.col("sd") / mean.cast("double") * F.lit(100.0), 2).alias("coefficient_variation"),
+        round_half_up(F.try_divide(F.col("sd"), mean.cast("double")) * F.lit(100.0), 2).alias("coefficient_variation"),
     ).orderBy(F.col("department_name").asc_nulls_last(), F.col("job_level").asc_nulls_last())
 
 
@@ -187,7 +190,7 @@ def _dispersion(rows: DataFrame, min_rows: int, min_variation: float) -> DataFra
         F.count(F.lit(1)).alias("employees"),
         F.avg(F.col("base_salary").cast("double")).alias("avg_salary"),
         F.stddev_samp(F.col("base_salary").cast("double")).alias("sd"))
-    variation = F.col("sd") / F.col("avg_salary") * F.lit(100.0)
+    variation = F.try_divide(F.col("sd"), F.col("avg_salary")) * F.lit(100.0)
     return grouped.select("job_title", "employees", "avg_salary", variation.alias("coef_variation")) \
         .filter((F.col("employees") >= min_rows) & (F.col("coef_variation") > min_variation))
 
@@ -301,7 +304,7 @@ JOB_LEVEL_ORDER = ["Entry", "Professional", "Senior", "Manager", "Executive"]
 def promotion_band_gap(staff_master, pay_history, job_catalog, pay_bands) -> DataFrame:
     """Distance from current pay to the band of the next level in the same job family.
 
-    The promotion target of a job is the next level up in its family; when
+    The promotion target of a job is the next level up that its family has; when
     several jobs sit at that level, the one whose band starts lowest (then the
     lowest job id) is the target.  Gaps are zero once pay already reaches the
     target's minimum or midpoint.
@@ -316,7 +319,10 @@ def promotion_band_gap(staff_master, pay_history, job_catalog, pay_bands) -> Dat
                           F.col("job_level").alias("target_level"), F.col("minimum").alias("target_minimum"),
                           F.col("midpoint").alias("target_midpoint")),
                  F.struct("minimum", "job_id")).alias("t"))
-    best = best.select(F.col("job_family").alias("t_family"), (F.col("level_rank") - 1).alias("from_rank"), "t.*")
+    # A target serves every level from the family's level below it, also where levels are skipped.
+    below = F.coalesce(F.lag("level_rank").over(Window.partitionBy("job_family").orderBy("level_rank")), F.lit(1))
+    best = best.withColumn("below", below).where("below < level_rank").select(
+        F.col("job_family").alias("t_family"), F.explode(F.sequence("below", F.col("level_rank") - 1)).alias("from_rank"), "t.*")
     current = _with_job(current_salaries(staff_master, pay_history), job_catalog)
     current = current.join(job_catalog.select(F.col("job_id").alias("f_job_id"), "job_family"),
                            current["job_id"] == F.col("f_job_id"), "inner") \

@@ -73,7 +73,8 @@ def assessment_rejects(inbox: DataFrame, staff_master: DataFrame, ledger: DataFr
 
 
 def _dec(col):
-    return col.cast("decimal(5,2)")
+    """As the fact columns hold it; a value too large for them is NULL instead of stopping the load."""
+    return col.try_cast("decimal(5,2)")
 
 
 def big_five_fact_rows(resolved: DataFrame, norms=None) -> DataFrame:
@@ -165,6 +166,15 @@ class AssessmentStore:
         return None if table is None else table.drop("assessment_month")
 
 
+def _free_batch_id(ledger: DataFrame, batch_id: int) -> int:
+    """``batch_id``, or the next unused one when a finished batch has it, so that its records stay.
+
+    A batch that was stopped is not in the ledger and gets the same number again.
+    """
+    used = ledger.agg(F.max("batch_id").alias("last"), F.count_if(F.col("batch_id") == batch_id).alias("n")).first()
+    return used["last"] + 1 if used["n"] else batch_id
+
+
 def load_batch(spark: SparkSession, store: AssessmentStore, inbox_rows: DataFrame, staff_master: DataFrame,
                batch_id: int, types=LOADED_TYPES) -> dict[str, int]:
     """Load one batch of inbox rows; returns counts of resolved and rejected rows.
@@ -178,6 +188,7 @@ def load_batch(spark: SparkSession, store: AssessmentStore, inbox_rows: DataFram
         return {"resolved": 0, "rejected": 0}
     ledger = store.ledger(spark)
     if ledger is not None:
+        batch_id = _free_batch_id(ledger, batch_id)
         ledger = ledger.filter(F.col("staging_id").between(bounds["lo"], bounds["hi"]))
     rows = pending(inbox_rows, ledger, types)
     snapshot_path = f"{store.root}/snapshots/batch_id={batch_id}"

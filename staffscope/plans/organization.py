@@ -4,9 +4,12 @@ step with the raw HR extract."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from staffscope.functions import dates
 from staffscope.operators.hierarchy import ancestor_pairs, resolve_tops
 from staffscope.plans.profiles import performance_facts
 
@@ -99,11 +102,35 @@ def new_dimension_rows(hr_extract: DataFrame, dimension: DataFrame, run_ts=None)
     fresh = candidates.join(dimension.select("employee_id"), "employee_id", "left_anti")
     one = fresh.groupBy("employee_id").agg(F.max("v").alias("v"))
     return one.select(
-        "employee_id", F.concat(F.lit("EMP"), F.lpad(F.col("employee_id").cast("string"), 10, "0"))
+        "employee_id", F.concat(F.lit("EMP"), F.lpad(F.col("employee_id").cast("string"), F.greatest(F.length(F.col("employee_id").cast("string")), F.lit(10)), F.lit("0")))
         .alias("employee_code"), "v.first_name", "v.last_name", "v.email", "v.hire_date", "v.termination_date",
         "v.is_active", created_at.alias("created_at"))
 
 
+def workforce_flow(staff_master: DataFrame, as_of: dt.date = dates.DEFAULT_AS_OF) -> DataFrame:
+    """Opening headcount, hires, leavers and closing headcount of each department and month since 2020.
+
+    Staff count in their present department.  Terminations before the hire date are
+    errors, and their rows are left out.  Only counts per department and month are
+    put in order, never the staff themselves.
+    """
+    staff = staff_master.where(F.col("termination_date").isNull() | (F.col("termination_date") >= F.col("hire_date")))
+    moves = staff.select("department_id", F.inline(F.array(
+        F.struct(F.trunc("hire_date", "month").alias("month"), F.lit(1).alias("hired"), F.lit(0).alias("left")),
+        F.struct(F.trunc("termination_date", "month").alias("month"), F.lit(0).alias("hired"), F.lit(1).alias("left"))))).where("month is not null")
+    first, last = dt.date(2020, 1, 1), as_of.replace(day=1)
+    months = F.explode(F.sequence(F.lit(first), F.add_months(F.lit(last), -1), F.expr("interval 1 month"))).alias("month")
+    grid = staff.select("department_id").distinct().select("department_id", months, F.lit(0).alias("hired"), F.lit(0).alias("left"))
+    counts = moves.unionByName(grid).groupBy("department_id", "month").agg(F.sum("hired").alias("hires"), F.sum("left").alias("leavers"))
+    before = Window.partitionBy("department_id").orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    opening = F.coalesce(F.sum(F.col("hires") - F.col("leavers")).over(before), F.lit(0))
+    flow = counts.withColumn("opening_headcount", opening).withColumn("closing_headcount", F.col("opening_headcount") + F.col("hires") - F.col("leavers"))
+    mean = (F.col("opening_headcount") + F.col("closing_headcount")) / 2
+    return flow.where(F.col("month").between(first, last) & (F.col("month") < last)).select(
+        "department_id", "month", "opening_headcount", "hires", "leavers", "closing_headcount",
+        (F.try_divide(F.col("leavers").cast("double"), mean) * 100).alias("turnover_pct"))
+
+
 def manager_team_performance(staff_master: DataFrame, review_extract: DataFrame) -> DataFrame:
     reviews = performance_facts(review_extract)
     staff = staff_master.select(F.col("employee_id").alias("s_id"), "manager_id") \
@@ -204,3 +231,22 @@ FROM r JOIN staff_master s ON r.employee_id = s.employee_id
 WHERE s.manager_id IS NOT NULL AND s.manager_id <> s.employee_id
 GROUP BY s.manager_id
 """
+
+WORKFORCE_FLOW_SQL = """
+WITH staff AS (
+    SELECT * FROM staff_master WHERE termination_date IS NULL OR termination_date >= hire_date
+), grid AS (
+    SELECT d.department_id, CAST(m.month AS DATE) AS month
+    FROM (SELECT DISTINCT department_id FROM staff) d,
+         (SELECT unnest(generate_series(DATE '2020-01-01', DATE '2026-06-01', INTERVAL 1 MONTH)) AS month) m
+), flow AS (
+    SELECT g.department_id, g.month,
+        count(*) FILTER (WHERE s.hire_date < g.month AND (s.termination_date IS NULL OR s.termination_date >= g.month)) AS opening_headcount,
+        count(*) FILTER (WHERE date_trunc('month', s.hire_date) = g.month) AS hires,
+        count(*) FILTER (WHERE date_trunc('month', s.termination_date) = g.month) AS leavers
+    FROM grid g JOIN staff s ON s.department_id IS NOT DISTINCT FROM g.department_id GROUP BY 1, 2
+)
+SELECT *, opening_headcount + hires - leavers AS closing_headcount,
+    leavers / nullif((2 * opening_headcount + hires - leavers) / 2.0, 0) * 100 AS turnover_pct
+FROM flow
+"""

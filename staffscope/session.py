@@ -22,11 +22,15 @@ DEFAULT_CONF = {
 
 
 def build_session(master: str = "local[*]", app_name: str = "staffscope",
-                  shuffle_partitions: int = 8, extra_conf: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the settings the jobs expect."""
+                  shuffle_partitions: int | None = None, extra_conf: dict | None = None) -> SparkSession:
+    """Create (or reuse) a session with the settings the jobs expect.
+
+    Spark's own number of shuffle partitions holds unless one is given.
+    """
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(DEFAULT_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra_conf or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
@@ -46,6 +50,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="staffscope-ckpt-")
         try:
             spark.conf.set("spark.checkpoint.dir", root)

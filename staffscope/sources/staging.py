@@ -10,10 +10,12 @@ fails its checks stages nothing and the others go on; a file already staged
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import json
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staffscope.functions.payload import ASSESSMENT_KEYS
+from staffscope.functions.payload import ASSESSMENT_KEYS, DECIMAL_NUMBER
 from staffscope.operators.upsert import read_if_exists
 from staffscope.sources.csv import MissingColumnsError, header_columns
 
@@ -29,9 +31,12 @@ def staged_rows(raw: DataFrame, assessment_type: str, code_column: str, date_col
             continue
         value = F.col(f"`{c}`")
         value = F.when(F.btrim(value) != "", value)
-        fields.append((value.try_cast("double") if c in numeric else value).alias(c))
-    # to_json leaves out NULL fields, so empty fields are omitted from the payload.
-    payload = F.to_json(F.struct(*fields)) if fields else F.lit("{}")
+        written = _json_value(value)
+        if c in numeric:  # text that is no number stays as it is
+            written = F.coalesce(_json_value(F.when(value.rlike(DECIMAL_NUMBER), value).try_cast("double")), written)
+        fields.append(F.concat(F.lit(f"{json.dumps(c, ensure_ascii=False)}:"), written))
+    # Empty fields are NULL here and are omitted from the payload.
+    payload = F.concat(F.lit("{"), F.array_join(F.array(*fields), ","), F.lit("}")) if fields else F.lit("{}")
     return raw.select(
         F.col(f"`{code_column}`").alias("employee_code"),
         F.lit(assessment_type).alias("assessment_type"),
@@ -41,6 +46,12 @@ def staged_rows(raw: DataFrame, assessment_type: str, code_column: str, date_col
         F.current_timestamp().cast("timestamp_ntz").alias("created_at"))
 
 
+def _json_value(value: Column) -> Column:
+    """A value as JSON text, or NULL."""
+    listed = F.to_json(F.array(value))
+    return F.when(value.isNotNull(), F.substring(listed, F.lit(2), F.length(listed) - 2))
+
+
 def file_rows(spark: SparkSession, path: str, assessment_type: str, code_column: str, date_column: str) -> DataFrame:
     """Staged rows of one file, before ids are assigned."""
     columns = header_columns(spark, path)
@@ -87,15 +98,13 @@ def stage_files(spark: SparkSession, inbox_path: str, files: list[tuple[str, str
                 results.append((source, 0, None))
                 continue
             rows = file_rows(spark, path, assessment_type, code_column, date_column)
-            # The ledger remembers the largest id handed out, so the next file
-            # does not scan the whole inbox for it.
-            start = None if done is None else done.agg(F.max("max_id")).first()[0]
-            count, high = append_to_inbox(rows, inbox_path, start)
+            # Ids always follow the inbox's own largest one, since others may add to it too.
+            count, high = append_to_inbox(rows, inbox_path)
             spark.createDataFrame([(marker, source, high)], "marker string, source string, max_id bigint") \
                 .write.mode("append").parquet(ledger_path)
             results.append((source, count, None))
         except Exception as err:  # a failed file counts 0 and the others continue
-            results.append((source, 0, f"{type(err).__name__}: {err}".splitlines()[0][:500]))
+            results.append((source, 0, f"{type(err).__name__}: {err}"))
     return spark.createDataFrame(results, "source string, rows_staged bigint, error string")
 
 

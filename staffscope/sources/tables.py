@@ -97,6 +97,8 @@ class Tables:
         self.spark = spark
         self.folder = folder
         self._cache: dict[str, DataFrame] = {}
+        # A payload that repeats a key is still a JSON object; the last value counts.
+        spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):

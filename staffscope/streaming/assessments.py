@@ -136,25 +136,16 @@ def run_assessment_file_stream(spark: SparkSession, folder: str, assessment_type
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.csv(folder)
-    marks_path = f"{store.root}/arrival_marks"
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         rows = staged_rows(batch, assessment_type, code_column, date_column)
         staged_path = f"{store.root}/arrivals/batch_id={batch_id}"
         rows.write.mode("overwrite").parquet(staged_path)
         staged = spark.read.parquet(staged_path)
-        # The largest id staged so far comes from a small per-batch table, not
-        # from scanning the inbox; the inbox is read only before the first batch.
-        marks = read_if_exists(spark, marks_path)
-        if marks is not None:
-            marks = marks.filter(F.col("batch_id") < batch_id)
-        before = marks.agg(F.max("max_id")).first()[0] if marks is not None else None
-        if before is None:
-            inbox = read_if_exists(spark, inbox_path)
-            before = 0 if inbox is None else (inbox.agg(F.max("id")).first()[0] or 0)
-        _, high = append_to_inbox(staged, inbox_path, before)
-        overwrite_partitions(spark.createDataFrame([(high, batch_id)], "max_id bigint, batch_id bigint"),
-                             marks_path, ["batch_id"])
+        # The inbox's own largest id counts, since files may be staged by other jobs too.
+        inbox = read_if_exists(spark, inbox_path)
+        before = 0 if inbox is None else (inbox.agg(F.max("id")).first()[0] or 0)
+        append_to_inbox(staged, inbox_path, before)
         new_rows = spark.read.parquet(inbox_path).filter(F.col("id") > before)
         counts = load_batch(spark, store, new_rows, staff_master, batch_id)
         log.info("file batch %d: %d rows resolved, %d rejected", batch_id, counts["resolved"], counts["rejected"])

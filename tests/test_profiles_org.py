@@ -23,6 +23,7 @@ ORACLES = [
     ("department_rollup", org.DEPARTMENT_ROLLUP_SQL),
     ("hr_change_detection", org.HR_CHANGE_DETECTION_SQL),
     ("manager_team_performance", org.MANAGER_TEAM_PERFORMANCE_SQL),
+    ("workforce_flow", org.WORKFORCE_FLOW_SQL),
 ]
 
 
