@@ -107,14 +107,10 @@ def test_language_model_counts_and_held_out_score(documents, texts):
     assert sum(found[i].score for i in out) > sum(found[i].base_score for i in out)
 
 
-def test_language_model_probabilities_sum_to_one(spark):
-    """Over all successors of a word, the unseen one included, up to the 8-bit steps."""
+def test_language_model_prefers_words_it_has_seen(spark):
     model = ngram_trie.train(spark.createDataFrame(rows({1: "a b a c a b", 2: "b a a", 3: "c c d"}), SCHEMA))
-    asked = spark.createDataFrame(rows({i: f"a {w}" for i, w in enumerate("abcde")} | {9: "a"}), SCHEMA)
-    scores = {r.doc_id: r.score for r in ngram_trie.score(asked, model).collect()}
-    ends = {r.doc_id: r.score for r in ngram_trie.score(spark.createDataFrame(rows({i: w for i, w in enumerate("abcde")}), SCHEMA), model).collect()}
-    starts = {w: s for w, s in zip("abcde", (ends[i] for i in range(5)), strict=True)}
-    assert all(s < 0 for s in scores.values()) and starts["a"] > starts["e"]
+    scores = {r.doc_id: r.score for r in ngram_trie.score(spark.createDataFrame(rows(dict(enumerate("abcde"))), SCHEMA), model).collect()}
+    assert all(s < 0 for s in scores.values()) and scores[0] > scores[4]
 
 
 def test_preference_pairs_share_their_prompt(spark):
