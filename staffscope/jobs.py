@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffscope import session as sess
+from staffscope.functions import dates
 from staffscope.plans import attrition
 from staffscope.plans import compensation as comp
-from staffscope.plans import employees, loads, organization, performance, profiles, quality
+from staffscope.plans import employees, incentives, loads, organization, pay_history, performance, profiles, quality
 from staffscope.plans import psychometrics as psy
 from staffscope.sources import jdbc, raw, reference
 from staffscope.sources.tables import INPUT_TABLES, REFERENCE_TABLES, Tables, table_path
@@ -63,6 +64,10 @@ def approx_reviewed_headcount(spark: SparkSession, tables_dir: str) -> DataFrame
     return performance.approx_reviewed_headcount(Tables(spark, tables_dir).review_extract)
 
 
+def reviewer_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return performance.reviewer_calibration(Tables(spark, tables_dir).review_extract)
+
+
 # Compensation ----------------------------------------------------------------
 
 
@@ -136,6 +141,21 @@ def merit_budget(spark: SparkSession, tables_dir: str, rate: str = "0.05") -> Da
     return comp.merit_budget(t.staff_master, t.pay_history, t.org_units, rate)
 
 
+def monthly_payroll_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return pay_history.monthly_payroll(t.staff_master, t.pay_history)
+
+
+def salary_band_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return pay_history.salary_band_history(t.staff_master, t.pay_history, t.job_catalog, t.pay_bands)
+
+
+def incentive_payout_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return incentives.incentive_payout_summary(t.staff_master, t.incentive_plans, t.kpi_results)
+
+
 def salary_change_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return comp.salary_change_history(Tables(spark, tables_dir).pay_history)
 
@@ -342,6 +362,16 @@ def attrition_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiles.attrition_summary(Tables(spark, tables_dir).staff_master)
 
 
+def turnover_risk_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return profiles.turnover_risk_backtest(t.staff_master, t.assessment_inbox, t.review_extract)
+
+
+def trait_performance_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return profiles.trait_performance_correlation(employee_profile(spark, tables_dir), t.review_extract)
+
+
 # Organisation --------------------------------------------------------------------------
 
 def manager_span(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -394,6 +424,29 @@ def manager_team_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return organization.manager_team_performance(t.staff_master, t.review_extract)
 
 
+def employee_change_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the extract's changes into a new copy of the employee dimension.
+
+    The copy is written beside a quarantine table, which keeps the extract rows of
+    employees in conflict.  Returns the merged columns and each row's outcome.
+    """
+    t = Tables(spark, tables_dir)
+    folder = sess.work_dir(spark, "employee-changes")
+    organization.merge_changes(t.hr_extract, t.staff_master).write.parquet(f"{folder}/merged")
+    merged = spark.read.parquet(f"{folder}/merged")
+    merged.drop("outcome").write.parquet(f"{folder}/dim_employee")
+    t.hr_extract.join(merged.where("outcome = 'conflict'").select("employee_id"), "employee_id", "left_semi").write.parquet(f"{folder}/quarantine")
+    return merged.select("employee_id", *organization.COMPARED_COLUMNS, "outcome")
+
+
+def date_dimension_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the date dimension and count each day's hires, leavers, reviews and assessments."""
+    t = Tables(spark, tables_dir)
+    location = f"{sess.warehouse_dir(spark)}/dim_date"
+    dates.date_dimension(spark).withColumnRenamed("week_of_year", "week").withColumn("is_holiday", F.lit(False)).write.mode("overwrite").parquet(location)
+    return organization.daily_activity(spark.read.parquet(location), t.staff_master, t.review_extract, t.assessment_inbox)
+
+
 # Data quality ------------------------------------------------------------------------
 
 def _inputs(spark: SparkSession, tables_dir: str, names=None) -> dict[str, DataFrame]:

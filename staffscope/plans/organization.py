@@ -5,6 +5,8 @@ step with the raw HR extract."""
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -107,6 +109,38 @@ def new_dimension_rows(hr_extract: DataFrame, dimension: DataFrame, run_ts=None)
         "v.is_active", created_at.alias("created_at"))
 
 
+def merge_changes(hr_extract: DataFrame, dimension: DataFrame, run_ts=None) -> DataFrame:
+    """The employee dimension with the extract's changes, and an ``outcome`` for each row.
+
+    A null in the extract says nothing.  An employee whose extract rows hold two values
+    for one column is in ``conflict`` and keeps all values.  Others are ``updated`` when
+    a value changed, else ``unchanged``; only updated rows get a new ``updated_at``.
+    """
+    said = hr_extract.where("employee_id is not null").groupBy(F.col("employee_id").alias("x_id")).agg(
+        *[F.min(c).alias(f"x_{c}") for c in COMPARED_COLUMNS],
+        F.greatest(*[F.coalesce(F.min(c) != F.max(c), F.lit(False)) for c in COMPARED_COLUMNS]).alias("x_conflict"))
+    changed = reduce(or_, [F.col(f"x_{c}").isNotNull() & ~F.col(f"x_{c}").eqNullSafe(F.col(c)) for c in COMPARED_COLUMNS])
+    outcome = F.when(F.col("x_conflict"), "conflict").when(changed, "updated").otherwise("unchanged")
+    rows = dimension.join(said, F.col("employee_id") == F.col("x_id"), "left").withColumn("outcome", outcome)
+    updated = F.col("outcome") == "updated"
+    now = (F.current_timestamp() if run_ts is None else F.lit(run_ts)).cast(dimension.schema["updated_at"].dataType)
+    new = {c: F.when(updated, F.coalesce(f"x_{c}", c)).otherwise(F.col(c)) for c in COMPARED_COLUMNS}
+    new["updated_at"] = F.when(updated, now).otherwise(F.col("updated_at"))
+    return rows.select(*[new.get(c, F.col(c)).alias(c) for c in dimension.columns], "outcome")
+
+
+def daily_activity(date_dimension: DataFrame, staff_master: DataFrame, review_extract: DataFrame, inbox: DataFrame) -> DataFrame:
+    """How many people joined, left, were reviewed or were assessed on each day of the dimension."""
+    dated = {"hires": staff_master.select(F.col("hire_date").alias("full_date")),
+             "leavers": staff_master.select(F.col("termination_date").alias("full_date")),
+             "reviews": review_extract.select(F.col("review_date").alias("full_date")),
+             "assessments": inbox.select(F.col("assessment_date").alias("full_date"))}
+    events = reduce(DataFrame.unionByName, [rows.withColumn("kind", F.lit(kind)) for kind, rows in dated.items()])
+    counts = events.where("full_date is not null").groupBy("full_date").agg(*[F.count_if(F.col("kind") == kind).alias(kind) for kind in dated])
+    return date_dimension.join(counts, "full_date", "left").select(
+        *date_dimension.columns, *[F.coalesce(F.col(kind), F.lit(0)).alias(kind) for kind in dated])
+
+
 def workforce_flow(staff_master: DataFrame, as_of: dt.date = dates.DEFAULT_AS_OF) -> DataFrame:
     """Opening headcount, hires, leavers and closing headcount of each department and month since 2020.
 
@@ -250,3 +284,24 @@ SELECT *, opening_headcount + hires - leavers AS closing_headcount,
     leavers / nullif((2 * opening_headcount + hires - leavers) / 2.0, 0) * 100 AS turnover_pct
 FROM flow
 """
+
+EMPLOYEE_CHANGE_MERGE_SQL = (
+    "WITH x AS (SELECT employee_id, " + ", ".join(f"min({c}) AS {c}" for c in COMPARED_COLUMNS)
+    + ", " + " OR ".join(f"count(DISTINCT {c}) > 1" for c in COMPARED_COLUMNS) + " AS conflict FROM hr_extract GROUP BY employee_id) "
+    "SELECT s.employee_id, " + ", ".join(f"CASE WHEN x.conflict THEN s.{c} ELSE coalesce(x.{c}, s.{c}) END AS {c}" for c in COMPARED_COLUMNS)
+    + ", CASE WHEN x.conflict THEN 'conflict' WHEN "
+    + " OR ".join(f"coalesce(x.{c}, s.{c}) IS DISTINCT FROM s.{c}" for c in COMPARED_COLUMNS)
+    + " THEN 'updated' ELSE 'unchanged' END AS outcome FROM staff_master s LEFT JOIN x ON x.employee_id = s.employee_id")
+
+DAILY_ACTIVITY_SQL = """
+WITH d AS (SELECT CAST(unnest(generate_series(DATE '2020-01-01', DATE '2030-12-31', INTERVAL 1 DAY)) AS DATE) AS full_date)
+SELECT CAST(strftime(full_date, '%Y%m%d') AS BIGINT) AS date_id, full_date, year(full_date) AS year, quarter(full_date) AS quarter,
+    month(full_date) AS month, rpad(monthname(full_date), 9, ' ') AS month_name, weekofyear(full_date) AS week,
+    day(full_date) AS day_of_month, dayofweek(full_date) AS day_of_week, rpad(dayname(full_date), 9, ' ') AS day_name,
+    dayofweek(full_date) IN (0, 6) AS is_weekend, FALSE AS is_holiday,
+    (SELECT count(*) FROM staff_master WHERE hire_date = full_date) AS hires,
+    (SELECT count(*) FROM staff_master WHERE termination_date = full_date) AS leavers,
+    (SELECT count(*) FROM review_extract WHERE review_date = full_date) AS reviews,
+    (SELECT count(*) FROM assessment_inbox WHERE assessment_date = full_date) AS assessments
+FROM d
+"""

@@ -10,14 +10,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staffscope.functions import bands, dates, text
 from staffscope.functions.payload import DARK_TETRAD_TRAITS
 from staffscope.functions.numeric import nan_to_null
 from staffscope.operators.latest import latest_row
-from staffscope.plans.loads import BIG_FIVE_LOAD_SQL, PSYCAP_LOAD_SQL, facts_from_inbox
+from staffscope.plans.loads import BIG_FIVE_LOAD_SQL, FACT_BUILDERS, PSYCAP_LOAD_SQL, classify, facts_from_inbox
 from staffscope.plans.psychometrics import PSYCAP, TRAITS
 
 RISK_POINTS = {"agreeableness_below": (40, 30), "psycap_below": (4.0, 30), "rating_below": (3.0, 20),
@@ -69,6 +69,15 @@ def latest_rating(review_extract: DataFrame) -> DataFrame:
     return latest_row(facts, ["employee_id"], ["review_date", "review_id", "overall_rating"], ["overall_rating"])
 
 
+def risk_score(agreeableness: Column, psycap: Column, rating: Column, tenure_days: Column) -> Column:
+    """Points for each sign of leaving, 0 to 100; what is not known adds none."""
+    def points(cond, value):
+        return F.when(cond, F.lit(value)).otherwise(F.lit(0))
+
+    return (points(agreeableness < 40, 30) + points(psycap < 4.0, 30) + points(rating < 3.0, 20)
+            + points(tenure_days < 180, 20)).cast("int")
+
+
 def turnover_risk(staff_master, org_units, positions, inbox, review_extract,
                   as_of: dt.date = dates.DEFAULT_AS_OF) -> DataFrame:
     staff = _with_org(active_staff(staff_master), org_units, positions)
@@ -79,22 +88,59 @@ def turnover_risk(staff_master, org_units, positions, inbox, review_extract,
               .join(rating, "employee_id", "left"))
     tenure = dates.tenure_days(F.col("hire_date"), None, as_of)
     agree, composite, perf = F.col("agreeableness_t_score"), F.col("psycap_composite"), F.col("overall_rating")
-
-    def points(cond, value):
-        return F.when(cond, F.lit(value)).otherwise(F.lit(0))
-
-    score = (points(agree < 40, 30) + points(composite < 4.0, 30) + points(perf < 3.0, 20)
-             + points(tenure < 180, 20))
     return joined.select(
         "employee_id", "employee_code", text.full_name(F.col("first_name"), F.col("last_name")).alias("full_name"),
         "department_name", "position_title", tenure.cast("int").alias("tenure_days"),
         bands.band(agree, bands.AGREEABLENESS_RISK, bands.RISK_ELSE).alias("agreeableness_risk"),
         bands.band(composite, bands.PSYCAP_RISK, bands.RISK_ELSE).alias("psycap_risk"),
         perf.cast("decimal(3,2)").alias("latest_performance_rating"),
-        score.cast("int").alias("risk_score"),
+        risk_score(agree, composite, perf, tenure).alias("risk_score"),
     ).orderBy(F.col("risk_score").desc(), "employee_id")
 
 
+def turnover_risk_backtest(staff_master: DataFrame, inbox: DataFrame, review_extract: DataFrame,
+                           cutoff: dt.date = dt.date(2025, 7, 1), horizon: int = 365) -> DataFrame:
+    """Who left within ``horizon`` days of ``cutoff``, by the risk score that day's data gave.
+
+    Only reviews and assessments that were dated and had arrived before the cutoff count.
+    """
+    staff = staff_master.where((F.col("hire_date") < cutoff) & (F.col("termination_date").isNull() | (F.col("termination_date") >= cutoff))) \
+        .select("employee_id", "hire_date", "termination_date")
+    known = inbox.where((F.col("assessment_date") < cutoff) & (F.col("created_at") < F.lit(cutoff).cast("timestamp_ntz")))
+
+    def latest_score(kind: str, score: str) -> DataFrame:
+        accepted = classify(known.where(F.col("assessment_type") == kind), staff_master).where("reason is null")
+        return _latest(FACT_BUILDERS[kind](accepted), "staging_id", [score])
+
+    joined = (staff.join(latest_score("BigFive", "agreeableness_t_score"), "employee_id", "left")
+              .join(latest_score("PsyCap", "psycap_composite"), "employee_id", "left")
+              .join(latest_rating(review_extract.where(F.col("review_date") < cutoff)), "employee_id", "left"))
+    score = risk_score(F.col("agreeableness_t_score"), F.col("psycap_composite"), F.col("overall_rating"), F.datediff(F.lit(cutoff), "hire_date"))
+    left = F.count_if(F.col("termination_date") < cutoff + dt.timedelta(days=horizon))
+    return joined.groupBy(score.alias("risk_score")).agg(
+        F.count("*").alias("employees"), left.alias("leavers"), (left / F.count("*")).alias("leave_rate"))
+
+
+def trait_performance_correlation(profile: DataFrame, review_extract: DataFrame) -> DataFrame:
+    """Pearson's correlation of each psychometric measure with the mean review rating.
+
+    ``profile`` is the result of ``employee_profile``.  The correlation is null for
+    fewer than two employees, or where a side is the same for all.
+    """
+    columns = {t: f"{t}_t_score" for t in TRAITS} | {t: f"{t}_standardized" for t in DARK_TETRAD_TRAITS} | {"psycap": "psycap_composite"}
+    ratings = performance_facts(review_extract).groupBy("employee_id").agg(F.avg("overall_rating").alias("rating"))
+    rated = profile.select("employee_id", *[F.col(c).cast("double").alias(m) for m, c in columns.items()]).join(ratings, "employee_id")
+
+    def summary(measure: str) -> Column:
+        x, y = F.col(measure), F.when(F.col(measure).isNotNull(), F.col("rating"))
+        varies = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+        related = F.try_divide(F.covar_samp(x, y), F.stddev_samp(x) * F.stddev_samp(y))
+        return F.struct(F.lit(measure).alias("measure"), F.count(x).alias("employees"),
+                        F.when(varies, F.greatest(F.least(related, F.lit(1.0)), F.lit(-1.0))).alias("correlation"))
+
+    return rated.agg(F.array(*[summary(m) for m in columns]).alias("measures")).select(F.inline("measures"))
+
+
 def risk_by_department(staff_master, org_units, positions, inbox, review_extract,
                        as_of: dt.date = dates.DEFAULT_AS_OF) -> DataFrame:
     risk = turnover_risk(staff_master, org_units, positions, inbox, review_extract, as_of)
@@ -334,3 +380,37 @@ SELECT department_id, CAST(year(termination_date) AS INTEGER) AS year, count(*)
     count(*) FILTER (WHERE termination_date - hire_date < 180) AS early_leavers
 FROM staff_master WHERE termination_date >= hire_date GROUP BY ALL
 """
+
+TRAIT_PERFORMANCE_CORRELATION_SQL = (
+    "WITH p AS (" + EMPLOYEE_PROFILE_SQL + """), r AS (
+    SELECT employee_id, avg(overall_rating) AS rating FROM review_extract
+    WHERE review_date IS NOT NULL AND NOT isnan(overall_rating) AND overall_rating BETWEEN 1 AND 5 GROUP BY employee_id
+)
+""" + " UNION ALL ".join(
+        f"SELECT '{name}' AS measure, count({column}) AS employees, CASE WHEN min({column}) < max({column}) AND min(rating) < max(rating) "
+        f"THEN corr({column}, rating) END AS correlation FROM p JOIN r USING (employee_id) WHERE {column} IS NOT NULL"
+        for name, column in [*((t, f"{t}_t_score") for t in TRAITS), *((t, f"{t}_standardized") for t in DARK_TETRAD_TRAITS),
+                             ("psycap", "psycap_composite")]))
+
+# The loads' SQL reads an inbox that holds only what was known at the cutoff.
+TURNOVER_RISK_BACKTEST_SQL = """
+WITH assessment_inbox AS (
+    SELECT * REPLACE (FALSE AS processed) FROM main.assessment_inbox
+    WHERE assessment_date < DATE '2025-07-01' AND created_at < TIMESTAMP '2025-07-01'
+), bf AS (""" + BIG_FIVE_LOAD_SQL + "), pc AS (" + PSYCAP_LOAD_SQL + """), perf AS (
+    SELECT *, row_number() OVER (PARTITION BY employee_id ORDER BY review_date DESC, review_id DESC, overall_rating DESC) AS k
+    FROM review_extract WHERE review_date < DATE '2025-07-01' AND NOT isnan(overall_rating) AND overall_rating BETWEEN 1 AND 5
+), scored AS (
+    SELECT s.termination_date, CAST((CASE WHEN b.agreeableness_t_score < 40 THEN 30 ELSE 0 END)
+        + (CASE WHEN c.psycap_composite < 4.0 THEN 30 ELSE 0 END) + (CASE WHEN r.overall_rating < 3.0 THEN 20 ELSE 0 END)
+        + (CASE WHEN DATE '2025-07-01' - s.hire_date < 180 THEN 20 ELSE 0 END) AS INTEGER) AS risk_score
+    FROM staff_master s
+    LEFT JOIN """ + _sql_latest("bf", "staging_id") + """ b ON b.employee_id = s.employee_id
+    LEFT JOIN """ + _sql_latest("pc", "staging_id") + """ c ON c.employee_id = s.employee_id
+    LEFT JOIN perf r ON r.employee_id = s.employee_id AND r.k = 1
+    WHERE s.hire_date < DATE '2025-07-01' AND (s.termination_date IS NULL OR s.termination_date >= DATE '2025-07-01')
+)
+SELECT risk_score, count(*) AS employees, count(*) FILTER (WHERE termination_date < DATE '2026-07-01') AS leavers,
+    count(*) FILTER (WHERE termination_date < DATE '2026-07-01') / count(*) AS leave_rate
+FROM scored GROUP BY risk_score
+"""

@@ -10,7 +10,7 @@ import duckdb
 
 TABLES = ["org_units", "positions", "job_catalog", "pay_bands", "market_survey", "staff_master",
           "hr_extract", "review_extract", "assessment_inbox", "pay_history", "tetrad_results",
-          "holland_results"]
+          "holland_results", "incentive_plans", "kpi_results"]
 
 
 def duckdb_rows(tables_dir: str, sql: str):
