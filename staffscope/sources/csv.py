@@ -1,11 +1,9 @@
 """Delimited files: typed reads, untyped text landing and line counts.
 
 Typed reads use Spark's CSV reader with an explicit schema (no inference pass).
-Text landing reads lines, drops blank and whitespace-only ones, and parses
-each remaining line with ``from_csv``: quoted delimiters and doubled quotes
-come back as the original characters, every field is trimmed of spaces, tabs,
-CR and LF, and an empty field is the empty string.  Fields must not contain
-line breaks.
+Text landing keeps every field as text: quoted delimiters and doubled quotes come
+back as the original characters, every field is trimmed of spaces, tabs, CR and LF,
+and an empty field is the empty string.  Blank lines are skipped.
 """
 
 from __future__ import annotations
@@ -14,7 +12,6 @@ import csv as csv_module
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType, StringType
 
 WHITESPACE = " \t\r\n"
 NULL_MARKER = "\u0000"
@@ -87,19 +84,26 @@ def read_typed_csv(spark: SparkSession, path: str, declared: list[tuple[str, str
     return df.select(*[c for c, _ in declared if c in df.columns])
 
 
-def land_text(spark: SparkSession, path: str, delimiter: str = ",") -> DataFrame:
-    """Untyped, trimmed text rows of a headed delimited file (or folder of files)."""
+def land_text(spark: SparkSession, path: str, delimiter: str = ",", multi_line: bool = False, misfit_column: str | None = None) -> DataFrame:
+    """Untyped, trimmed text rows of a headed delimited file (or folder of files).
+
+    ``multi_line`` allows line breaks within quotes, at the price of one task per file.
+    A row with too few fields is filled up with empty text; of one with too many, the
+    rest has no column.  ``misfit_column`` names an extra column that holds the whole
+    line of such rows, and null for all others.
+    """
     columns = header_columns(spark, path, delimiter)
-    lines = spark.read.text(path)
-    header = first_line(spark, path)
-    data = lines.filter((F.btrim(F.col("value"), F.lit(WHITESPACE)) != "") & (F.col("value") != header))
-    schema = StructType([StructField(f"_c{i}", StringType()) for i in range(len(columns))])
-    parsed = data.select(F.from_csv(F.col("value"), schema.simpleString(),
-                                    {"sep": delimiter, "escape": '"', "quote": '"', "mode": "PERMISSIVE",
-                                     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"})
-                         .alias("r"))
-    return parsed.select(*[F.coalesce(F.btrim(F.col(f"r._c{i}"), F.lit(WHITESPACE)), F.lit("")).alias(name)
-                           for i, name in enumerate(columns)])
+    names = [f"_c{i}" for i in range(len(columns))]
+    rows = (spark.read.schema(", ".join(f"{c} string" for c in [*names, "_line"]))
+            .option("header", True).option("sep", delimiter).option("escape", '"').option("multiLine", multi_line)
+            .option("columnNameOfCorruptRecord", "_line").csv(path))
+    # Spark tells a row's width only while all of its fields are read, so the filter names them all.
+    blank = F.btrim(F.concat_ws("", *names), F.lit(WHITESPACE)) == ""
+    if len(columns) > 1:
+        blank &= F.btrim("_line", F.lit(WHITESPACE)) == ""
+    extra = [F.col("_line").alias(misfit_column)] if misfit_column else []
+    return rows.where(~F.coalesce(blank, F.lit(False))).select(
+        *[F.coalesce(F.btrim(c, F.lit(WHITESPACE)), F.lit("")).alias(name) for c, name in zip(names, columns, strict=True)], *extra)
 
 
 def count_data_lines(spark: SparkSession, path: str) -> DataFrame:

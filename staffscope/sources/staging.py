@@ -5,11 +5,13 @@ are parameters) become columns of the inbox; every other non-empty field goes
 into a JSON payload, numeric for the instrument's known keys and text
 otherwise.  A file is appended in one write (all or nothing); a file that
 fails its checks stages nothing and the others go on; a file already staged
-(same path, size and modification time) is skipped.
+(same path, size and modification time) is skipped, also after a run that was
+stopped between its writes.
 """
 
 from __future__ import annotations
 
+import hashlib
 import json
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -63,22 +65,34 @@ def file_rows(spark: SparkSession, path: str, assessment_type: str, code_column:
     return staged_rows(raw, assessment_type, code_column, date_column)
 
 
-def append_to_inbox(rows: DataFrame, inbox_path: str, start: int | None = None) -> tuple[int, int]:
-    """Append staged rows with ids above ``start`` (default: the inbox's largest id).
+def append_once(rows: DataFrame, batch_path: str, inbox_path: str) -> DataFrame:
+    """Append a batch of staged rows to the inbox, and return them as the inbox holds them.
 
-    Returns (rows appended, largest id assigned).  Ids grow with arrival:
-    partition index in the high bits, position within the partition below.
+    The batch is stored at ``batch_path`` first, where its time of staging stays fixed.
+    A run that was stopped can be repeated with the same path: rows of that time which
+    the inbox already holds are not appended again.  Ids follow the inbox's largest one.
     """
     spark = rows.sparkSession
-    if start is None:
-        existing = read_if_exists(spark, inbox_path)
-        start = 0 if existing is None else (existing.agg(F.max("id")).first()[0] or 0)
-    staged = rows.withColumn("id", F.lit(start + 1) + F.monotonically_increasing_id()).select(*INBOX_COLUMNS)
-    staged.write.mode("append").parquet(inbox_path)
-    # New files hold only ids above start, so row-group statistics skip the old ones.
-    appended = spark.read.parquet(inbox_path).filter(F.col("id") > start) \
-        .agg(F.count(F.lit(1)).alias("n"), F.max("id").alias("hi")).first()
-    return int(appended["n"]), int(appended["hi"] or start)
+    if not _is_complete(spark, batch_path):
+        rows.write.mode("overwrite").parquet(batch_path)
+    batch = spark.read.schema(rows.schema).parquet(batch_path)
+    first = batch.select("created_at").first()
+    inbox = read_if_exists(spark, inbox_path)
+    staged_at = F.col("created_at") == F.lit(first[0] if first else None).cast("timestamp_ntz")
+    if first and (inbox is None or inbox.where(staged_at).isEmpty()):
+        start = 0 if inbox is None else (inbox.agg(F.max("id")).first()[0] or 0)
+        batch.withColumn("id", F.lit(start + 1) + F.monotonically_increasing_id()).select(*INBOX_COLUMNS) \
+            .write.mode("append").parquet(inbox_path)
+        inbox = spark.read.parquet(inbox_path)
+    if inbox is None:
+        return batch.withColumn("id", F.lit(None).cast("bigint")).select(*INBOX_COLUMNS)
+    return inbox.where(staged_at)
+
+
+def _is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a write to ``path`` came to its end."""
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
+    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
 
 
 def stage_files(spark: SparkSession, inbox_path: str, files: list[tuple[str, str, str]],
@@ -98,8 +112,9 @@ def stage_files(spark: SparkSession, inbox_path: str, files: list[tuple[str, str
                 results.append((source, 0, None))
                 continue
             rows = file_rows(spark, path, assessment_type, code_column, date_column)
-            # Ids always follow the inbox's own largest one, since others may add to it too.
-            count, high = append_to_inbox(rows, inbox_path)
+            batch_path = f"{ledger_path}_batches/{hashlib.sha256(marker.encode()).hexdigest()}"
+            staged = append_once(rows, batch_path, inbox_path).agg(F.count("*"), F.max("id")).first()
+            count, high = staged[0], staged[1] or 0
             spark.createDataFrame([(marker, source, high)], "marker string, source string, max_id bigint") \
                 .write.mode("append").parquet(ledger_path)
             results.append((source, count, None))

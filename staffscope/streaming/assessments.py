@@ -129,7 +129,7 @@ def run_assessment_file_stream(spark: SparkSession, folder: str, assessment_type
     staged once; the load's ledger and idempotent upserts make a replayed
     batch harmless.  Returns the outcome counts over all batches.
     """
-    from staffscope.sources.staging import append_to_inbox, staged_rows
+    from staffscope.sources.staging import append_once, staged_rows
 
     schema = ", ".join(f"`{c}` string" for c in columns)
     reader = spark.readStream.schema(schema).option("header", True).option("escape", '"')
@@ -139,14 +139,7 @@ def run_assessment_file_stream(spark: SparkSession, folder: str, assessment_type
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         rows = staged_rows(batch, assessment_type, code_column, date_column)
-        staged_path = f"{store.root}/arrivals/batch_id={batch_id}"
-        rows.write.mode("overwrite").parquet(staged_path)
-        staged = spark.read.parquet(staged_path)
-        # The inbox's own largest id counts, since files may be staged by other jobs too.
-        inbox = read_if_exists(spark, inbox_path)
-        before = 0 if inbox is None else (inbox.agg(F.max("id")).first()[0] or 0)
-        append_to_inbox(staged, inbox_path, before)
-        new_rows = spark.read.parquet(inbox_path).filter(F.col("id") > before)
+        new_rows = append_once(rows, f"{store.root}/arrivals/batch_id={batch_id}", inbox_path)
         counts = load_batch(spark, store, new_rows, staff_master, batch_id)
         log.info("file batch %d: %d rows resolved, %d rejected", batch_id, counts["resolved"], counts["rejected"])
 

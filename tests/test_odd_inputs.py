@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from staffscope import jobs
 from staffscope.functions import payload
 from staffscope.plans import compensation, loads, organization
+from staffscope.sources import csv as csv_source
 from staffscope.sources import staging
 from staffscope.sources.tables import Tables
 
@@ -105,3 +106,28 @@ def test_strict_scores_leave_out_refused_responses(spark, sf001):
     refused = {r.staging_id for r in jobs.psycap_validation(spark, sf001).collect()}
     assert scored and not scored & refused
     assert scored | refused == {r.staging_id for r in jobs.psycap_scores(spark, sf001).collect()}
+
+
+def test_landing_keeps_rows_like_the_header_and_reports_misfits(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('id,name\n1,"x, ""y"""\n  \n\nid,name\n2\n3,b,c\n,\n')
+    rows = csv_source.land_text(spark, str(tmp_path), misfit_column="line")
+    assert sorted(map(tuple, rows.collect()), key=str) == sorted(
+        [("1", 'x, "y"', None), ("id", "name", None), ("2", "", "2"), ("3", "b", "3,b,c"), ("", "", None)], key=str)
+    assert rows.count() == 5 and rows.select("name").count() == 5
+
+
+def test_landing_reads_line_breaks_in_quotes(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('id,name\n1,"two\nlines"\n2,b\n')
+    assert {tuple(r) for r in csv_source.land_text(spark, str(tmp_path), multi_line=True).collect()} == {("1", "two\nlines"), ("2", "b")}
+
+
+def test_stopped_staging_appends_each_file_once(spark, tmp_path):
+    # Codes and answers are made up for the test.
+    (tmp_path / "a.csv").write_text("employee_code,assessment_date,hope\nEMP1,2024-01-01,3\nEMP2,2024-01-01,4\n")
+    inbox, file = f"{tmp_path}/inbox", [("a", f"{tmp_path}/a.csv", "PsyCap")]
+    staging.stage_files(spark, inbox, file, ledger_path=f"{tmp_path}/ledger").collect()
+    # The ledger's entry is missing after a stop between the two writes.
+    (tmp_path / "ledger").rename(tmp_path / "lost")
+    assert staging.stage_files(spark, inbox, file, ledger_path=f"{tmp_path}/ledger").first().rows_staged == 2
+    assert spark.read.parquet(inbox).count() == 2
+    assert spark.read.parquet(f"{tmp_path}/ledger").count() == 1
