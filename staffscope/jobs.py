@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 
 from staffscope import session as sess
 from staffscope.functions import dates
+from staffscope.operators.upsert import read_if_exists
 from staffscope.plans import attrition
 from staffscope.plans import compensation as comp
 from staffscope.plans import employees, incentives, loads, organization, pay_history, performance, profiles, quality
 from staffscope.plans import psychometrics as psy
-from staffscope.sources import jdbc, raw, reference
+from staffscope.sources import jdbc, raw, reference, staging
 from staffscope.sources.tables import INPUT_TABLES, REFERENCE_TABLES, Tables, table_path
 from staffscope.streaming import assessments as assessment_streaming
 from staffscope.streaming import reviews as review_streaming
@@ -295,6 +296,42 @@ def assessment_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
         spark, table_path(tables_dir, "assessment_inbox"), t.staff_master, store)
 
 
+def daily_assessment_run(spark: SparkSession, tables_dir: str, files: list[tuple[str, str, str]], root: str) -> DataFrame:
+    """Stage assessment files, load both fact tables and store the profile, risk and department reports.
+
+    ``files`` lists (source name, path, assessment type); ``root`` is the folder of the
+    inbox, the facts and the reports.  A run that was stopped, or is repeated on the same
+    files, stages and loads nothing twice.  Raises when a file could not be staged, before
+    anything is loaded.  Returns the row count of each stored table.
+    """
+    t = Tables(spark, tables_dir)
+    inbox_path, store = f"{root}/inbox", loads.AssessmentStore(f"{root}/store")
+    failed = staging.stage_files(spark, inbox_path, files).where("error is not null").collect()  # one row per file
+    if failed:
+        raise ValueError("; ".join(f"{r.source}: {r.error}" for r in failed))
+    inbox = read_if_exists(spark, inbox_path)
+    if inbox is None:
+        inbox = t.assessment_inbox.limit(0)
+    loads.load_batch(spark, store, inbox, t.staff_master, batch_id=0)
+    empty = loads.classify(inbox.limit(0), t.staff_master)
+    facts = []
+    for kind in loads.LOADED_TYPES:
+        stored = store.facts(spark, kind)
+        facts.append(loads.FACT_BUILDERS[kind](empty) if stored is None else stored)
+    reports = {
+        "employee_profile": profiles.employee_profile(t.staff_master, t.org_units, t.positions, *facts, t.tetrad_results, t.holland_results),
+        "turnover_risk": profiles.turnover_risk(t.staff_master, t.org_units, t.positions, *facts, t.review_extract),
+        "department_psychometrics": profiles.department_psychometrics(t.staff_master, t.org_units, *facts, t.tetrad_results, t.review_extract),
+    }
+    tables = {"staged_assessments": inbox, "rejected_assessments": store.committed(spark, store.rejects_path),
+              "big_five_facts": facts[0], "psycap_facts": facts[1]}
+    for name, report in reports.items():
+        report.write.mode("overwrite").parquet(f"{root}/reports/{name}")
+        tables[name] = spark.read.parquet(f"{root}/reports/{name}")
+    counts = [(name, 0 if table is None else table.count()) for name, table in tables.items()]
+    return spark.createDataFrame(counts, "table_name string, rows bigint")
+
+
 def inbox_arrival_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = assessment_streaming.ArrivalStore(sess.work_dir(spark, "inbox-arrivals"))
     return assessment_streaming.run_inbox_arrival_monitor(spark, table_path(tables_dir, "assessment_inbox"), store)
@@ -318,39 +355,45 @@ def payload_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Profiles and department views ----------------------------------------------------
 
+def _facts(t: Tables) -> tuple[DataFrame, DataFrame]:
+    """Big Five and PsyCap facts of the whole inbox."""
+    return tuple(loads.facts_from_inbox(t.assessment_inbox, t.staff_master, kind) for kind in loads.LOADED_TYPES)
+
+
 def employee_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return profiles.employee_profile(t.staff_master, t.org_units, t.positions, t.assessment_inbox,
-                                     t.tetrad_results, t.holland_results)
+    return profiles.employee_profile(t.staff_master, t.org_units, t.positions, *_facts(t), t.tetrad_results, t.holland_results)
 
 
 def turnover_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return profiles.turnover_risk(t.staff_master, t.org_units, t.positions, t.assessment_inbox, t.review_extract)
+    return profiles.turnover_risk(t.staff_master, t.org_units, t.positions, *_facts(t), t.review_extract)
 
 
 def risk_by_department(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Risk scores per department; the facts are used twice, so they are stored first."""
     t = Tables(spark, tables_dir)
-    return profiles.risk_by_department(t.staff_master, t.org_units, t.positions, t.assessment_inbox,
-                                       t.review_extract)
+    folder = sess.work_dir(spark, "department-risk")
+    stored = []
+    for kind, facts in zip(loads.LOADED_TYPES, _facts(t), strict=True):
+        facts.write.parquet(f"{folder}/{kind}")
+        stored.append(spark.read.parquet(f"{folder}/{kind}"))
+    return profiles.risk_by_department(t.staff_master, t.org_units, t.positions, *stored, t.review_extract)
 
 
 def assessment_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return profiles.assessment_coverage(t.staff_master, t.assessment_inbox, t.tetrad_results, t.holland_results,
-                                        t.review_extract)
+    return profiles.assessment_coverage(t.staff_master, *_facts(t), t.tetrad_results, t.holland_results, t.review_extract)
 
 
 def department_psychometrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return profiles.department_psychometrics(t.staff_master, t.org_units, t.assessment_inbox, t.tetrad_results,
-                                             t.review_extract, weighted=True)
+    return profiles.department_psychometrics(t.staff_master, t.org_units, *_facts(t), t.tetrad_results, t.review_extract, weighted=True)
 
 
 def department_psychometrics_unweighted(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return profiles.department_psychometrics(t.staff_master, t.org_units, t.assessment_inbox, t.tetrad_results,
-                                             t.review_extract, weighted=False)
+    return profiles.department_psychometrics(t.staff_master, t.org_units, *_facts(t), t.tetrad_results, t.review_extract, weighted=False)
 
 
 def headcount_by_department(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -464,7 +507,8 @@ def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         "employee_staging": employees.employee_staging(t.hr_extract),
         # Checked twice (one aggregate, one uniqueness count), so computed once
         # into the checkpoint folder rather than replacing the published mart.
-        "performance_mart": performance.performance_mart(t.review_extract, t.hr_extract).checkpoint(),
+        "performance_mart": performance.performance_mart(t.review_extract, t.hr_extract)
+        .select(*quality.checked_columns("performance_mart")).checkpoint(),
     }
     return quality.quality_report(models)
 
@@ -515,11 +559,13 @@ def mart_database_export(spark: SparkSession, tables_dir: str, url: str | None =
     """Publish the performance mart to a database over JDBC and read it back by review_id ranges.
 
     The database URL comes from ``url`` or ``staffscope.jdbc.url``; without
-    either, an in-memory embedded database of this JVM is used.
+    either, a local session uses an in-memory embedded database of its own JVM.
     """
     url = url or spark.conf.get("staffscope.jdbc.url", None)
     props = {}
     if not url:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set staffscope.jdbc.url to a database that all executors can reach")
         url, props = jdbc.embedded_derby_url("staffscope"), dict(jdbc.DERBY_PROPERTIES)
     mart = performance_mart(spark, tables_dir).select(*EXPORT_COLUMNS)
     jdbc.write_table(mart, url, table, props)

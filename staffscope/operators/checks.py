@@ -29,14 +29,13 @@ def repeated_keys(df: DataFrame, key: str) -> DataFrame:
 
     Repeated keys are found first with a plain count; whole rows are compared
     only for rows carrying one of them, so the wide distinct count never runs
-    over the rest of the table.
+    over the rest of the table.  Equal rows are counted together first, so that
+    a key with very many copies leaves few rows to compare.
     """
-    counts = (df.filter(F.col(key).isNotNull()).groupBy(key)
-              .agg(F.count(F.lit(1)).alias("occurrences")).filter(F.col("occurrences") > 1))
-    carrying = df.join(counts.select(key), key, "left_semi")
-    whole = F.struct(*[F.col(c) for c in df.columns])
-    distinct = carrying.groupBy(key).agg(F.count_distinct(whole).alias("distinct_rows"))
-    return counts.join(distinct, key, "inner")
+    repeated = df.filter(F.col(key).isNotNull()).groupBy(key).count().filter(F.col("count") > 1)
+    carrying = df.join(repeated.select(key), key, "left_semi")
+    copies = carrying.groupBy(F.col(key), F.struct(*df.columns).alias("_row")).agg(F.count(F.lit(1)).alias("_copies"))
+    return copies.groupBy(key).agg(F.sum("_copies").alias("occurrences"), F.count(F.lit(1)).alias("distinct_rows"))
 
 
 def values_outside(df: DataFrame, column: str, allowed: list) -> DataFrame:

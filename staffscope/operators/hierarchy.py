@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from staffscope.session import checkpoint_root
 
 
-def resolve_tops(edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
+def resolve_tops(edges: DataFrame) -> DataFrame:
     """``edges``: (node, parent) with parent NULL for a top; every parent is a node.
 
     Returns (node, top, depth); top and depth are NULL on or below a cycle.
@@ -36,7 +36,7 @@ def resolve_tops(edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
         F.col("parent").isNull().alias("done"),
     ).checkpoint()
     total = state.count()
-    limit = max_rounds if max_rounds is not None else int(math.ceil(math.log2(max(total, 2)))) + 2
+    limit = math.ceil(math.log2(max(total, 2))) + 2
     for _ in range(limit):
         if state.filter(~F.col("done")).isEmpty():
             break

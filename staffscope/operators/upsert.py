@@ -19,10 +19,16 @@ from staffscope.operators.latest import latest_row
 
 
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, or None when nothing was written there yet.
+
+    A table that is there but cannot be read raises, so that no load takes it for empty.
+    """
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as err:
+        if err.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:

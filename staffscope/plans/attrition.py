@@ -1,11 +1,11 @@
 """Learned probability of leaving, as a counterpart to the rule-based risk score.
 
-Label: the employee has a termination date.  Features never use termination
-date, status or the active flag, and for leavers only use data dated before
-termination: hire date, review history, pay history, assessment scores,
-department and job level.  A logistic regression in a Spark ML pipeline is
-fitted on a seeded split of employees; the held-out ROC area is reported and
-the fitted pipeline stored.
+Label: the employee has a termination date.  Each employee is seen as of one day:
+leavers the day they left, all others a day drawn evenly from their time in the
+company.  Only data dated before that day count.  Dates and numbers of records are no
+features, and missing values become the mean, so that the length of a history does not
+tell who has left.  A logistic regression in a Spark ML pipeline is fitted on a seeded split of employees;
+the held-out ROC area is reported and the fitted pipeline stored.
 """
 
 from __future__ import annotations
@@ -15,77 +15,50 @@ import datetime as dt
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import Imputer, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
+from staffscope.functions import dates
 from staffscope.functions.numeric import nan_to_null
 from staffscope.plans.loads import facts_from_inbox
 
-EPOCH = dt.date(2000, 1, 1)
-NUMERIC_FEATURES = ["hire_day", "reviews", "avg_rating", "min_rating", "last_review_day", "review_span_days",
-                    "pay_changes", "last_salary", "first_salary", "pay_growth", "last_pay_day",
-                    "agreeableness", "psycap", "has_reviews", "has_pay"]
-
-
-def _day(col) -> F.Column:
-    return F.datediff(col, F.lit(EPOCH)).cast("double")
-
-
-def employee_features(staff_master, review_extract, inbox, pay_history, job_catalog) -> DataFrame:
-    staff = staff_master.select("employee_id", "hire_date", "termination_date", "department_id", "job_id")
-    cutoff = staff.select(F.col("employee_id").alias("c_id"), "termination_date")
-
-    def before_cutoff(df: DataFrame, date_col) -> DataFrame:
-        joined = df.join(cutoff, df["employee_id"] == cutoff["c_id"], "inner")
-        return joined.filter(F.col("termination_date").isNull() | (date_col < F.col("termination_date")))
-
-    reviews = review_extract.select("employee_id", "review_date", nan_to_null(F.col("overall_rating")).alias("r")) \
-        .filter(F.col("review_date").isNotNull() & F.col("r").between(1.0, 5.0))
-    reviews = before_cutoff(reviews, F.col("review_date")).groupBy("employee_id").agg(
-        F.count(F.lit(1)).cast("double").alias("reviews"), F.avg("r").alias("avg_rating"),
-        F.min("r").alias("min_rating"), F.max(_day(F.col("review_date"))).alias("last_review_day"),
-        (F.max(_day(F.col("review_date"))) - F.min(_day(F.col("review_date")))).alias("review_span_days"))
-    pay = pay_history.filter(F.col("employee_id").isNotNull() & F.col("effective_date").isNotNull()
-                             & F.col("base_salary").isNotNull())
-    pay = before_cutoff(pay, F.col("effective_date")).groupBy("employee_id").agg(
-        F.count(F.lit(1)).cast("double").alias("pay_changes"),
-        F.max_by(F.col("base_salary").cast("double"), F.col("effective_date")).alias("last_salary"),
-        F.min_by(F.col("base_salary").cast("double"), F.col("effective_date")).alias("first_salary"),
-        F.max(_day(F.col("effective_date"))).alias("last_pay_day"))
-    def dated(facts: DataFrame) -> DataFrame:
-        return facts.withColumn("d", F.to_date(F.col("assessment_date_id").cast("string"), "yyyyMMdd"))
-
-    big_five = before_cutoff(dated(facts_from_inbox(inbox, staff_master, "BigFive")), F.col("d")) \
-        .groupBy("employee_id").agg(F.avg(F.col("agreeableness_t_score").cast("double")).alias("agreeableness"))
-    psycap = before_cutoff(dated(facts_from_inbox(inbox, staff_master, "PsyCap")), F.col("d")) \
-        .groupBy("employee_id").agg(F.avg(F.col("psycap_composite").cast("double")).alias("psycap"))
-    jobs = job_catalog.select(F.col("job_id").alias("j_id"), "job_level")
-    out = (staff.join(reviews, "employee_id", "left").join(pay, "employee_id", "left")
-           .join(big_five, "employee_id", "left").join(psycap, "employee_id", "left")
-           .join(jobs, staff["job_id"] == jobs["j_id"], "left"))
-    return out.select(
-        "employee_id",
-        F.col("termination_date").isNotNull().cast("double").alias("label"),
-        _day(F.col("hire_date")).alias("hire_day"),
-        F.coalesce("reviews", F.lit(0.0)).alias("reviews"),
-        F.coalesce("avg_rating", F.lit(3.0)).alias("avg_rating"),
-        F.coalesce("min_rating", F.lit(3.0)).alias("min_rating"),
-        F.coalesce("last_review_day", _day(F.col("hire_date"))).alias("last_review_day"),
-        F.coalesce("review_span_days", F.lit(0.0)).alias("review_span_days"),
-        F.coalesce("pay_changes", F.lit(0.0)).alias("pay_changes"),
-        F.coalesce("last_salary", F.lit(0.0)).alias("last_salary"),
-        F.coalesce("first_salary", F.lit(0.0)).alias("first_salary"),
-        F.coalesce(F.col("last_salary") - F.col("first_salary"), F.lit(0.0)).alias("pay_growth"),
-        F.coalesce("last_pay_day", _day(F.col("hire_date"))).alias("last_pay_day"),
-        F.coalesce("agreeableness", F.lit(50.0)).alias("agreeableness"),
-        F.coalesce("psycap", F.lit(4.0)).alias("psycap"),
-        F.col("reviews").isNotNull().cast("double").alias("has_reviews"),
-        F.col("pay_changes").isNotNull().cast("double").alias("has_pay"),
+NUMERIC_FEATURES = ["avg_rating", "last_rating", "last_salary", "agreeableness", "neuroticism", "psycap"]
+
+
+def employee_features(staff_master, review_extract, inbox, pay_history, job_catalog,
+                      as_of: dt.date = dates.DEFAULT_AS_OF) -> DataFrame:
+    """One row per employee with the label and what was known the day before ``seen_on``."""
+    share = F.pmod(F.xxhash64("employee_id"), F.lit(10_000)) / 10_000
+    drawn = F.date_add("hire_date", F.floor(share * F.greatest(F.datediff(F.lit(as_of), "hire_date"), F.lit(0))).cast("int"))
+    staff = staff_master.select("employee_id", "department_id", "job_id", "termination_date", "hire_date",
+                                F.coalesce("termination_date", drawn).alias("seen_on"))
+    seen = staff.select("employee_id", "seen_on")
+
+    def known(rows: DataFrame, date_col: str) -> DataFrame:
+        return rows.join(seen, "employee_id").where(F.col(date_col) < F.col("seen_on")).groupBy("employee_id")
+
+    reviews = review_extract.select("employee_id", "review_date", nan_to_null(F.col("overall_rating")).alias("rating")) \
+        .where(F.col("rating").between(1.0, 5.0))
+    reviews = known(reviews, "review_date").agg(
+        F.avg("rating").alias("avg_rating"), F.max(F.struct("review_date", "rating"))["rating"].alias("last_rating"))
+    pay = pay_history.where("base_salary is not null").select("employee_id", "effective_date", F.col("base_salary").cast("double").alias("salary"))
+    pay = known(pay, "effective_date").agg(F.max(F.struct("effective_date", "salary"))["salary"].alias("last_salary"))
+
+    def scores(kind: str, columns: dict[str, str]) -> DataFrame:
+        facts = facts_from_inbox(inbox, staff_master, kind).withColumn("day", F.to_date(F.col("assessment_date_id").cast("string"), "yyyyMMdd"))
+        return known(facts, "day").agg(*[F.avg(F.col(c).cast("double")).alias(name) for name, c in columns.items()])
+
+    big_five = scores("BigFive", {"agreeableness": "agreeableness_t_score", "neuroticism": "neuroticism_t_score"})
+    rows = staff.join(job_catalog.select("job_id", "job_level"), "job_id", "left")
+    for known_rows in (reviews, pay, big_five, scores("PsyCap", {"psycap": "psycap_composite"})):
+        rows = rows.join(known_rows, "employee_id", "left")
+    return rows.select(
+        "employee_id", F.col("termination_date").isNotNull().cast("double").alias("label"),
+        *NUMERIC_FEATURES,
         F.coalesce(F.col("department_id").cast("string"), F.lit("none")).alias("department"),
-        F.coalesce("job_level", F.lit("none")).alias("level"),
-    )
+        F.coalesce("job_level", F.lit("none")).alias("level"))
 
 
 def attrition_pipeline(seed: int = 42) -> Pipeline:
@@ -94,6 +67,7 @@ def attrition_pipeline(seed: int = 42) -> Pipeline:
                       handleInvalid="keep"),
         OneHotEncoder(inputCols=["department_ix", "level_ix"], outputCols=["department_vec", "level_vec"],
                       handleInvalid="keep"),
+        Imputer(inputCols=NUMERIC_FEATURES, outputCols=NUMERIC_FEATURES),
         VectorAssembler(inputCols=NUMERIC_FEATURES, outputCol="numeric"),
         StandardScaler(inputCol="numeric", outputCol="numeric_scaled", withMean=True, withStd=True),
         VectorAssembler(inputCols=["numeric_scaled", "department_vec", "level_vec"], outputCol="features"),

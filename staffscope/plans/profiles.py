@@ -1,9 +1,9 @@
 """Employee-level views across instruments: profiles, turnover risk, coverage
 and department psychometric averages.
 
-Big Five and PsyCap facts are those one load over the whole inbox produces;
-Dark Tetrad and Holland results are read as delivered; performance facts are
-reviews with a date and a rating on the 1-5 scale.
+``big_five`` and ``psycap`` are fact tables, either stored by a load or as
+``facts_from_inbox`` gives them; Dark Tetrad and Holland results are read as
+delivered; performance facts are reviews with a date and a rating on the 1-5 scale.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from staffscope.functions import bands, dates, text
 from staffscope.functions.payload import DARK_TETRAD_TRAITS
 from staffscope.functions.numeric import nan_to_null
 from staffscope.operators.latest import latest_row
-from staffscope.plans.loads import BIG_FIVE_LOAD_SQL, FACT_BUILDERS, PSYCAP_LOAD_SQL, classify, facts_from_inbox
+from staffscope.plans.loads import BIG_FIVE_LOAD_SQL, FACT_BUILDERS, PSYCAP_LOAD_SQL, classify
 from staffscope.plans.psychometrics import PSYCAP, TRAITS
 
 RISK_POINTS = {"agreeableness_below": (40, 30), "psycap_below": (4.0, 30), "rating_below": (3.0, 20),
@@ -45,12 +45,10 @@ def _with_org(staff: DataFrame, org_units: DataFrame, positions: DataFrame) -> D
             .join(pos, staff["position_id"] == pos["p_position_id"], "left"))
 
 
-def employee_profile(staff_master, org_units, positions, inbox, tetrad_results, holland_results) -> DataFrame:
+def employee_profile(staff_master, org_units, positions, big_five, psycap, tetrad_results, holland_results) -> DataFrame:
     staff = _with_org(active_staff(staff_master), org_units, positions)
-    big_five = _latest(facts_from_inbox(inbox, staff_master, "BigFive"), "staging_id",
-                       [f"{t}_t_score" for t in TRAITS])
-    psycap = _latest(facts_from_inbox(inbox, staff_master, "PsyCap"), "staging_id",
-                     ["psycap_composite"] + [f"{k}_score" for k in PSYCAP])
+    big_five = _latest(big_five, "staging_id", [f"{t}_t_score" for t in TRAITS])
+    psycap = _latest(psycap, "staging_id", ["psycap_composite"] + [f"{k}_score" for k in PSYCAP])
     tetrad = _latest(tetrad_results, "assessment_id", [f"{t}_standardized" for t in DARK_TETRAD_TRAITS])
     holland = _latest(holland_results, "assessment_id",
                       ["holland_code_primary", "holland_code_secondary", "holland_code_tertiary"])
@@ -78,11 +76,11 @@ def risk_score(agreeableness: Column, psycap: Column, rating: Column, tenure_day
             + points(tenure_days < 180, 20)).cast("int")
 
 
-def turnover_risk(staff_master, org_units, positions, inbox, review_extract,
+def turnover_risk(staff_master, org_units, positions, big_five, psycap, review_extract,
                   as_of: dt.date = dates.DEFAULT_AS_OF) -> DataFrame:
     staff = _with_org(active_staff(staff_master), org_units, positions)
-    big_five = _latest(facts_from_inbox(inbox, staff_master, "BigFive"), "staging_id", ["agreeableness_t_score"])
-    psycap = _latest(facts_from_inbox(inbox, staff_master, "PsyCap"), "staging_id", ["psycap_composite"])
+    big_five = _latest(big_five, "staging_id", ["agreeableness_t_score"])
+    psycap = _latest(psycap, "staging_id", ["psycap_composite"])
     rating = latest_rating(review_extract)
     joined = (staff.join(big_five, "employee_id", "left").join(psycap, "employee_id", "left")
               .join(rating, "employee_id", "left"))
@@ -141,12 +139,11 @@ def trait_performance_correlation(profile: DataFrame, review_extract: DataFrame)
     return rated.agg(F.array(*[summary(m) for m in columns]).alias("measures")).select(F.inline("measures"))
 
 
-def risk_by_department(staff_master, org_units, positions, inbox, review_extract,
+def risk_by_department(staff_master, org_units, positions, big_five, psycap, review_extract,
                        as_of: dt.date = dates.DEFAULT_AS_OF) -> DataFrame:
-    risk = turnover_risk(staff_master, org_units, positions, inbox, review_extract, as_of)
-    assessed = (facts_from_inbox(inbox, staff_master, "BigFive").select("employee_id")
-                .unionByName(facts_from_inbox(inbox, staff_master, "PsyCap").select("employee_id"))
-                .distinct().withColumn("assessed", F.lit(True)))
+    risk = turnover_risk(staff_master, org_units, positions, big_five, psycap, review_extract, as_of)
+    assessed = big_five.select("employee_id").unionByName(psycap.select("employee_id")) \
+        .distinct().withColumn("assessed", F.lit(True))
     joined = risk.join(assessed, "employee_id", "left")
     return joined.groupBy("department_name").agg(
         F.count(F.lit(1)).alias("employees"),
@@ -155,11 +152,11 @@ def risk_by_department(staff_master, org_units, positions, inbox, review_extract
         F.count_if(F.col("assessed").isNull()).alias("unassessed"))
 
 
-def assessment_coverage(staff_master, inbox, tetrad_results, holland_results, review_extract) -> DataFrame:
+def assessment_coverage(staff_master, big_five, psycap, tetrad_results, holland_results, review_extract) -> DataFrame:
     staff = active_staff(staff_master).select("employee_id")
     kinds = {
-        "has_big_five": facts_from_inbox(inbox, staff_master, "BigFive"),
-        "has_psycap": facts_from_inbox(inbox, staff_master, "PsyCap"),
+        "has_big_five": big_five,
+        "has_psycap": psycap,
         "has_dark_tetrad": tetrad_results,
         "has_holland": holland_results,
         "has_performance": performance_facts(review_extract),
@@ -191,7 +188,7 @@ def _per_employee(facts: DataFrame, kind: str) -> DataFrame:
     return facts.groupBy("employee_id").agg(*aggs)
 
 
-def department_psychometrics(staff_master, org_units, inbox, tetrad_results, review_extract,
+def department_psychometrics(staff_master, org_units, big_five, psycap, tetrad_results, review_extract,
                              weighted: bool = True) -> DataFrame:
     """Department averages over all history.
 
@@ -205,8 +202,8 @@ def department_psychometrics(staff_master, org_units, inbox, tetrad_results, rev
     units = org_units.select("department_id", "department_name")
     staff = staff.join(units, "department_id", "inner")
     facts = {
-        "big_five": facts_from_inbox(inbox, staff_master, "BigFive"),
-        "psycap": facts_from_inbox(inbox, staff_master, "PsyCap"),
+        "big_five": big_five,
+        "psycap": psycap,
         "tetrad": tetrad_results,
         "performance": performance_facts(review_extract),
     }

@@ -68,6 +68,11 @@ DECLARED_CHECKS = [
 ]
 
 
+def checked_columns(model: str) -> list[str]:
+    """The columns of a model that the declared checks read."""
+    return list(dict.fromkeys(column for name, column, _, _ in DECLARED_CHECKS if name == model))
+
+
 def quality_report(models: dict[str, DataFrame]) -> DataFrame:
     """Failures per declared check: null rows, repeated values, or values outside the list.
 

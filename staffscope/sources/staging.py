@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from staffscope.functions.payload import ASSESSMENT_KEYS, DECIMAL_NUMBER
 from staffscope.operators.upsert import read_if_exists
-from staffscope.sources.csv import MissingColumnsError, header_columns
+from staffscope.sources.csv import NULL_TOKENS, MissingColumnsError, header_columns, read_typed_csv
+from staffscope.sources.tables import INPUT_TABLES
 
 INBOX_COLUMNS = ["id", "employee_code", "assessment_type", "assessment_date", "raw_data", "processed", "created_at"]
 
@@ -65,6 +66,12 @@ def file_rows(spark: SparkSession, path: str, assessment_type: str, code_column:
     return staged_rows(raw, assessment_type, code_column, date_column)
 
 
+def read_inbox_export(spark: SparkSession, path: str, null_tokens: tuple[str, ...] = NULL_TOKENS) -> DataFrame:
+    """The inbox as its delimited export files hold it, payloads of several lines included."""
+    return read_typed_csv(spark, path, INPUT_TABLES["assessment_inbox"], required=INBOX_COLUMNS, multi_line=True,
+                          null_tokens=null_tokens)
+
+
 def append_once(rows: DataFrame, batch_path: str, inbox_path: str) -> DataFrame:
     """Append a batch of staged rows to the inbox, and return them as the inbox holds them.
 
@@ -73,15 +80,17 @@ def append_once(rows: DataFrame, batch_path: str, inbox_path: str) -> DataFrame:
     the inbox already holds are not appended again.  Ids follow the inbox's largest one.
     """
     spark = rows.sparkSession
+    # The position keeps the order of the file's lines, which files of the stored batch need not come back in.
+    placed = rows.withColumn("position", F.monotonically_increasing_id())
     if not _is_complete(spark, batch_path):
-        rows.write.mode("overwrite").parquet(batch_path)
-    batch = spark.read.schema(rows.schema).parquet(batch_path)
+        placed.write.mode("overwrite").parquet(batch_path)
+    batch = spark.read.schema(placed.schema).parquet(batch_path)
     first = batch.select("created_at").first()
     inbox = read_if_exists(spark, inbox_path)
     staged_at = F.col("created_at") == F.lit(first[0] if first else None).cast("timestamp_ntz")
     if first and (inbox is None or inbox.where(staged_at).isEmpty()):
         start = 0 if inbox is None else (inbox.agg(F.max("id")).first()[0] or 0)
-        batch.withColumn("id", F.lit(start + 1) + F.monotonically_increasing_id()).select(*INBOX_COLUMNS) \
+        batch.withColumn("id", F.lit(start + 1) + F.col("position")).select(*INBOX_COLUMNS) \
             .write.mode("append").parquet(inbox_path)
         inbox = spark.read.parquet(inbox_path)
     if inbox is None:

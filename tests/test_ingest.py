@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from staffscope import jobs
+from staffscope.operators.upsert import read_if_exists
 from staffscope.plans import employees
 from staffscope.sources import csv as csv_source
 from staffscope.sources import jdbc, raw, reference, staging
@@ -138,3 +139,25 @@ def test_salted_pseudonyms_law(spark):
     assert rows[0].first_name_hash == rows[1].first_name_hash == hashlib.sha256(b"pepperana").hexdigest()
     other = employees.salted_pseudonyms(hr, "salt2").collect()
     assert other[0].first_name_hash != rows[0].first_name_hash
+
+
+def test_inbox_export_with_line_breaks_and_null_tokens(spark):
+    # The exported rows are made up for the test.
+    path = _write('id,employee_code,assessment_type,assessment_date,raw_data,processed,created_at\n'
+                  '1," Año 1 ",BigFive,2024-05-06,"{""a"":1,\n""b"":""N/A""}",false,2024-05-07T01:02:03.000004\n'
+                  '2,"N/A",PsyCap,NULL,"",true,2024-05-07T00:00:00.000000\n')
+    got = [tuple(r) for r in staging.read_inbox_export(spark, path).orderBy("id").collect()]
+    assert got == [
+        (1, " Año 1 ", "BigFive", dt.date(2024, 5, 6), '{"a":1,\n"b":"N/A"}', False, dt.datetime(2024, 5, 7, 1, 2, 3, 4)),
+        (2, None, "PsyCap", None, None, True, dt.datetime(2024, 5, 7))]
+    kept = staging.read_inbox_export(spark, path, null_tokens=("NULL",)).where("id = 2").first()
+    assert kept.employee_code == "N/A" and kept.raw_data == ""
+
+
+def test_unreadable_table_is_not_taken_for_a_missing_one(spark):
+    folder = tempfile.mkdtemp(prefix="tables-")
+    assert read_if_exists(spark, f"{folder}/none") is None
+    with open(f"{folder}/part-0.parquet", "wb") as file:
+        file.write(b"no table")  # deliberately corrupt
+    with pytest.raises(Exception, match="part-0"):
+        read_if_exists(spark, folder)

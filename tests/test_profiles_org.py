@@ -1,9 +1,11 @@
 
 import pytest
+from pyspark.sql import functions as F
 
 from staffscope import jobs
 from staffscope.plans import organization as org
-from staffscope.plans import profiles
+from staffscope.plans import attrition, profiles
+from staffscope.sources.tables import Tables
 from tests.oracle import assert_same_rows
 
 STAFF = "employee_id bigint, manager_id bigint, is_active boolean"
@@ -69,3 +71,14 @@ def test_department_rollup_tree_cycle_and_orphan(spark):
            for r in org.department_rollup(units, staff).collect()}
     assert got == {1: (1, 0, 1, 4), 2: (1, 1, 2, 3), 3: (1, 2, 1, 1), 4: (None, None, 1, 1),
                    5: (None, None, 1, 1), 6: (None, None, 3, 3), 7: (7, 0, 1, 1)}
+
+
+def test_attrition_features_know_nothing_of_the_time_after_leaving(spark, sf001):
+    t = Tables(spark, sf001)
+    leaver = t.staff_master.where("termination_date > hire_date").limit(1)
+    day = leaver.first()
+    # Reviews made up for the test: one before the employee left and one on the day itself.
+    reviews = leaver.select("employee_id", F.explode(F.array(F.date_sub("termination_date", 1), "termination_date")).alias("review_date")) \
+        .withColumn("overall_rating", F.when(F.col("review_date") == day.termination_date, 1.0).otherwise(4.0))
+    row = attrition.employee_features(leaver, reviews, t.assessment_inbox, t.pay_history, t.job_catalog).first()
+    assert (row.label, row.avg_rating, row.last_rating) == (1.0, 4.0, 4.0)
