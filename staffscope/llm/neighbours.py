@@ -21,11 +21,15 @@ from staffscope.session import work_dir
 # The tree is fitted on about this many vectors, chosen by hash; every vector is indexed.
 TREE_SAMPLE = 20_000
 BRANCHES = 8
+# A leaf holds at most this share of the vectors, so that queries visit equally many leaves at any size.
+LEAF_SHARE = 1 / 64
 LEAF_SAMPLE = 24
 TRIALS = 200
 RECALL = 0.97
 # Rows of one leaf that are compared with its queries at a time.
 BLOCK_ROWS = 20_000
+# Pairs of a query and a row that are compared in one step.
+PAIRS = 200_000
 
 
 def fit_tree(vectors: np.ndarray, seed: int = 0) -> tuple[np.ndarray, list[list[int]]]:
@@ -34,7 +38,7 @@ def fit_tree(vectors: np.ndarray, seed: int = 0) -> tuple[np.ndarray, list[list[
     centres, children, todo = [vectors.mean(axis=0)], [[]], [(0, vectors)]
     while todo:
         node, own = todo.pop()
-        if len(own) <= LEAF_SAMPLE or (own == own[0]).all():
+        if len(own) <= max(LEAF_SAMPLE, LEAF_SHARE * len(vectors)) or (own == own[0]).all():
             continue
         middle = own[rng.choice(len(own), min(BRANCHES, len(own)), replace=False)]
         for _ in range(8):
@@ -94,16 +98,21 @@ def _best(queries: pd.DataFrame, rows: pd.DataFrame, k: int) -> pd.DataFrame:
     if queries.empty or rows.empty:
         return pd.DataFrame({"query_id": np.zeros(0, int), "vec_id": np.zeros(0, int), "score": np.zeros(0)})
     a, b = _matrix(queries["embedding"]), _matrix(rows["embedding"])
-    ids, norms, unit = rows["vec_id"].to_numpy(), np.sqrt((b * b).sum(axis=1)), _unit(b)
-    found = []
-    for query_id, query in zip(queries["vec_id"].tolist(), a, strict=True):
-        rough = np.where(ids == query_id, -np.inf, unit @ (query / np.sqrt((query * query).sum())))
-        least = np.partition(rough, -k)[-k] if len(rough) > k else -2.0
-        near = np.flatnonzero(rough >= max(least - 1e-9, -2.0))
+    query_ids, ids, lengths, norms = queries["vec_id"].to_numpy(), rows["vec_id"].to_numpy(), np.sqrt((a * a).sum(axis=1)), np.sqrt((b * b).sum(axis=1))
+    unit, step, found = _unit(b).T, max(1, PAIRS // len(b)), []
+    for first in range(0, len(a), step):
+        own = slice(first, first + step)
+        rough = _unit(a[own]) @ unit
+        rough[query_ids[own, None] == ids] = -np.inf
+        least = np.partition(rough, -k, axis=1)[:, -k, None] if len(b) > k else -2.0
+        q, r = np.nonzero(rough >= np.maximum(least - 1e-9, -2.0))
+        q += first
         # The same sums in the same order for every row, so equal vectors have equal scores.
-        score = (b[near] * query).sum(axis=1) / (norms[near] * np.sqrt((query * query).sum()))
-        order = np.lexsort((ids[near], -score))[:k]
-        found.append(pd.DataFrame({"query_id": query_id, "vec_id": ids[near][order], "score": score[order]}))
+        score = (b[r] * a[q]).sum(axis=1) / (norms[r] * lengths[q])
+        order = np.lexsort((ids[r], -score, q))
+        q, r, score = q[order], r[order], score[order]
+        near = np.arange(len(q)) - np.searchsorted(q, q) < k
+        found.append(pd.DataFrame({"query_id": query_ids[q[near]], "vec_id": ids[r[near]], "score": score[near]}))
     return pd.concat(found)
 
 
