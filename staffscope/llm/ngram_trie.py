@@ -1,10 +1,12 @@
-"""Word-pair language model in an Elias-Fano trie of memory-mapped levels.
-
-The first level holds the words as ascending hashes, the second each word's
-successors in ascending order.  Ascending pointers lead from a word to its
-successors.  Probabilities are smoothed by interpolated absolute discounting and
-kept as 8-bit steps of their logarithm.  The trie is cut into shards by the first
-word's hash, so building it never gathers more than one shard in a task.
+"""N-gram language model in an Elias-Fano trie of memory-mapped levels.
+
+The first level holds the words as ascending hashes, each further one the successors
+of the n-grams before it in ascending order, up to the model's order.  Ascending
+pointers lead from an n-gram to its successors.  Probabilities are smoothed by
+interpolated absolute discounting, which backs off to ever shorter contexts; counts
+are kept as 16-bit steps of their logarithm.  Words are dealt into shards by their
+hash and n-grams by the number of their context, so the successors of a frequent
+word spread, and building never gathers more than one shard in a task.
 """
 
 from __future__ import annotations
@@ -15,7 +17,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,24 +28,30 @@ from staffscope.session import work_dir
 
 SHARD_BYTES = 16 << 20
 GATHER_BYTES = 16 << 20
+# Counts up to 2**40, as whole numbers of equal steps of their logarithm.
+COUNT_STEP = 40 * np.log(2) / (2**16 - 1)
 # Stands for the end of a text, and for what comes before its first word.
 END = mix(np.array([0x454E44], np.uint64), 99)[0]
 
 
+class Level(NamedTuple):
+    """The n-grams of one length: the number of each shard's first, then of all, and what is taken off each count."""
+
+    bases: np.ndarray
+    discount: float
+
+
 class Model(NamedTuple):
     """What tasks need to know to read the trie; its levels stay in ``folder``."""
 
     folder: str
     shard_bits: int
-    bases: np.ndarray  # words in earlier shards
     tokens: int
-    words: int
-    word_discount: float
+    levels: tuple[Level, ...]
 
     @property
-    def lowest(self) -> float:
-        """The logarithm of a probability below all others, where the 8-bit steps begin."""
-        return -2 * np.log10(self.tokens + self.words + 10.0) - 1
+    def words(self) -> int:
+        return int(self.levels[0].bases[-1])
 
 
 def _tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -70,12 +77,11 @@ def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, n
         yield np.concatenate(tokens), np.concatenate(starts), rows
 
 
-def _by_shard(shards: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-    """Counts of ascending keys as one row for each shard."""
-    numbers, cuts = np.unique(shards, return_index=True)
+def _by_shard(parts: list[tuple[int, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    """Shards with their ascending keys and the keys' counts, as one row each."""
     return pa.RecordBatch.from_arrays(
-        [pa.array(numbers.astype(np.int32)), pa.array([to_planes(np.diff(k, prepend=np.uint64(0))) for k in np.split(keys, cuts[1:])], pa.binary()),
-         pa.array([to_planes(c.astype(np.uint32)) for c in np.split(counts, cuts[1:])], pa.binary())], names=["shard", "keys", "counts"])
+        [pa.array([shard for shard, _, _ in parts], pa.int32()), pa.array([to_planes(np.diff(k, prepend=np.uint64(0))) for _, k, _ in parts], pa.binary()),
+         pa.array([to_planes(c.astype(np.uint32)) for _, _, c in parts], pa.binary())], names=["shard", "keys", "counts"])
 
 
 def _merged(part: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -93,92 +99,75 @@ def _discount(once: int, twice: int) -> float:
     return min(0.95, max(0.1, once / (once + 2 * twice))) if once else 0.5
 
 
-def _steps(logs: np.ndarray, lowest: float) -> np.ndarray:
-    return np.clip(np.rint(logs / lowest * 255), 0, 255).astype(np.uint8)
+def _steps(counts: np.ndarray, up: bool = False) -> np.ndarray:
+    """Positive counts as steps; those of contexts are rounded up, so that no share exceeds its exact value."""
+    return (np.ceil if up else np.floor)(np.log(counts) / COUNT_STEP).astype(np.uint16)
 
 
-def train(documents: DataFrame) -> Model:
-    """Count all words and neighbouring pairs of ``documents`` and write the trie's levels."""
+def train(documents: DataFrame, order: int = 3) -> Model:
+    """Count all n-grams of up to ``order`` words of ``documents`` and write the trie's levels."""
+    if order < 1:
+        raise ValueError("order must be at least 1")
     folder = work_dir(documents.sparkSession, "ngram-trie")
     texts = texts_of(documents).select("doc_id", "text")
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shard_bits = max(1, int(n_bytes // SHARD_BYTES).bit_length())
-
-    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tokens, _, _ in _gathered(batches):
-            keys, counts = np.unique(tokens, return_counts=True)
-            yield _by_shard(keys >> np.uint64(64 - shard_bits), keys, counts)
+    model = Model(folder, max(1, int(n_bytes // SHARD_BYTES).bit_length()), 0, ())
+    for _ in range(order):
+        model = _with_next_level(texts, model)
+    return model
 
-    def write_words(part: pa.Table) -> pa.Table:
-        shard = part.column("shard")[0].as_py()
-        keys, counts = _merged(part)
-        write_once(f"{folder}/words-{shard}", encode(keys).tobytes())
-        write_once(f"{folder}/counts-{shard}", counts.tobytes())
-        return pa.table({"shard": pa.array([shard], pa.int32()), **{k: pa.array([int(v)], pa.int64()) for k, v in
-                         {"words": len(keys), "tokens": counts.sum(), "once": (counts == 1).sum(), "twice": (counts == 2).sum()}.items()}})
 
-    kinds = "shard int, keys binary, counts binary"
-    found = saved(texts.mapInArrow(count_words, kinds).groupBy("shard")
-                  .applyInArrow(write_words, "shard int, words long, tokens long, once long, twice long"), folder, "word-totals").collect()
-    sizes = np.zeros((4, 2**shard_bits), np.int64)
-    for r in found:
-        sizes[:, r.shard] = r.words, r.tokens, r.once, r.twice
-    words, tokens, once, twice = sizes.sum(axis=1).tolist()
-    model = Model(folder, shard_bits, np.cumsum(sizes[0]) - sizes[0], tokens, words, _discount(once, twice))
+def _with_next_level(texts: DataFrame, model: Model) -> Model:
+    """Count the n-grams that are one word longer than those of the last level, and write them as a new one."""
+    length = len(model.levels) + 1
 
-    def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tokens, starts, _ in _gathered(batches):
-            _, inverse, shards, places = _looked_up(tokens, model)
-            before = _contexts(len(tokens), starts, inverse)
-            shard, key = _pair_keys(shards[before], places[before], shards[inverse], places[inverse], model)
-            order = np.lexsort((key, shard))
-            shard, key = shard[order], key[order]
-            first = np.flatnonzero(np.concatenate(([True], (key[1:] != key[:-1]) | (shard[1:] != shard[:-1]))))
-            yield _by_shard(shard[first], key[first], np.diff(np.append(first, len(key))))
-
-    def merge_pairs(part: pa.Table) -> pa.Table:
+            if length == 1:
+                keys, counts = np.unique(tokens, return_counts=True)
+                shards, cuts = np.unique(keys >> np.uint64(64 - model.shard_bits), return_index=True)
+                yield _by_shard(list(zip(shards.tolist(), np.split(keys, cuts[1:]), np.split(counts, cuts[1:]), strict=True)))
+                continue
+            numbers, inverse = _word_numbers(tokens, model)
+            words = numbers[inverse]
+            context = _before(words, starts, words[-1])
+            for shorter in range(2, length):
+                found = np.full(len(words), -1)
+                for shard, own, _, of, at in _matches(shorter, context, words, model):
+                    found[own] = _numbered(at, shorter, shard, model)[of]
+                context = _before(found, starts, -1)
+            yield _by_shard([(shard, *np.unique(keys, return_counts=True)) for shard, _, keys in _dealt(context, words, model)])
+
+    def write(part: pa.Table) -> pa.Table:
         shard = part.column("shard")[0].as_py()
         keys, counts = _merged(part)
-        packed = to_planes(np.diff(keys, prepend=np.uint64(0))) + to_planes(counts.astype(np.uint32))
-        write_once(f"{folder}/pairs-{shard}", zstandard.compress(packed, 1))
-        return pa.table({"shard": pa.array([shard], pa.int32()), "once": pa.array([int((counts == 1).sum())]), "twice": pa.array([int((counts == 2).sum())])})
-
-    pairs = saved(texts.mapInArrow(count_pairs, kinds).groupBy("shard").applyInArrow(merge_pairs, "shard int, once long, twice long"), folder, "pair-totals")
-    total = pairs.agg(F.sum("once"), F.sum("twice")).first()
-    discount = _discount(total[0] or 0, total[1] or 0)
-    levels = pairs.select("shard").repartition(max(1, len(found)), "shard").mapInArrow(lambda b: _write_successors(b, model, discount), "shard int")
-    saved(levels, folder, "levels")
-    return model
-
+        write_once(f"{model.folder}/keys-{length}-{shard}", encode(keys).tobytes())
+        if length == 1:
+            write_once(f"{model.folder}/counts-1-{shard}", counts.tobytes())
+        else:
+            place = (keys // np.uint64(model.words + 1)).astype(np.int64)
+            n_contexts = len(range(shard, int(model.levels[-1].bases[-1]), 2**model.shard_bits))
+            totals = np.bincount(place, counts, n_contexts)
+            write_once(f"{model.folder}/counts-{length}-{shard}", _steps(counts).tobytes())
+            write_once(f"{model.folder}/pointers-{length}-{shard}", encode(np.searchsorted(place, np.arange(n_contexts + 1))).tobytes())
+            write_once(f"{model.folder}/totals-{length}-{shard}", _steps(np.maximum(totals, 1), up=True).tobytes())
+        return pa.table({"shard": pa.array([shard], pa.int32()), **{k: pa.array([int(v)], pa.int64()) for k, v in
+                         {"entries": len(keys), "tokens": counts.sum(), "once": (counts == 1).sum(), "twice": (counts == 2).sum()}.items()}})
 
-def _write_successors(batches: Iterator[pa.RecordBatch], model: Model, discount: float) -> Iterator[pa.RecordBatch]:
-    """Turn a shard's pair counts into its pointers, successors and smoothed probabilities."""
-    for batch in batches:
-        for shard in batch.column("shard").to_pylist():
-            packed = zstandard.decompress(mapped(f"{model.folder}/pairs-{shard}").tobytes())
-            n = len(packed) // 12
-            keys, counts = np.cumsum(from_planes(packed[: 8 * n], np.uint64), dtype=np.uint64), from_planes(packed[8 * n :], np.uint32)
-            n_own = EliasFano(mapped(f"{model.folder}/words-{shard}", np.uint64)).n
-            context, word = (x.astype(np.int64) for x in np.divmod(keys, np.uint64(model.words)))
-            pointers = np.searchsorted(context, np.arange(n_own + 1))
-            totals = np.bincount(context, counts, n_own)
-            kept = discount * np.diff(pointers) / np.maximum(totals, 1)  # what is left for unseen successors
-            probability = np.empty(n)
-            for other in np.unique(shards := np.searchsorted(model.bases, word, "right") - 1).tolist():
-                own = np.flatnonzero(shards == other)
-                alone = _alone(mapped(f"{model.folder}/counts-{other}", np.int64)[word[own] - model.bases[other]], model)
-                probability[own] = (counts[own] - discount) / totals[context[own]] + kept[context[own]] * alone
-            write_once(f"{model.folder}/pointers-{shard}", encode(pointers).tobytes())
-            write_once(f"{model.folder}/successors-{shard}", encode(keys).tobytes())
-            write_once(f"{model.folder}/probabilities-{shard}", _steps(np.log10(probability), model.lowest).tobytes())
-            write_once(f"{model.folder}/kept-{shard}", _steps(np.log10(np.where(totals > 0, kept, 1)), model.lowest).tobytes())
-        yield batch
+    found = saved(texts.mapInArrow(count, "shard int, keys binary, counts binary").groupBy("shard")
+                  .applyInArrow(write, "shard int, entries long, tokens long, once long, twice long"), model.folder, f"totals-{length}").collect()
+    entries = np.zeros(2**model.shard_bits, np.int64)
+    for r in found:
+        entries[r.shard] = r.entries
+    level = Level(np.concatenate(([0], np.cumsum(entries))), _discount(sum(r.once for r in found), sum(r.twice for r in found)))
+    return model._replace(tokens=model.tokens or sum(r.tokens for r in found), levels=(*model.levels, level))
 
 
 def _alone(counts: np.ndarray, model: Model) -> np.ndarray:
     """Smoothed probability of words by themselves; a count of 0 stands for any unseen word."""
-    spare = model.word_discount * model.words / max(1, model.tokens)
-    return np.maximum(counts - model.word_discount, 0) / max(1, model.tokens) + (spare if model.tokens else 1.0) / (model.words + 1)
+    discount = model.levels[0].discount
+    spare = discount * model.words / max(1, model.tokens)
+    return np.maximum(counts - discount, 0) / max(1, model.tokens) + (spare if model.tokens else 1.0) / (model.words + 1)
 
 
 @lru_cache(maxsize=4096)
@@ -186,29 +175,64 @@ def _level(uri: str) -> EliasFano:
     return EliasFano(mapped(uri, np.uint64))
 
 
-def _looked_up(tokens: np.ndarray, model: Model) -> tuple[np.ndarray, ...]:
-    """Distinct tokens, each token's place among them, and their shards and places in those, or -1."""
+def _numbered(places: np.ndarray, length: int, shard: int, model: Model) -> np.ndarray:
+    """Numbers, among all n-grams of a length, of those at these places of a shard; -1 stays."""
+    return np.where(places >= 0, places + model.levels[length - 1].bases[shard], -1)
+
+
+def _word_numbers(tokens: np.ndarray, model: Model) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of distinct tokens among all words, or -1, and each token's place among the distinct ones."""
     distinct, inverse = np.unique(tokens, return_inverse=True)
-    shards = (distinct >> np.uint64(64 - model.shard_bits)).astype(np.int64)
-    places = np.full(len(distinct), -1)
-    numbers, cuts = np.unique(shards, return_index=True)
-    for shard, own in zip(numbers.tolist(), np.split(np.arange(len(distinct)), cuts[1:]), strict=False):
-        if np.append(model.bases, model.words)[shard + 1] > model.bases[shard]:
-            places[own] = _level(f"{model.folder}/words-{shard}").find(distinct[own])
-    return distinct, inverse, shards, places
-
-
-def _contexts(n: int, starts: np.ndarray, inverse: np.ndarray) -> np.ndarray:
-    """The token before each token, as an index of distinct ones; before a text comes an end."""
-    before = np.empty(n, np.int64)
-    before[1:] = inverse[:-1]
-    before[starts] = inverse[-1]  # every text ends with the end token
+    numbers = np.full(len(distinct), -1)
+    shards, cuts = np.unique(distinct >> np.uint64(64 - model.shard_bits), return_index=True)
+    for shard, own in zip(shards.tolist(), np.split(np.arange(len(distinct)), cuts[1:]), strict=True):
+        if model.levels[0].bases[shard + 1] > model.levels[0].bases[shard]:
+            numbers[own] = _numbered(_level(f"{model.folder}/keys-1-{shard}").find(distinct[own]), 1, shard, model)
+    return numbers, inverse
+
+
+def _before(numbers: np.ndarray, starts: np.ndarray, first: int) -> np.ndarray:
+    """The number at the token before each token, and ``first`` at the start of a text."""
+    before = np.empty_like(numbers)
+    before[1:] = numbers[:-1]
+    before[starts] = first
     return before
 
 
-def _pair_keys(shard, place, next_shard, next_place, model: Model) -> tuple[np.ndarray, np.ndarray]:
-    """The shard of each pair, and its ascending number there: successors count relative to their context."""
-    return shard, place.astype(np.uint64) * np.uint64(max(1, model.words)) + (model.bases[next_shard] + next_place).astype(np.uint64)
+def _dealt(context: np.ndarray, words: np.ndarray, model: Model) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Shards, the tokens whose known contexts they hold, and the keys of context and word there.
+
+    A key counts contexts within the shard, and words from 1; 0 stands for unseen words.
+    """
+    known = np.flatnonzero(context >= 0)
+    shards = (context[known] & (2**model.shard_bits - 1)).astype(np.uint16 if model.shard_bits <= 16 else np.uint32)
+    known = known[np.argsort(shards, kind="stable")]
+    keys = ((context[known] >> model.shard_bits) * (model.words + 1) + words[known] + 1).astype(np.uint64)
+    ends = np.cumsum(np.bincount(shards, minlength=1))
+    for shard in np.flatnonzero(np.diff(ends, prepend=0)).tolist():
+        own = slice(ends[shard - 1] if shard else 0, ends[shard])
+        yield shard, known[own], keys[own]
+
+
+def _matches(length: int, context: np.ndarray, words: np.ndarray, model: Model) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Look up n-grams of a length: shards, their tokens, distinct keys, each token's key among them, and the keys' places or -1."""
+    bases = model.levels[length - 1].bases
+    for shard, own, keys in _dealt(context, words, model):
+        if bases[shard + 1] > bases[shard]:
+            distinct, of = np.unique(keys, return_inverse=True)
+            yield shard, own, distinct, of, _level(f"{model.folder}/keys-{length}-{shard}").find(distinct)
+
+
+def _weights(length: int, shard: int, keys: np.ndarray, places: np.ndarray, model: Model) -> tuple[np.ndarray, np.ndarray]:
+    """For ascending keys, the share of the context's successors that each has, and what is left for shorter contexts."""
+    context, of = np.unique((keys // np.uint64(model.words + 1)).astype(np.int64), return_inverse=True)
+    pointers = _level(f"{model.folder}/pointers-{length}-{shard}")
+    kinds = (pointers.at(context + 1) - pointers.at(context)).astype(np.int64)
+    totals = np.exp(mapped(f"{model.folder}/totals-{length}-{shard}", np.uint16)[context] * COUNT_STEP)
+    discount = model.levels[length - 1].discount
+    share, seen = np.zeros(len(keys)), places >= 0
+    share[seen] = (np.exp(mapped(f"{model.folder}/counts-{length}-{shard}", np.uint16)[places[seen]] * COUNT_STEP) - discount) / totals[of[seen]]
+    return share, np.where(kinds > 0, discount * kinds / totals, 1)[of]
 
 
 def score(documents: DataFrame, model: Model) -> DataFrame:
@@ -221,43 +245,34 @@ def score(documents: DataFrame, model: Model) -> DataFrame:
     """
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        steps = np.arange(256) / 255 * model.lowest
         for tokens, starts, ids in _gathered(batches):
-            _, inverse, shards, places = _looked_up(tokens, model)
-            counts = np.zeros(len(places), np.int64)
-            kept = np.zeros(len(places))
-            begin, stop = np.zeros((2, len(places)), np.int64)
-            known = np.flatnonzero(places >= 0)
-            numbers, cuts = np.unique(shards[known], return_index=True)
-            for shard, own in zip(numbers.tolist(), np.split(known, cuts[1:]), strict=False):
-                at = places[own]
-                counts[own] = mapped(f"{model.folder}/counts-{shard}", np.int64)[at]
-                kept[own] = steps[mapped(f"{model.folder}/kept-{shard}")[at]]
-                pointers = _level(f"{model.folder}/pointers-{shard}")
-                begin[own], stop[own] = pointers.at(at).astype(np.int64), pointers.at(at + 1).astype(np.int64)
-            alone = np.log10(_alone(counts, model))
-            before = _contexts(len(tokens), starts, inverse)
-            result = kept[before] + alone[inverse]
-            both = np.flatnonzero((places[before] >= 0) & (places[inverse] >= 0))
-            shard, key = _pair_keys(shards[before[both]], places[before[both]], shards[inverse[both]], places[inverse[both]], model)
-            order = np.lexsort((key, shard))
-            numbers, cuts = np.unique(shard[order], return_index=True)
-            for number, own in zip(numbers.tolist(), np.split(order, cuts[1:]), strict=False):
-                context = before[both[own]]
-                found = _level(f"{model.folder}/successors-{number}").find(key[own], begin[context], stop[context])
-                seen = found >= 0
-                result[both[own[seen]]] = steps[mapped(f"{model.folder}/probabilities-{number}")[found[seen]]]
+            numbers, inverse = _word_numbers(tokens, model)
+            counts = np.zeros(len(numbers), np.int64)
+            known = np.flatnonzero(numbers >= 0)  # distinct words and their numbers ascend together
+            bases = model.levels[0].bases
+            for shard in np.unique(np.searchsorted(bases, numbers[known], "right") - 1).tolist():
+                own = known[slice(*np.searchsorted(numbers[known], bases[shard : shard + 2]))]
+                counts[own] = mapped(f"{model.folder}/counts-1-{shard}", np.int64)[numbers[own] - bases[shard]]
+            words, probability = numbers[inverse], _alone(counts, model)[inverse]
+            context = _before(words, starts, words[-1])  # every text ends with the end token
+            for length in range(2, len(model.levels) + 1):
+                found = np.full(len(words), -1)
+                for shard, own, keys, of, at in _matches(length, context, words, model):
+                    share, left = _weights(length, shard, keys, at, model)
+                    probability[own] = share[of] + left[of] * probability[own]
+                    found[own] = _numbered(at, length, shard, model)[of]
+                context = _before(found, starts, -1)
             base = np.log10((counts + 1) / (model.tokens + model.words + 1))
             n_tokens = np.diff(np.append(starts, len(tokens)))
             yield pa.RecordBatch.from_arrays(
                 [pa.concat_arrays(ids), pa.array(n_tokens), pa.array(np.add.reduceat((counts > 0)[inverse].astype(np.int64), starts)), pa.array(np.full(len(starts), model.tokens)),
-                 pa.array(np.add.reduceat(base[inverse], starts)), pa.array(np.add.reduceat(result, starts))],
+                 pa.array(np.add.reduceat(base[inverse], starts)), pa.array(np.add.reduceat(np.log10(probability), starts))],
                 names=["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
     return texts_of(documents).select("doc_id", "text").mapInArrow(
         rate, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 
-def train_and_score(documents: DataFrame, held_out: Column) -> DataFrame:
+def train_and_score(documents: DataFrame, held_out: Column, order: int = 3) -> DataFrame:
     """Learn from the documents that are not held out, and score all of them."""
-    return score(documents, train(documents.where(~held_out)))
+    return score(documents, train(documents.where(~held_out), order))

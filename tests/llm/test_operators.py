@@ -113,6 +113,47 @@ def test_language_model_prefers_words_it_has_seen(spark):
     assert all(s < 0 for s in scores.values()) and scores[0] > scores[4]
 
 
+def test_language_model_sees_longer_phrases(spark):
+    # Every pair of words in "a b d" is as common as those in "a b c", but only the latter phrase occurs.
+    learned = ["a b c", "x b d", "c x a", "d a x"] * 3
+    model = ngram_trie.train(spark.createDataFrame(rows(dict(enumerate(learned))), SCHEMA))
+    scores = {r.doc_id: r.score for r in ngram_trie.score(spark.createDataFrame(rows({1: "a b c", 2: "a b d"}), SCHEMA), model).collect()}
+    assert scores[1] > scores[2] + 0.3
+
+
+@pytest.mark.parametrize("order", [1, 2, 3, 4])
+def test_language_model_equals_brute_force(spark, order):
+    random.seed(order)
+    learned = [random.choices("abcdefg", range(1, 8), k=random.randrange(40)) for _ in range(60)]
+    asked = learned[:5] + [random.choices("abcdefgh", k=n) for n in (0, 1, 2, 30)]
+    grams: list[dict] = [{} for _ in range(order + 1)]
+    for text in learned:
+        padded = [None, *text, None]
+        for n in range(1, order + 1):
+            for end in range(max(2, n), len(padded) + 1):
+                gram = tuple(padded[end - n : end])
+                grams[n][gram] = grams[n].get(gram, 0) + 1
+    off = [0.0] * (order + 1)
+    for n in range(1, order + 1):
+        once, twice = (list(grams[n].values()).count(k) for k in (1, 2))
+        off[n] = min(0.95, max(0.1, once / (once + 2 * twice))) if once else 0.5
+
+    def probability(gram: tuple) -> float:
+        n = len(gram)
+        if not n:
+            return 1 / (len(grams[1]) + 1)
+        followers = [c for g, c in grams[n].items() if g[:-1] == gram[:-1]]
+        if not followers:
+            return probability(gram[1:])
+        return (max(grams[n].get(gram, 0) - off[n], 0) + off[n] * len(followers) * probability(gram[1:])) / sum(followers)
+
+    found = ngram_trie.score(spark.createDataFrame(rows({i: " ".join(t) for i, t in enumerate(asked)}), SCHEMA),
+                             ngram_trie.train(spark.createDataFrame(rows({i: " ".join(t) for i, t in enumerate(learned)}), SCHEMA), order))
+    for r in found.collect():
+        padded = [None, *asked[r.doc_id], None]
+        assert r.score == pytest.approx(sum(np.log10(probability(tuple(padded[max(0, end - order) : end]))) for end in range(2, len(padded) + 1)), rel=2e-3)
+
+
 def test_preference_pairs_share_their_prompt(spark):
     # Invented turns for this test.
     ask, good, bad, more = (0, "user", "Hi"), (1, "assistant", "Hello"), (1, "assistant", "Go away"), (2, None, None)
