@@ -140,14 +140,15 @@ def fit(documents: DataFrame, labels: DataFrame) -> AttentionModel | None:
     return AttentionModel(np.concatenate(bags), np.cumsum([0, *map(len, bags)]), rows["quality"].to_numpy(float))
 
 
-def score_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
+def score_quality(documents: DataFrame, labels: DataFrame, examples: DataFrame | None = None) -> DataFrame:
     """Score every whole text with a model fitted on ``labels``.
 
     Returns ``doc_id, score, predicted`` for each row that has an id: the chance that
     the document is good, and 1 where that is at least 0.7, else 0.  A null text counts
-    as an empty one.  Without usable labels every score is 1.
+    as an empty one.  Without usable labels every score is 1.  The labels name rows of
+    ``examples``, or of ``documents`` if that is not given.
     """
-    model = fit(documents, labels)
+    model = fit(documents if examples is None else examples, labels)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
