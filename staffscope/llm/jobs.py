@@ -7,10 +7,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staffscope.llm import bpe, decontamination, near_dedup, neighbours, ngram_trie, quality, substring_dedup, token_files, warc
+from staffscope.llm import bpe, decontamination, near_dedup, neighbours, ngram_trie, quality, substring_dedup, token_files, url_filters, warc
 from staffscope.llm.tables import held_out, read_table
 from staffscope.session import work_dir
 
+# Which sections of the crawl to keep: host, path and verdict.
+URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
+
 
 def tokenizer_file(name: str) -> str:
     """A tokenizer file in the folder that ``TOKENIZER_DIR`` names."""
@@ -70,3 +73,8 @@ def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = work_dir(spark, "archives")
     index = warc.write_archives(read_table(spark, tables_dir, "pages"), folder)
     return warc.read_archives(index, folder).drop("payload", "url")
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether to keep each page, by its URL and by what its host links to."""
+    return url_filters.judge_urls(read_table(spark, tables_dir, "pages"), spark.createDataFrame(URL_RULES, url_filters.RULES))
