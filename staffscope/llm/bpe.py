@@ -5,7 +5,6 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +13,7 @@ from tokenizers import Tokenizer
 
 from staffscope.llm.tables import texts_of
 from staffscope.llm.words import text_batches
+from staffscope.llm.worker_memory import kept
 
 # Words whose encoding a worker remembers; at the limit it starts afresh.
 REMEMBERED = 800_000
@@ -143,12 +143,6 @@ class PairEncoder:
         return [(b"".join([f[0] for f in own]), " ".join([f[1] for f in own if f[0]])) for own in found]
 
 
-@lru_cache(maxsize=2)
-def encoder(path: str) -> PairEncoder:
-    """The worker's encoder, which keeps its memory of words between tasks."""
-    return PairEncoder(path)
-
-
 def encode_and_decode(documents: DataFrame, tokenizer: str) -> DataFrame:
     """Encode every whole text and decode it again.
 
@@ -159,7 +153,7 @@ def encode_and_decode(documents: DataFrame, tokenizer: str) -> DataFrame:
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = encoder(tokenizer)
+        known = kept(PairEncoder, tokenizer)
         for batch in batches:
             for part, texts in text_batches(batch):
                 results = known.encode([t.decode() for t in texts])

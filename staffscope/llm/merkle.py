@@ -122,6 +122,7 @@ def manifest_proofs(documents: DataFrame, received: Column | None = None) -> Dat
     text = F.col("text") if received is None else received
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"), leaf_digest([F.col(c) for c in FIELDS]).alias("leaf"),
                             F.when(~text.eqNullSafe(F.col("text")), leaf_digest([*map(F.col, FIELDS[:-1]), text])).alias("received"))
+    rows = saved(rows, folder, "digests")  # sorting reads them twice
     leaves = saved(numbered(rows, "source", [F.col("doc_id").asc_nulls_first(), F.col("leaf"), F.col("received")], f"{folder}/documents")
                    .select("doc_id", "leaf", "received", "position", F.col("group_start").alias("tree"), F.col("group_size").alias("size")), folder, "leaves")
     levels = _climb(leaves.select("tree", "position", "size", F.col("leaf").alias("digest")), f"{folder}/sources")

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from staffscope.llm.components import connected_components
 from staffscope.llm.tables import saved, texts_of
 from staffscope.llm.words import mix, text_batches, window_hashes, word_hashes
+from staffscope.llm.worker_memory import let_go
 from staffscope.session import work_dir
 
 SHINGLE_WORDS = 5
@@ -113,6 +114,7 @@ def _shingle_sets(texts: list[bytes]) -> list[np.ndarray]:
 
 def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Set size, 128-bit set fingerprint and band hashes of each text."""
+    let_go()
     for batch in batches:
         for part, texts in text_batches(batch):
             sets = _shingle_sets(texts)

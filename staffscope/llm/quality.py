@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from staffscope.llm.tables import texts_of
 from staffscope.llm.words import text_batches, word_hashes, word_spans
+from staffscope.llm.worker_memory import let_go
 
 PASSAGE_WORDS = 64
 # The model is fitted on about this many labelled documents, chosen by hash.
@@ -151,6 +152,7 @@ def score_quality(documents: DataFrame, labels: DataFrame, examples: DataFrame |
     model = fit(documents if examples is None else examples, labels)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        let_go()
         for batch in batches:
             for part, texts in text_batches(batch):
                 features, starts = passage_features(texts)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from staffscope.llm.shared_files import mapped, write_once
 from staffscope.llm.tables import saved, texts_of
 from staffscope.llm.words import from_planes, text_batches, to_planes, window_hashes, word_hashes
+from staffscope.llm.worker_memory import let_go
 from staffscope.session import work_dir
 
 WINDOW_WORDS = 13
@@ -61,6 +62,7 @@ def _cells(hashes: np.ndarray, row: int, row_bits: int) -> np.ndarray:
 
 def _gathered(batches: Iterator[pa.RecordBatch], use) -> Iterator[tuple[list, list]]:
     """Call ``use`` on small slices of a partition; hand out its results for ``GATHER_BYTES`` of text at a time."""
+    let_go()
     rows, results, size = [], [], 0
     for batch in batches:
         for part, texts in text_batches(batch):
@@ -210,6 +212,7 @@ def _rows(schema: str, **columns: list) -> pa.RecordBatch:
 
 def _cut(documents: pa.Table, covered: pa.Table) -> pa.Table:
     """Remove the covered words of a bucket's documents."""
+    let_go()
     keys, starts = [np.zeros(0, np.int64)], [np.zeros(0, np.uint32)]
     for row in covered.to_pylist():
         doc = np.cumsum(from_planes(row["doc"], np.uint32), dtype=np.uint32)

@@ -12,7 +12,6 @@ import re
 import struct
 import unicodedata
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,13 +25,16 @@ from tokenizers import Tokenizer
 from staffscope.llm.shared_files import locate, read_ranges, write_once
 from staffscope.llm.tables import saved, texts_of
 from staffscope.llm.words import text_batches
+from staffscope.llm.worker_memory import kept
 
 # The dictionary learns from about this many documents, spread over the corpus by hash.
 DICTIONARY_SAMPLE = 400
 DICTIONARY_BYTES = 64 << 10
+SAMPLE_BYTES = 64 << 10
 FILE_BYTES = 32 << 20
 PARTITION_BYTES = 32 << 20
 REMEMBERED = 800_000
+LINES = 1000
 _HEADER = "<4sB32s"
 _HEADER_BYTES = struct.calcsize(_HEADER)
 _INDEX = "doc_id long, file string, offset long, length long, file_start long, n_tokens long"
@@ -54,9 +56,22 @@ class PieceEncoder:
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.pieces: dict[str, bytes] = {}
 
+        self.line_end = self._whole(["\n"])[0]
+
     def _whole(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, self.kind).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _learn(self, pieces: list[str]) -> None:
+        """Encode many pieces as the lines of one text, since a line end is always a token of its own between them."""
+        blank = [p for p in pieces if p.isspace()]
+        self.pieces.update(zip(blank, self._whole(blank), strict=True))
+        lines, width = [p for p in pieces if not p.isspace()], len(self.line_end)
+        for at in range(0, len(lines), LINES):
+            own = lines[at : at + LINES]
+            ids = self._whole(["\n".join(own)])[0]
+            ends = (np.flatnonzero(np.frombuffer(ids, self.kind) == np.frombuffer(self.line_end, self.kind)) * width).tolist()
+            self.pieces.update(zip(own, [ids[a:b] for a, b in zip([0, *(e + width for e in ends)], [*ends, len(ids)], strict=True)], strict=True))
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text.  Texts with special tokens or unusual characters are encoded in one piece."""
         if len(self.pieces) > REMEMBERED:
@@ -65,28 +80,28 @@ class PieceEncoder:
         odd = dict(zip(whole, self._whole([texts[k] for k in whole]), strict=True))
         split = [[] if k in odd else _PIECES.findall(t) for k, t in enumerate(texts)]
         known = self.pieces
-        if unknown := list({p for text in split for p in text if p not in known}):
-            known.update(zip(unknown, self._whole(unknown), strict=True))
-        return [odd[k] if k in odd else b"".join([known[p] for p in text]) for k, text in enumerate(split)]
+        if unknown := set().union(*split).difference(known):
+            self._learn(list(unknown))
+        return [odd[k] if k in odd else b"".join(map(known.__getitem__, text)) for k, text in enumerate(split)]
 
 
-@lru_cache(maxsize=2)
-def encoder(path: str) -> PieceEncoder:
-    """The worker's encoder, which keeps its memory of pieces between tasks."""
-    return PieceEncoder(path)
+def _dictionary(texts: DataFrame, tokenizer: str, end_id: int) -> bytes:
+    """A zstandard dictionary trained on the serialised ids of a bounded sample, up to ``SAMPLE_BYTES`` of each text."""
 
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = kept(PieceEncoder, tokenizer)
+        end = np.array([end_id], known.kind).tobytes()
+        for batch in batches:
+            for _, raw in text_batches(batch):
+                yield pa.record_batch([pa.array([(i + end)[-SAMPLE_BYTES:] for i in known.encode([t.decode() for t in raw])], pa.binary())], ["ids"])
 
-def _dictionary(texts: DataFrame, tokenizer: str, end_id: int) -> bytes:
-    """A zstandard dictionary trained on the serialised ids of a bounded sample."""
     every = max(1, texts.count() // DICTIONARY_SAMPLE)
-    sample = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0).select(F.coalesce("text", F.lit("")).alias("text")).limit(2 * DICTIONARY_SAMPLE)
-    known = encoder(tokenizer)
-    end = np.array([end_id], known.kind).tobytes()
-    ids = [i + end for i in known.encode([r.text for r in sample.collect()])]
+    sample = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0).select("text").limit(2 * DICTIONARY_SAMPLE)
+    ids = sorted(bytes(r.ids) for r in sample.mapInArrow(encode, "ids binary").collect())
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, ids).as_bytes()
     except zstandard.ZstdError:  # too little text to learn from: use it as it is
-        return b"".join(ids)[:DICTIONARY_BYTES] + end * 8
+        return b"".join(ids)[:DICTIONARY_BYTES].ljust(8, b"\0")
 
 
 def write_token_files(documents: DataFrame, tokenizer: str, folder: str, end_id: int) -> DataFrame:
@@ -94,22 +109,23 @@ def write_token_files(documents: DataFrame, tokenizer: str, folder: str, end_id:
 
     Returns the index: ``doc_id, file, offset, length, file_start, n_tokens``, where
     ``file_start`` counts the ids before the document in its file.  Names of files
-    ascend with the ids.  A null text is an empty one.  Repeated rows are all written.
+    ascend with the ids.  A null text is an empty one.  Repeated rows are all written,
+    and texts that share an id come in a fixed order.
     """
-    texts = texts_of(documents).select("doc_id", "text")
+    texts = texts_of(documents)
     dictionary = _dictionary(texts, tokenizer, end_id)
     write_once(f"{folder}/dictionary", dictionary)
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = encoder(tokenizer)
+        known = kept(PieceEncoder, tokenizer)
         end = np.array([end_id], known.kind).tobytes()
         compressor = zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(dictionary))
         header = struct.pack(_HEADER, b"TOKZ", len(end), hashlib.sha256(dictionary).digest())
-        part = TaskContext.get().partitionId()
+        task = TaskContext.get()
 
         def closed(number: int, ids: list[int], frames: list[bytes], counts: list[int]) -> pa.RecordBatch:
-            name = f"{part:08d}-{number:06d}"
+            name = f"{task.partitionId():08d}-{number:06d}-{task.taskAttemptId()}"  # a repeated task leaves the first one's files as they are
             write_once(f"{folder}/{name}", header + b"".join(frames))
             lengths = np.array([len(f) for f in frames])
             return pa.RecordBatch.from_arrays(
@@ -131,7 +147,7 @@ def write_token_files(documents: DataFrame, tokenizer: str, folder: str, end_id:
             yield closed(number, ids, frames, counts)
 
     parts = max(texts.sparkSession.sparkContext.defaultParallelism, n_bytes // PARTITION_BYTES)
-    ordered = texts.repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id")
+    ordered = texts.repartitionByRange(parts, "doc_id", "row_key").sortWithinPartitions("doc_id", "row_key")
     return saved(ordered.mapInArrow(write, _INDEX), folder, "index")
 
 
