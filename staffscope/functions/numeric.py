@@ -24,8 +24,12 @@ def round_like_python(col: Column, places: int = 2) -> Column:
 
 
 def round_half_up(col: Column, places: int) -> Column:
-    """Round a double half away from zero and return a double."""
-    return F.round(col.cast("decimal(28,12)"), places).cast("double")
+    """Round a double half away from zero and return a double.
+
+    Values too large for the wide decimal have no digits left to round in it, and stay as they are.
+    """
+    value = col.cast("double")
+    return F.when(F.abs(value) < 1e15, F.round(value.try_cast("decimal(28,12)"), places).cast("double")).when(~F.isnan(value), value)
 
 
 def nan_to_null(col: Column) -> Column:

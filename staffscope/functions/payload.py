@@ -25,21 +25,20 @@ ASSESSMENT_KEYS = {
     "Holland": HOLLAND_TYPES,
 }
 
-# Casting to double also takes "1.5d" and hexadecimal text, which are no numbers in a payload.
-DECIMAL_NUMBER = r"^\s*[-+]?(\d+\.?\d*|\.\d+)([eE][-+]?\d+)?\s*$"
-
 
 def parsed(raw: Column) -> Column:
     """The payload as a map of key to value text; NULL unless it is a JSON object.
 
-    One parse per row.  The parser ignores what follows a complete value, so the
-    text is read as the first of exactly two list elements: text after the object
+    One parse per row.  The parser ignores what follows a complete value.  Nothing can
+    follow an object whose first closing brace ends the text, as in most payloads.
+    Any other text is read as the first of exactly two list elements: text after the object
     then breaks the list or changes its length.  A JSON array, a scalar and
     invalid text all give NULL.  Numbers and strings become their text, booleans
     ``true``/``false``, nested values their JSON text and JSON null a NULL value.
     """
+    flat = F.try_variant_get(F.try_parse_json(raw), "$", "map<string,string>")
     both = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), raw, F.lit(",{}]"))), "$", "array<map<string,string>>")
-    return F.when(F.size(both) == 2, F.get(both, 0))
+    return F.when(F.instr(raw, "}") == F.length(raw), flat).otherwise(F.when(F.size(both) == 2, F.get(both, 0)))
 
 
 def is_object(values: Column) -> Column:
@@ -54,6 +53,12 @@ def number(values: Column, key: str) -> Column:
     JSON numbers and numeric strings both arrive as text and cast; booleans,
     objects, arrays and other text fail the cast.
     """
-    text = values[key]
-    value = F.when(text.rlike(DECIMAL_NUMBER), text).try_cast("double")
-    return F.when(~F.isnan(value) & (F.abs(value) != F.lit(float("inf"))), value)
+    return finite_number(values[key])
+
+
+def finite_number(text: Column) -> Column:
+    """Text as a double, or NULL when it is no decimal number."""
+    value = text.try_cast("double")
+    # The cast also takes "1.5d", "1.5f" and hexadecimal text.
+    decimal = ~F.lower(F.right(F.rtrim(text), F.lit(1))).isin("d", "f") & ~F.contains(F.lower(text), F.lit("x"))
+    return F.when(value.isNotNull() & ~F.isnan(value) & (F.abs(value) != F.lit(float("inf"))) & decimal, value)

@@ -323,7 +323,7 @@ def daily_assessment_run(spark: SparkSession, tables_dir: str, files: list[tuple
         "turnover_risk": profiles.turnover_risk(t.staff_master, t.org_units, t.positions, *facts, t.review_extract),
         "department_psychometrics": profiles.department_psychometrics(t.staff_master, t.org_units, *facts, t.tetrad_results, t.review_extract),
     }
-    tables = {"staged_assessments": inbox, "rejected_assessments": store.committed(spark, store.rejects_path),
+    tables = {"staged_assessments": inbox, "rejected_assessments": store.rejects(spark),
               "big_five_facts": facts[0], "psycap_facts": facts[1]}
     for name, report in reports.items():
         report.write.mode("overwrite").parquet(f"{root}/reports/{name}")

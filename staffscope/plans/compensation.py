@@ -13,6 +13,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -116,11 +118,14 @@ def market_comparison(staff_master, pay_history, job_catalog, market_survey,
         F.count_distinct("employee_id").alias("num_employees"),
         F.sum("base_salary").alias("pay_sum"),
         F.count("base_salary").alias("pay_rows"))
+    market = F.col("percentile_50") * F.col("pay_rows")
+    grouped = grouped.withColumns({"gap_cents": ((F.col("pay_sum") - market) * 100).cast("decimal(24,0)"), "market_cents": (market * 100).cast("decimal(24,0)")})
     mean = F.col("pay_sum") / F.col("pay_rows")
     p50 = F.col("percentile_50")
-    # (mean - p50) / p50 * 100 from the exact sum and count.
+    # (mean - p50) / p50 * 100 in hundredths, rounded once by whole-number division.
+    hundredths = F.expr("(2 * 10000 * abs(gap_cents) + abs(market_cents)) div (2 * abs(market_cents))")
     variance = F.when((p50 != 0) & (F.col("pay_rows") > 0),
-                      (F.col("pay_sum") - p50 * F.col("pay_rows")) * F.lit(100) / (p50 * F.col("pay_rows")))
+                      hundredths.cast("decimal(16,0)") * F.signum(F.col("gap_cents") * F.signum(p50).cast("decimal(1,0)")).cast("decimal(1,0)") * F.lit(Decimal("0.01")))
     # The label compares products, since a quotient is cut to a few places.
     market_sum = F.abs(p50) * F.col("pay_rows")
     gap = (F.col("pay_sum") - p50 * F.col("pay_rows")) * F.lit(100) * F.signum(p50).cast("decimal(1,0)")
@@ -130,7 +135,7 @@ def market_comparison(staff_master, pay_history, job_catalog, market_survey,
         "job_title", "num_employees",
         F.round(mean, 2).cast("decimal(14,2)").alias("avg_internal_salary"),
         p50.alias("market_p50"),
-        F.round(variance, 2).cast("decimal(14,2)").alias("variance_from_market_pct"),
+        variance.cast("decimal(14,2)").alias("variance_from_market_pct"),
         label.alias("market_position"),
     ).orderBy(F.col("variance_from_market_pct").asc_nulls_last(), "job_title")
 

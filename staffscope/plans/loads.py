@@ -4,22 +4,24 @@ A load reads the pending backlog (unprocessed inbox rows not yet in the
 ledger), resolves each row's employee code and assessment date to warehouse
 keys, rejects what cannot be resolved with a reason, scores the rest,
 upserts the facts by (employee, assessment date) -- the highest staging id
-wins, even when its scores are null -- and finally records the consumed
-staging ids in the ledger.  Facts are written before the ledger and the
-upsert is idempotent, so a load stopped at any point can simply be rerun.
+wins, even when its scores are null -- and records the consumed staging ids in
+the ledger.  Facts, rejects and ledger change in one step at the end, so a load
+stopped at any point has changed nothing and can simply be rerun.  Rows of
+unknown employees wait, and a later load takes them up once their employee appears.
 """
 
 from __future__ import annotations
 
-import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffscope.functions import dates, payload, scoring
 from staffscope.operators.latest import keep_defined, latest_row
-from staffscope.operators.upsert import overwrite_partitions, read_if_exists, upsert_latest
 from staffscope.plans.psychometrics import PSYCAP, TRAITS, _sql_number, _sql_pct, _sql_py_round
+from staffscope.sources.table_store import Parts, TableStore, hadoop_path
+
 
 LOADED_TYPES = ("BigFive", "PsyCap")
 REJECT_REASONS = ["unknown_employee", "unknown_date", "bad_payload"]
@@ -118,107 +120,105 @@ def facts_from_inbox(inbox: DataFrame, staff_master: DataFrame, assessment_type:
 
 
 class AssessmentStore:
-    """Tables a load maintains, under one root folder.
+    """Tables that loads maintain, under one root folder; each batch changes all of them at once.
 
-    ``facts/<type>`` partitioned by assessment month; ``ledger``, ``rejects``
-    and ``reports`` partitioned by batch id, so replaying a batch replaces
-    its own partitions; ``snapshots/<batch>`` holds the rows each batch read.
+    Facts are kept by assessment month, everything else by batch.  The ledger lists all
+    staging ids ever read.  Rejects keep their payload, so that those of unknown employees
+    can be loaded later; ``released`` lists the ones that were taken up again.
     """
 
     def __init__(self, root: str):
         self.root = root.rstrip("/")
-
-    def facts_path(self, assessment_type: str) -> str:
-        return f"{self.root}/facts/{assessment_type}"
-
-    @property
-    def ledger_path(self) -> str:
-        return f"{self.root}/ledger"
-
-    @property
-    def rejects_path(self) -> str:
-        return f"{self.root}/rejects"
-
-    @property
-    def reports_path(self) -> str:
-        return f"{self.root}/reports"
-
-    @property
-    def checkpoint_path(self) -> str:
-        return f"{self.root}/checkpoint"
-
-    def scratch(self, name: str, batch_id) -> str:
-        return f"{self.root}/scratch/{name}-{batch_id}-{int(time.time() * 1000)}"
+        self.tables = TableStore(f"{self.root}/tables")
+        self.checkpoint_path = f"{self.root}/checkpoint"
 
     def ledger(self, spark: SparkSession) -> DataFrame | None:
-        return read_if_exists(spark, self.ledger_path)
+        return self.tables.read(spark, "ledger")
 
-    def committed(self, spark: SparkSession, path: str) -> DataFrame | None:
-        """Rows of a per-batch table whose batch reached the ledger."""
-        table = read_if_exists(spark, path)
-        ledger = self.ledger(spark)
-        if table is None or ledger is None:
-            return None
-        return table.join(ledger.select("batch_id").distinct(), "batch_id", "left_semi")
+    def reports(self, spark: SparkSession) -> DataFrame | None:
+        return self.tables.read(spark, "reports")
 
     def facts(self, spark: SparkSession, assessment_type: str) -> DataFrame | None:
-        table = read_if_exists(spark, self.facts_path(assessment_type))
+        table = self.tables.read(spark, assessment_type)
         return None if table is None else table.drop("assessment_month")
 
+    def rejects(self, spark: SparkSession) -> DataFrame | None:
+        """Rows that are rejected as things stand."""
+        rejects, released = (self.tables.read(spark, name) for name in ("rejects", "released"))
+        if rejects is None or released is None:
+            return rejects
+        unknown = F.col("reason") == "unknown_employee"
+        return rejects.where(~unknown).unionByName(rejects.where(unknown).join(released.select("staging_id"), "staging_id", "left_anti"))
 
-def _free_batch_id(ledger: DataFrame, batch_id: int) -> int:
-    """``batch_id``, or the next unused one when a finished batch has it, so that its records stay.
+    def parked(self, spark: SparkSession) -> DataFrame | None:
+        """Rejects that wait for an employee with their code."""
+        rejects = self.rejects(spark)
+        return None if rejects is None else rejects.where("reason = 'unknown_employee' and employee_code is not null")
 
-    A batch that was stopped is not in the ledger and gets the same number again.
-    """
+
+def _free_batch_id(ledger: DataFrame, batch_id: int) -> int:
+    """``batch_id``, or the next unused one when a finished batch has it, so that its records stay."""
     used = ledger.agg(F.max("batch_id").alias("last"), F.count_if(F.col("batch_id") == batch_id).alias("n")).first()
     return used["last"] + 1 if used["n"] else batch_id
 
 
+def _upserted(spark: SparkSession, store: AssessmentStore, kind: str, resolved: DataFrame) -> Parts:
+    """New parts for the months that ``resolved`` touches, with the highest staging id of each employee and date."""
+    facts = FACT_BUILDERS[kind](resolved)
+    month = (F.col("assessment_date_id") / 100).cast("bigint")
+    values = [c for c in facts.columns if c not in FACT_KEYS]
+    # The date dimension bounds the number of months.
+    touched = {str(r[0]) for r in resolved.where(F.col("assessment_type") == kind).select(month).distinct().collect()}
+    stored = store.tables.read(spark, kind, touched.__contains__)
+    if stored is not None:
+        facts = facts.unionByName(stored.drop("assessment_month"))
+    merged = latest_row(facts, FACT_KEYS, ["staging_id"], values).select(*facts.columns, month.alias("assessment_month"))
+    return store.tables.write_by(merged, kind, "assessment_month") if touched else {}
+
+
 def load_batch(spark: SparkSession, store: AssessmentStore, inbox_rows: DataFrame, staff_master: DataFrame,
                batch_id: int, types=LOADED_TYPES) -> dict[str, int]:
     """Load one batch of inbox rows; returns counts of resolved and rejected rows.
 
-    Only ledger entries inside the batch's id range can match its rows, so the
-    anti-join reads just those: ledger files are written sorted by staging id
-    and Parquet statistics skip the rest as the ledger grows.
+    Earlier rejects whose employee is known by now are loaded with the batch, whether it
+    has rows of its own or not.  Only ledger entries inside the batch's id range can match
+    its rows, so the anti-join reads just those: ledger files are sorted by staging id.
     """
     bounds = inbox_rows.agg(F.min("id").alias("lo"), F.max("id").alias("hi")).first()
-    if bounds is None or bounds["lo"] is None:
+    ledger, parked = store.ledger(spark), store.parked(spark)
+    if bounds["lo"] is None and parked is None:
         return {"resolved": 0, "rejected": 0}
-    ledger = store.ledger(spark)
     if ledger is not None:
         batch_id = _free_batch_id(ledger, batch_id)
-        ledger = ledger.filter(F.col("staging_id").between(bounds["lo"], bounds["hi"]))
-    rows = pending(inbox_rows, ledger, types)
-    snapshot_path = f"{store.root}/snapshots/batch_id={batch_id}"
-    classify(rows, staff_master).write.mode("overwrite").parquet(snapshot_path)
+        ledger = ledger.filter(F.col("staging_id").between(bounds["lo"], bounds["hi"])) if bounds["lo"] is not None else None
+    rows = classify(pending(inbox_rows, ledger, types), staff_master).withColumn("again", F.lit(False))
+    if parked is not None:
+        found = parked.where(F.col("assessment_type").isin(list(types))).join(staff_master.select("employee_code"), "employee_code", "left_semi")
+        rows = rows.unionByName(classify(found.withColumnRenamed("staging_id", "id"), staff_master).withColumn("again", F.lit(True)))
+    snapshot_path = f"{store.root}/snapshots/{uuid.uuid4().hex}"
+    rows.write.parquet(snapshot_path)
     snapshot = spark.read.parquet(snapshot_path)
-    if snapshot.isEmpty():
-        return {"resolved": 0, "rejected": 0}
-    batch = F.lit(batch_id).cast("bigint").alias("batch_id")
 
-    resolved = snapshot.filter(F.col("reason").isNull())
-    for kind in types:
-        facts = FACT_BUILDERS[kind](resolved)
-        facts = facts.withColumn("assessment_month", (F.col("assessment_date_id") / 100).cast("bigint"))
-        upsert_latest(facts, store.facts_path(kind), FACT_KEYS, ["staging_id"], "assessment_month",
-                      store.scratch(kind, batch_id))
-
-    rejects = snapshot.filter(F.col("reason").isNotNull()).select(
-        "staging_id", "assessment_type", "employee_code", "assessment_date", "reason", batch)
-    overwrite_partitions(rejects, store.rejects_path, ["batch_id"])
-
-    report = snapshot.groupBy("assessment_type", F.coalesce("reason", F.lit("resolved")).alias("outcome")) \
-        .agg(F.count(F.lit(1)).alias("rows")).withColumn("batch_id", batch)
-    overwrite_partitions(report, store.reports_path, ["batch_id"])
-    counts = {r.outcome: r.rows for r in report.groupBy("outcome").agg(F.sum("rows").alias("rows")).collect()}
-
-    # The ledger is written last: only ids this batch actually read.
-    overwrite_partitions(snapshot.select("staging_id", "assessment_type", batch).sortWithinPartitions("staging_id"),
-                         store.ledger_path, ["batch_id"])
-    return {"resolved": int(counts.get("resolved", 0)),
-            "rejected": int(sum(v for k, v in counts.items() if k != "resolved"))}
+    outcome = F.coalesce("reason", F.lit("resolved")).alias("outcome")
+    report = snapshot.groupBy("assessment_type", outcome, "again").agg(F.count(F.lit(1)).alias("rows")).collect()  # a few rows for each type
+    batch = F.lit(batch_id).cast("bigint").alias("batch_id")
+    if report:
+        # A row that is taken up again no longer counts as rejected for its employee.
+        counts = [(r.assessment_type, r.outcome, r.rows) for r in report] + [(r.assessment_type, "unknown_employee", -r.rows) for r in report if r.again]
+        part = str(batch_id)
+        changes = {kind: _upserted(spark, store, kind, snapshot.filter(F.col("reason").isNull())) for kind in types}
+        rejects = snapshot.filter(F.col("reason").isNotNull()).select(
+            "staging_id", "assessment_type", "employee_code", "assessment_date", "raw_data", "reason", batch)
+        changes["rejects"] = store.tables.write(rejects, "rejects", part)
+        changes["reports"] = store.tables.write(spark.createDataFrame(counts, "assessment_type string, outcome string, rows bigint").select("*", batch), "reports", part)
+        read = snapshot.filter(~F.col("again")).select("staging_id", "assessment_type", batch)
+        changes["ledger"] = store.tables.write(read.sortWithinPartitions("staging_id"), "ledger", part)
+        if any(r.again for r in report):
+            changes["released"] = store.tables.write(snapshot.filter("again").select("staging_id", batch), "released", part)
+        store.tables.commit(spark, changes)
+    path, files = hadoop_path(spark, snapshot_path)
+    files.delete(path, True)
+    return {"resolved": sum(r.rows for r in report if r.outcome == "resolved"), "rejected": sum(r.rows for r in report if r.outcome != "resolved")}
 
 
 def outcome_summary(spark: SparkSession, store: AssessmentStore, types=LOADED_TYPES) -> DataFrame:
@@ -230,7 +230,7 @@ def outcome_summary(spark: SparkSession, store: AssessmentStore, types=LOADED_TY
     """
     grid = spark.createDataFrame([(t, o) for t in types for o in OUTCOMES], "assessment_type string, outcome string")
     parts = []
-    reports = store.committed(spark, store.reports_path)
+    reports = store.reports(spark)
     if reports is not None:
         parts.append(reports.groupBy("assessment_type", "outcome").agg(F.sum("rows").alias("rows")))
     for kind in types:
@@ -298,12 +298,11 @@ def payload_validation(inbox: DataFrame) -> DataFrame:
                            *[F.col("_m")[k].alias(f"_t_{k}") for k in keys])
     numbers = values.select("staging_id", "assessment_type", "_object",
                             *[F.col(f"_t_{k}").isNotNull().alias(f"_has_{k}") for k in keys],
-                            *[F.col(f"_t_{k}").try_cast("double").alias(f"_n_{k}") for k in keys])
+                            *[payload.finite_number(F.col(f"_t_{k}")).alias(f"_n_{k}") for k in keys])
     kind = F.col("assessment_type")
 
     def number(k):
-        n = F.col(f"_n_{k}")
-        return F.when(~F.isnan(n) & (F.abs(n) != F.lit(float("inf"))), n)
+        return F.col(f"_n_{k}")
 
     def any_of(conds):
         out = F.lit(False)

@@ -57,6 +57,13 @@ def first_line(spark: SparkSession, path: str) -> str:
     return line.lstrip("\ufeff")
 
 
+def data_files(spark: SparkSession, path: str) -> list[str]:
+    """Names of the data files in a folder, or of the file itself."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    found = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(target)
+    return [f.getPath().getName() for f in found if f.isFile() and not f.getPath().getName().startswith(("_", "."))]
+
+
 def header_columns(spark: SparkSession, path: str, delimiter: str = ",") -> list[str]:
     """Column names from the header line, honouring quotes."""
     return next(csv_module.reader([first_line(spark, path)], delimiter=delimiter, quotechar='"'))
@@ -119,7 +126,9 @@ def count_data_lines(spark: SparkSession, path: str) -> DataFrame:
     """Per file: non-empty lines less the header; no field parsing.
 
     A line holding only spaces or tabs counts; an empty line (also a lone CR
-    before LF) does not.
+    before LF) does not.  An empty file and one of empty lines have 0.
     """
-    lines = spark.read.text(path).select(F.col("_metadata.file_name").alias("file_name"), "value")
-    return lines.groupBy("file_name").agg((F.count_if(F.col("value") != "") - 1).alias("data_lines"))
+    lines = spark.read.text(path).select(F.col("_metadata.file_name").alias("file_name"), (F.col("value") != "").cast("int").alias("filled"))
+    # Files without any line are known by name only.
+    names = spark.createDataFrame([(name, 0) for name in data_files(spark, path)], "file_name string, filled int")
+    return lines.union(names).groupBy("file_name").agg(F.greatest(F.sum("filled") - 1, F.lit(0)).alias("data_lines"))

@@ -17,7 +17,7 @@ import json
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staffscope.functions.payload import ASSESSMENT_KEYS, DECIMAL_NUMBER
+from staffscope.functions.payload import ASSESSMENT_KEYS, finite_number
 from staffscope.operators.upsert import read_if_exists
 from staffscope.sources.csv import NULL_TOKENS, MissingColumnsError, header_columns, read_typed_csv
 from staffscope.sources.tables import INPUT_TABLES
@@ -36,7 +36,7 @@ def staged_rows(raw: DataFrame, assessment_type: str, code_column: str, date_col
         value = F.when(F.btrim(value) != "", value)
         written = _json_value(value)
         if c in numeric:  # text that is no number stays as it is
-            written = F.coalesce(_json_value(F.when(value.rlike(DECIMAL_NUMBER), value).try_cast("double")), written)
+            written = F.coalesce(_json_value(finite_number(value)), written)
         fields.append(F.concat(F.lit(f"{json.dumps(c, ensure_ascii=False)}:"), written))
     # Empty fields are NULL here and are omitted from the payload.
     payload = F.concat(F.lit("{"), F.array_join(F.array(*fields), ","), F.lit("}")) if fields else F.lit("{}")

@@ -2,6 +2,7 @@ import datetime as dt
 import json
 import os
 import tempfile
+from itertools import count
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from staffscope.session import work_dir
 from staffscope.sources.tables import Tables
 from staffscope.streaming import assessments as streaming
 from tests.oracle import assert_same_rows
+from tests.stops import stopped_at
 
 INBOX = "id bigint, employee_code string, assessment_type string, assessment_date date, raw_data string, " \
         "processed boolean, created_at timestamp_ntz"
@@ -58,17 +60,48 @@ def test_load_upsert_last_id_wins_even_with_nulls(spark, staff):
     assert store.facts(spark, "BigFive").count() == 2
 
 
-def test_restart_between_facts_and_ledger_is_idempotent(spark, staff):
-    store = loads.AssessmentStore(work_dir(spark, "t-crash"))
-    batch = spark.createDataFrame([_row(1), _row(2), _row(5, code="EMP0000000002")], INBOX)
-    loads.load_batch(spark, store, batch, staff, 0)
-    before = sorted(map(tuple, store.facts(spark, "BigFive").collect()))
-    # Simulate a stop after the facts but before the ledger: a fresh ledger replays the same rows.
-    replay_store = loads.AssessmentStore(store.root)
-    import shutil
-    shutil.rmtree(store.ledger_path)
-    loads.load_batch(spark, replay_store, batch, staff, 0)
-    assert sorted(map(tuple, replay_store.facts(spark, "BigFive").collect())) == before
+def contents(spark, store):
+    tables = [store.facts(spark, kind) for kind in loads.LOADED_TYPES] + [store.ledger(spark), store.rejects(spark), store.reports(spark)]
+    return [None if t is None else sorted(map(tuple, t.collect()), key=repr) for t in tables]
+
+
+def test_a_load_stopped_at_any_write_changes_nothing_and_can_run_again(spark, staff):
+    first = spark.createDataFrame([_row(1), _row(2), _row(5, code="EMP0000000002"), _row(6, code="NEW")], INBOX)
+    second = spark.createDataFrame([_row(7, body={"openness": 2}), _row(8, kind="PsyCap", body={"hope": 4}), _row(9, code=None)], INBOX)
+    staff_then = staff.unionByName(spark.createDataFrame([(3, "NEW")], STAFF))
+    whole = loads.AssessmentStore(work_dir(spark, "t-whole"))
+    loads.load_batch(spark, whole, first, staff, 0)
+    loads.load_batch(spark, whole, second, staff_then, 1)
+    store = loads.AssessmentStore(work_dir(spark, "t-stopped"))
+    loads.load_batch(spark, store, first, staff, 0)
+    before = contents(spark, store)
+    for stop_at in count(1):
+        with stopped_at(stop_at) as writes:
+            loads.load_batch(spark, store, second, staff_then, 1)
+        if writes.done:
+            break
+        assert contents(spark, store) == before
+    assert stop_at > 6 and contents(spark, store) == contents(spark, whole) != before
+    assert loads.load_batch(spark, store, second, staff_then, 2) == {"resolved": 0, "rejected": 0}
+    assert contents(spark, store) == contents(spark, whole)
+
+
+def test_rejected_rows_load_once_their_employee_appears(spark, staff):
+    rows = [_row(1, code="LATE"), _row(2, code="LATE", day=None), _row(3, code="NEVER"), _row(4, code="LATE", kind="PsyCap", body={"hope": 4}), _row(5)]
+    inbox, none = spark.createDataFrame(rows, INBOX), spark.createDataFrame([], INBOX)
+    everyone = staff.unionByName(spark.createDataFrame([(9, "LATE")], STAFF))
+    store, known = loads.AssessmentStore(work_dir(spark, "t-late")), loads.AssessmentStore(work_dir(spark, "t-known"))
+    assert loads.load_batch(spark, store, inbox, staff, 0) == {"resolved": 1, "rejected": 4}
+    assert {r.staging_id for r in store.parked(spark).collect()} == {1, 2, 3, 4}
+    newer = spark.createDataFrame([_row(7, code="LATE", body={"openness": 1})], INBOX)  # arrives before the older row is taken up
+    assert loads.load_batch(spark, store, newer, everyone, 1) == {"resolved": 3, "rejected": 1}
+    assert loads.load_batch(spark, store, none, everyone, 2) == {"resolved": 0, "rejected": 0}
+    loads.load_batch(spark, known, inbox.unionByName(newer), everyone, 0)
+    for kind in loads.LOADED_TYPES:
+        assert sorted(map(tuple, store.facts(spark, kind).collect())) == sorted(map(tuple, known.facts(spark, kind).collect()))
+    assert {(r.staging_id, r.reason) for r in store.rejects(spark).collect()} == {(2, "unknown_date"), (3, "unknown_employee")}
+    summaries = [sorted(map(tuple, loads.outcome_summary(spark, s).collect())) for s in (store, known)]
+    assert summaries[0] == summaries[1]
 
 
 def test_stream_split_equals_one_batch(spark, sf001):
