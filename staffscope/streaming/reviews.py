@@ -1,11 +1,11 @@
 """The performance mart kept current as reviews arrive.
 
-Each micro-batch of reviews is stored by (review week, batch id), so a replay
-replaces its own files.  The department-weeks the batch touches are then
+Each micro-batch of reviews is stored by review week and batch.  The department-weeks the batch touches are then
 recomputed from every stored review of those weeks -- including reviews that
 arrived earlier -- with the mart's own rules, and only the touched week
 partitions of the mart are rewritten: the untouched departments of a week are
-carried over as they were.
+carried over as they were.  Reviews and mart change in one step, so a stopped
+batch has changed nothing.
 """
 
 from __future__ import annotations
@@ -13,9 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staffscope.operators.upsert import overwrite_partitions, read_if_exists
 from staffscope.plans.performance import (MART_COLUMNS, PARTITION_KEYS, attach_employees, kept_reviews,
                                           review_placements)
+from staffscope.sources.table_store import TableStore
 from staffscope.streaming.sources import parquet_stream
 
 STREAM_MART_COLUMNS = [c for c in MART_COLUMNS if c != "_calculated_at"]
@@ -23,40 +23,38 @@ REVIEW_COLUMNS = ["review_id", "employee_id", "review_date", "overall_rating", "
 
 
 class MartStore:
+    """Stored reviews, by week and batch, and the mart, by week; both change at once."""
+
     def __init__(self, root: str):
         self.root = root.rstrip("/")
-        self.reviews_path = f"{self.root}/reviews"
-        self.mart_path = f"{self.root}/mart"
+        self.tables = TableStore(f"{self.root}/tables")
         self.checkpoint_path = f"{self.root}/checkpoint"
 
-    def scratch(self, batch_id: int) -> str:
-        return f"{self.root}/scratch/batch-{batch_id}"
+    def mart(self, spark: SparkSession) -> DataFrame | None:
+        return self.tables.read(spark, "mart")
 
 
 def refresh_batch(spark: SparkSession, store: MartStore, batch: DataFrame, batch_id: int,
                   staged_employees: DataFrame) -> None:
-    arrived = kept_reviews(batch).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-    overwrite_partitions(arrived, store.reviews_path, ["review_week", "batch_id"])
-    touched = arrived.select(*PARTITION_KEYS).distinct()
-    if touched.isEmpty():
+    tables = store.tables
+    part = F.concat_ws("_", F.col("review_week").cast("string"), F.lit(str(batch_id)))
+    arrived = tables.write_by(kept_reviews(batch).withColumn("part", part), "reviews", "part")
+    if not arrived:
         return
-    # The touched weeks are bounded by the calendar, so listing them prunes the
-    # stored partitions statically.
-    week_list = [r[0] for r in touched.select("review_week").distinct().collect()]
-    stored = spark.read.parquet(store.reviews_path)
-    in_weeks = stored.filter(F.col("review_week").isin(week_list))
-    touched_keys = touched.select(*[F.col(k).alias(f"t_{k}") for k in PARTITION_KEYS])
+    new = spark.read.parquet(*[f"{tables.root}/{folder}" for folder in arrived.values()]).drop("part")
+    # The calendar bounds the touched weeks, and their names select the stored parts.
+    weeks = {name.split("_")[0] for name in arrived}
+    # A repeated batch takes the place of its own earlier reviews.
+    earlier = tables.read(spark, "reviews", lambda name: name.split("_")[0] in weeks and name not in arrived)
+    stored = new if earlier is None else new.unionByName(earlier.drop("part"))
+    touched = new.select(*[F.col(k).alias(f"t_{k}") for k in PARTITION_KEYS]).distinct()
     cond = [F.col(k).eqNullSafe(F.col(f"t_{k}")) for k in PARTITION_KEYS]
-    to_recompute = in_weeks.join(touched_keys, cond, "left_semi").select(*REVIEW_COLUMNS)
+    to_recompute = stored.join(touched, cond, "left_semi").select(*REVIEW_COLUMNS)
     placed = attach_employees(review_placements(to_recompute), staged_employees).select(*STREAM_MART_COLUMNS)
-
-    mart = read_if_exists(spark, store.mart_path)
+    mart = tables.read(spark, "mart", weeks.__contains__)
     if mart is not None:
-        kept = mart.filter(F.col("review_week").isin(week_list)).join(touched_keys, cond, "left_anti")
-        placed = placed.unionByName(kept.select(*STREAM_MART_COLUMNS))
-    scratch = store.scratch(batch_id)
-    placed.write.mode("overwrite").parquet(scratch)
-    overwrite_partitions(spark.read.parquet(scratch), store.mart_path, ["review_week"])
+        placed = placed.unionByName(mart.join(touched, cond, "left_anti").select(*STREAM_MART_COLUMNS))
+    tables.commit(spark, {"reviews": arrived, "mart": tables.write_by(placed, "mart", "review_week")})
 
 
 def run_performance_mart_stream(spark: SparkSession, reviews_path: str, staged_employees: DataFrame,
@@ -70,7 +68,7 @@ def run_performance_mart_stream(spark: SparkSession, reviews_path: str, staged_e
              .option("checkpointLocation", store.checkpoint_path)
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    mart = read_if_exists(spark, store.mart_path)
+    mart = store.mart(spark)
     if mart is None:
         return placed_schema_empty(spark)
     return mart.select(*STREAM_MART_COLUMNS)

@@ -9,6 +9,7 @@ from staffscope.session import work_dir
 from staffscope.sources.tables import Tables
 from staffscope.streaming import assessments, reviews
 from tests.oracle import assert_same_rows
+from tests.stops import stopped_at
 
 
 def _split_files(df, parts: int, shuffle_seed: int | None = None) -> str:
@@ -44,6 +45,27 @@ def test_mart_stream_equals_batch_mart(spark, sf001):
     assert sorted(map(tuple, again.select(*batch.columns).collect()), key=repr) == want
 
 
+def test_a_mart_batch_stopped_at_any_write_changes_nothing_and_can_run_again(spark, sf001):
+    t = Tables(spark, sf001)
+    staged = employees.employee_staging(t.hr_extract)
+    some = t.review_extract.where("review_date between '2024-03-25' and '2024-04-07'").select(*reviews.REVIEW_COLUMNS)
+    first, second = (some.where(F.pmod(F.xxhash64("review_id"), F.lit(2)) == k) for k in (0, 1))
+    whole, store = (reviews.MartStore(work_dir(spark, "t-mart-stop")) for _ in range(2))
+    for mart in (whole, store):
+        reviews.refresh_batch(spark, mart, first, 0, staged)
+    reviews.refresh_batch(spark, whole, second, 1, staged)
+    before = sorted(map(tuple, store.mart(spark).collect()), key=repr)
+    for stop_at in range(1, 9):
+        with stopped_at(stop_at) as writes:
+            reviews.refresh_batch(spark, store, second, 1, staged)
+        if writes.done:
+            break
+        assert sorted(map(tuple, store.mart(spark).collect()), key=repr) == before
+    reviews.refresh_batch(spark, store, second, 1, staged)
+    want = sorted(map(tuple, whole.mart(spark).collect()), key=repr)
+    assert 3 < stop_at < 8 and want != before and sorted(map(tuple, store.mart(spark).collect()), key=repr) == want
+
+
 def test_arrival_monitor_matches_sql_and_restarts(spark, sf001):
     inbox = Tables(spark, sf001).assessment_inbox
     landing = _split_files(inbox, 3)
