@@ -13,6 +13,8 @@ import csv as csv_module
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staffscope.sources.records import parsed_records
+
 WHITESPACE = " \t\r\n"
 NULL_MARKER = "\u0000"
 # Texts that exports write for a missing value: the empty field and the tokens that pandas reads as missing.
@@ -71,28 +73,31 @@ def header_columns(spark: SparkSession, path: str, delimiter: str = ",") -> list
 
 def read_typed_csv(spark: SparkSession, path: str, declared: list[tuple[str, str]], delimiter: str = ",",
                    required: list[str] = (), optional: list[str] = (), multi_line: bool = False,
-                   null_tokens: tuple[str, ...] = ()) -> DataFrame:
+                   null_tokens: tuple[str, ...] = (), null_texts: bool = True) -> DataFrame:
     """Read a headed file, or a folder of them, with the declared types of the columns it has.
 
     Raises ``MissingColumnsError`` when a required column is absent.  Optional
     columns that are absent come back as NULLs of their declared type.
-    ``multi_line`` allows line breaks within quotes, at the price of one task per file.
-    A field that equals one of ``null_tokens``, quoted or not, is NULL.
+    ``multi_line`` allows line breaks within quotes, at the price of an extra pass over the lines.
+    A field that equals one of ``null_tokens``, quoted or not, is NULL; without
+    ``null_texts``, text columns keep them.
     """
     present = header_columns(spark, path, delimiter)
     missing = [c for c in required if c not in present]
     if missing:
         raise MissingColumnsError(f"Missing required columns: {', '.join(missing)}")
-    types = {} if null_tokens else dict(declared)  # tokens are told from values before types apply
+    types = {} if null_tokens or multi_line else dict(declared)  # tokens are told from values before types apply
     schema = ", ".join(f"`{c}` {types.get(c, 'string')}" for c in present)
     # An unquoted empty field is NULL and a quoted one ("") empty text: the
     # NULL marker is a character that never occurs in the files.
-    df = (spark.read.schema(schema).option("header", True).option("sep", delimiter).option("escape", '"')
-          .option("nullValue", NULL_MARKER).option("multiLine", multi_line)
-          .option("mode", "FAILFAST").option("enforceSchema", False)
-          .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
-    if null_tokens:
-        df = df.select(*[F.when(~F.col(name).isin(*null_tokens), F.col(name)).cast(kind).alias(name)
+    if multi_line:
+        df = parsed_records(spark, path, present, delimiter, "FAILFAST")
+    else:
+        df = (spark.read.schema(schema).option("header", True).option("sep", delimiter).option("escape", '"')
+              .option("nullValue", NULL_MARKER).option("mode", "FAILFAST").option("enforceSchema", False)
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
+    if null_tokens or multi_line:
+        df = df.select(*[(F.when(~F.col(name).isin(*null_tokens), F.col(name)) if null_tokens and (null_texts or kind != "string") else F.col(name)).cast(kind).alias(name)
                          for name, kind in declared if name in present])
     for name, kind in declared:
         if name not in present and name in optional:

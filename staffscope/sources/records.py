@@ -20,7 +20,7 @@ def _lines(spark: SparkSession, path: str) -> DataFrame:
 
     Stored, since the numbers hold only while the files are cut in the same way.
     """
-    block = F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"))
+    block = F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"), F.col("_metadata.file_size").alias("size"))
     lines = spark.read.option("lineSep", "\n").text(path).select(block.alias("block"), F.col("value").alias("line"), F.monotonically_increasing_id().alias("place"))
     folder = work_dir(spark, f"lines-{uuid.uuid4().hex[:8]}")
     lines.write.parquet(folder)
@@ -35,10 +35,10 @@ def _lines(spark: SparkSession, path: str) -> DataFrame:
 def fingerprints(spark: SparkSession, path: str) -> DataFrame:
     """``file, fingerprint`` for every file with lines: the same for the same lines in the same order, whatever its name.
 
-    It is 128 bits that all lines and their numbers determine, followed by the number of lines.
+    It is 128 bits that all lines and their numbers determine, followed by the size of the file.
     """
     marks = [F.bit_xor(F.xxhash64(F.lit(seed), "number", "line")) for seed in ("a", "b")]
-    return _lines(spark, path).groupBy("file").agg(F.concat_ws("-", *(F.lpad(F.hex(m), 16, "0") for m in marks), F.count("*").cast("string")).alias("fingerprint"))
+    return _lines(spark, path).groupBy("file").agg(F.concat_ws("-", *(F.lpad(F.hex(m), 16, "0") for m in marks), F.max("block.size").cast("string")).alias("fingerprint"))
 
 
 def records(spark: SparkSession, path: str) -> DataFrame:
@@ -67,12 +67,13 @@ def records(spark: SparkSession, path: str) -> DataFrame:
     return single.where("record != ''").union(joined)
 
 
-def parsed_records(spark: SparkSession, path: str, columns: list[str], delimiter: str = ",", null_marker: str = "\u0000") -> DataFrame:
+def parsed_records(spark: SparkSession, path: str, columns: list[str], delimiter: str = ",", mode: str = "PERMISSIVE") -> DataFrame:
     """The data rows of headed files as text columns, in the order of ``number`` within a ``file``.
 
     Null is an empty field without quotes.  The first record of each file is its header.
+    With the mode "FAILFAST", a record of another width than the header stops the job.
     """
     schema = ", ".join(f"`{c}` string" for c in columns)
-    options = {"sep": delimiter, "escape": '"', "nullValue": null_marker, "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "maxCharsPerColumn": "-1"}
+    options = {"sep": delimiter, "escape": '"', "nullValue": "\u0000", "mode": mode, "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "maxCharsPerColumn": "-1"}
     row: Column = F.from_csv(F.col("record"), schema, options)
     return records(spark, path).where("number > 0").select("file", "number", row.alias("row")).select("file", "number", "row.*")

@@ -3,34 +3,43 @@
 Each file is one assessment type.  Its employee-code and date columns (names
 are parameters) become columns of the inbox; every other non-empty field goes
 into a JSON payload, numeric for the instrument's known keys and text
-otherwise.  A file is appended in one write (all or nothing); a file that
-fails its checks stages nothing and the others go on; a file already staged
-(same path, size and modification time) is skipped, also after a run that was
-stopped between its writes.
+otherwise.  A file that fails its checks stages nothing and the others go on.
+
+The inbox is a folder with a subfolder for each staged file, named for the file's type
+and content and moved into place in one step.  So a file is staged wholly or not at all,
+and the subfolder itself tells a file that is delivered again, under whatever name.
 """
 
 from __future__ import annotations
 
 import hashlib
 import json
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffscope.functions.payload import ASSESSMENT_KEYS, finite_number
 from staffscope.operators.upsert import read_if_exists
+from staffscope.sources import table_store
 from staffscope.sources.csv import NULL_TOKENS, MissingColumnsError, header_columns, read_typed_csv
+from staffscope.sources.records import fingerprints, parsed_records
 from staffscope.sources.tables import INPUT_TABLES
 
 INBOX_COLUMNS = ["id", "employee_code", "assessment_type", "assessment_date", "raw_data", "processed", "created_at"]
+LINE = "\u0001line"  # no file has a column of this name
 
 
 def staged_rows(raw: DataFrame, assessment_type: str, code_column: str, date_column: str) -> DataFrame:
-    """Inbox rows (without ids) from a frame of one type's file columns, all text."""
+    """Inbox rows from a frame of one type's file columns, all text.
+
+    Instead of ids they have a ``position``: the number of their line where that is known, or the order of ``raw``.
+    """
     numeric = set(ASSESSMENT_KEYS.get(assessment_type, []))
     fields = []
+    position = F.col(f"`{LINE}`") if LINE in raw.columns else F.monotonically_increasing_id()
     for c in raw.columns:
-        if c in (code_column, date_column):
+        if c in (code_column, date_column, LINE):
             continue
         value = F.col(f"`{c}`")
         value = F.when(F.btrim(value) != "", value)
@@ -46,7 +55,7 @@ def staged_rows(raw: DataFrame, assessment_type: str, code_column: str, date_col
         F.col(f"`{date_column}`").try_cast("date").alias("assessment_date"),
         payload.alias("raw_data"),
         F.lit(False).alias("processed"),
-        F.current_timestamp().cast("timestamp_ntz").alias("created_at"))
+        F.current_timestamp().cast("timestamp_ntz").alias("created_at"), position.alias("position"))
 
 
 def _json_value(value: Column) -> Column:
@@ -61,9 +70,9 @@ def file_rows(spark: SparkSession, path: str, assessment_type: str, code_column:
     missing = [c for c in (code_column, date_column) if c not in columns]
     if missing:
         raise MissingColumnsError(f"Missing required columns: {', '.join(missing)}")
-    schema = ", ".join(f"`{c}` string" for c in columns)
-    raw = spark.read.schema(schema).option("header", True).option("escape", '"').csv(path)
-    return staged_rows(raw, assessment_type, code_column, date_column)
+    names = [f"_{n}" for n in range(len(columns))]
+    rows = parsed_records(spark, path, names).select(F.col("number").alias(LINE), *[F.col(n).alias(c) for n, c in zip(names, columns, strict=True)])
+    return staged_rows(rows, assessment_type, code_column, date_column)
 
 
 def read_inbox_export(spark: SparkSession, path: str, null_tokens: tuple[str, ...] = NULL_TOKENS) -> DataFrame:
@@ -72,67 +81,56 @@ def read_inbox_export(spark: SparkSession, path: str, null_tokens: tuple[str, ..
                           null_tokens=null_tokens)
 
 
-def append_once(rows: DataFrame, batch_path: str, inbox_path: str) -> DataFrame:
-    """Append a batch of staged rows to the inbox, and return them as the inbox holds them.
+def append_once(rows: DataFrame, key: str, inbox_path: str) -> DataFrame:
+    """Append rows with a ``position`` to the inbox under ``key``, unless it holds that key, and return what it holds there.
 
-    The batch is stored at ``batch_path`` first, where its time of staging stays fixed.
-    A run that was stopped can be repeated with the same path: rows of that time which
-    the inbox already holds are not appended again.  Ids follow the inbox's largest one.
+    Ids follow the inbox's largest one, in the order of positions.
     """
     spark = rows.sparkSession
-    # The position keeps the order of the file's lines, which files of the stored batch need not come back in.
-    placed = rows.withColumn("position", F.monotonically_increasing_id())
-    if not _is_complete(spark, batch_path):
-        placed.write.mode("overwrite").parquet(batch_path)
-    batch = spark.read.schema(placed.schema).parquet(batch_path)
-    first = batch.select("created_at").first()
-    inbox = read_if_exists(spark, inbox_path)
-    staged_at = F.col("created_at") == F.lit(first[0] if first else None).cast("timestamp_ntz")
-    if first and (inbox is None or inbox.where(staged_at).isEmpty()):
+    target = f"{inbox_path}/file={key}"
+    if not table_store.file_names(spark, target):
+        inbox = read_if_exists(spark, inbox_path)
         start = 0 if inbox is None else (inbox.agg(F.max("id")).first()[0] or 0)
-        batch.withColumn("id", F.lit(start + 1) + F.col("position")).select(*INBOX_COLUMNS) \
-            .write.mode("append").parquet(inbox_path)
-        inbox = spark.read.parquet(inbox_path)
-    if inbox is None:
-        return batch.withColumn("id", F.lit(None).cast("bigint")).select(*INBOX_COLUMNS)
-    return inbox.where(staged_at)
+        incoming = f"{inbox_path}/_incoming/{uuid.uuid4().hex}"
+        rows.withColumn("id", F.lit(start + 1) + F.col("position")).select(*INBOX_COLUMNS).write.parquet(incoming)
+        table_store.rename(spark, incoming, target)
+    return spark.read.parquet(target)
 
 
-def _is_complete(spark: SparkSession, path: str) -> bool:
-    """Whether a write to ``path`` came to its end."""
-    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
-    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+def take_in_file(spark: SparkSession, inbox_path: str, path: str, assessment_type: str, code_column: str = "employee_code",
+                 date_column: str = "assessment_date") -> tuple[int, bool]:
+    """Stage one file, or a folder of them as one; the number of rows staged, and whether its content was staged before."""
+    rows = file_rows(spark, path, assessment_type, code_column, date_column)
+    prints = sorted(r.fingerprint for r in fingerprints(spark, path).select("fingerprint").collect())
+    key = hashlib.sha256(json.dumps([assessment_type, code_column, date_column, *prints]).encode()).hexdigest()
+    if table_store.file_names(spark, f"{inbox_path}/file={key}"):
+        return 0, True
+    return append_once(rows, key, inbox_path).count(), False
 
 
 def stage_files(spark: SparkSession, inbox_path: str, files: list[tuple[str, str, str]],
-                code_column: str = "employee_code", date_column: str = "assessment_date",
-                ledger_path: str | None = None) -> DataFrame:
+                code_column: str = "employee_code", date_column: str = "assessment_date") -> DataFrame:
     """Stage ``files`` [(source name, path, assessment type)] into the inbox at ``inbox_path``.
 
     Returns one row per file: source, rows_staged and error.
     """
-    ledger_path = ledger_path or f"{inbox_path.rstrip('/')}_staged_files"
     results = []
     for source, path, assessment_type in files:
         try:
-            marker = _file_marker(spark, path)
-            done = read_if_exists(spark, ledger_path)
-            if done is not None and not done.filter(F.col("marker") == marker).isEmpty():
-                results.append((source, 0, None))
-                continue
-            rows = file_rows(spark, path, assessment_type, code_column, date_column)
-            batch_path = f"{ledger_path}_batches/{hashlib.sha256(marker.encode()).hexdigest()}"
-            staged = append_once(rows, batch_path, inbox_path).agg(F.count("*"), F.max("id")).first()
-            count, high = staged[0], staged[1] or 0
-            spark.createDataFrame([(marker, source, high)], "marker string, source string, max_id bigint") \
-                .write.mode("append").parquet(ledger_path)
-            results.append((source, count, None))
+            results.append((source, take_in_file(spark, inbox_path, path, assessment_type, code_column, date_column)[0], None))
         except Exception as err:  # a failed file counts 0 and the others continue
             results.append((source, 0, f"{type(err).__name__}: {err}"))
     return spark.createDataFrame(results, "source string, rows_staged bigint, error string")
 
 
-def _file_marker(spark: SparkSession, path: str) -> str:
-    files = spark.read.format("binaryFile").load(path).select("path", "length", "modificationTime")
-    parts = sorted(f"{r.path}|{r.length}|{r.modificationTime}" for r in files.collect())
-    return ";".join(parts)
+def take_in_deliveries(spark: SparkSession, inbox_path: str, files: list[tuple[str, int, str, str]]) -> DataFrame:
+    """Stage delivered ``files`` [(source, delivery, path, assessment type)] in order, each content once.
+
+    Returns ``source, delivery, outcome, rows_staged``; the outcome is "repeated" for
+    content of that type which the inbox already holds, else "staged".
+    """
+    results = []
+    for source, delivery, path, assessment_type in files:
+        rows, repeated = take_in_file(spark, inbox_path, path, assessment_type)
+        results.append((source, delivery, "repeated" if repeated else "staged", rows))
+    return spark.createDataFrame(results, "source string, delivery int, outcome string, rows_staged bigint")

@@ -76,6 +76,10 @@ class TableStore:
         names = [n for n in file_names(df.sparkSession, f"{self.root}/{folder}") if n.startswith(f"{PART}=")]
         return {name.removeprefix(f"{PART}="): f"{folder}/{name}" for name in names}
 
+    def written(self, spark: SparkSession, parts: Parts) -> DataFrame:
+        """Parts that may not be shown yet, for the job that wrote them."""
+        return spark.read.parquet(*[f"{self.root}/{folder}" for folder in parts.values()])
+
     def commit(self, spark: SparkSession, changes: dict[str, Parts], replace: bool = False) -> int:
         """Show new parts of several tables at once, in place of parts with the same names.
 

@@ -10,6 +10,7 @@ rows, and any split into batches ends in the same fact tables.
 
 from __future__ import annotations
 
+import hashlib
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -132,14 +133,16 @@ def run_assessment_file_stream(spark: SparkSession, folder: str, assessment_type
     from staffscope.sources.staging import append_once, staged_rows
 
     schema = ", ".join(f"`{c}` string" for c in columns)
-    reader = spark.readStream.schema(schema).option("header", True).option("escape", '"')
+    reader = spark.readStream.schema(schema).option("header", True).option("escape", '"').option("multiLine", True)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.csv(folder)
 
+    stream_id = hashlib.sha256(f"{folder} {store.root}".encode()).hexdigest()
+
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         rows = staged_rows(batch, assessment_type, code_column, date_column)
-        new_rows = append_once(rows, f"{store.root}/arrivals/batch_id={batch_id}", inbox_path)
+        new_rows = append_once(rows, f"{stream_id}-{batch_id}", inbox_path)
         counts = load_batch(spark, store, new_rows, staff_master, batch_id)
         log.info("file batch %d: %d rows resolved, %d rejected", batch_id, counts["resolved"], counts["rejected"])
 

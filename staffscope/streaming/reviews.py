@@ -41,7 +41,7 @@ def refresh_batch(spark: SparkSession, store: MartStore, batch: DataFrame, batch
     arrived = tables.write_by(kept_reviews(batch).withColumn("part", part), "reviews", "part")
     if not arrived:
         return
-    new = spark.read.parquet(*[f"{tables.root}/{folder}" for folder in arrived.values()]).drop("part")
+    new = tables.written(spark, arrived).drop("part")
     # The calendar bounds the touched weeks, and their names select the stored parts.
     weeks = {name.split("_")[0] for name in arrived}
     # A repeated batch takes the place of its own earlier reviews.

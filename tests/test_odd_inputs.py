@@ -12,10 +12,13 @@ from pyspark.sql import functions as F
 
 from staffscope import jobs
 from staffscope.functions import payload
+from staffscope.functions.numeric import round_half_up
+from staffscope.operators.upsert import read_if_exists
 from staffscope.plans import compensation, loads, organization
 from staffscope.sources import csv as csv_source
-from staffscope.sources import staging
+from staffscope.sources import raw, staging
 from staffscope.sources.tables import Tables
+from tests.stops import stopped_at
 
 DAY = dt.date(2024, 1, 15)
 INBOX = "id bigint, employee_code string, assessment_type string, assessment_date date, raw_data string, processed boolean"
@@ -121,13 +124,64 @@ def test_landing_reads_line_breaks_in_quotes(spark, tmp_path):
     assert {tuple(r) for r in csv_source.land_text(spark, str(tmp_path), multi_line=True).collect()} == {("1", "two\nlines"), ("2", "b")}
 
 
-def test_stopped_staging_appends_each_file_once(spark, tmp_path):
+def test_staging_stopped_at_any_write_can_run_again(spark, tmp_path):
     # Codes and answers are made up for the test.
-    (tmp_path / "a.csv").write_text("employee_code,assessment_date,hope\nEMP1,2024-01-01,3\nEMP2,2024-01-01,4\n")
-    inbox, file = f"{tmp_path}/inbox", [("a", f"{tmp_path}/a.csv", "PsyCap")]
-    staging.stage_files(spark, inbox, file, ledger_path=f"{tmp_path}/ledger").collect()
-    # The ledger's entry is missing after a stop between the two writes.
-    (tmp_path / "ledger").rename(tmp_path / "lost")
-    assert staging.stage_files(spark, inbox, file, ledger_path=f"{tmp_path}/ledger").first().rows_staged == 2
-    assert spark.read.parquet(inbox).count() == 2
-    assert spark.read.parquet(f"{tmp_path}/ledger").count() == 1
+    (tmp_path / "a.csv").write_text("employee_code,assessment_date,hope,note\nEMP1,2024-01-01,3,\"two\nlines, \"\"b\"\"\"\nEMP2,2024-01-01,4,\n")
+    inbox = f"{tmp_path}/inbox"
+    for stop_at in range(1, 9):
+        with stopped_at(stop_at) as writes:
+            staging.take_in_file(spark, inbox, f"{tmp_path}/a.csv", "PsyCap")
+        if writes.done:
+            break
+        assert read_if_exists(spark, inbox) is None
+    assert stop_at > 4
+    (tmp_path / "a.csv").rename(tmp_path / "b.csv")
+    assert staging.take_in_file(spark, inbox, f"{tmp_path}/b.csv", "PsyCap") == (0, True)
+    rows = spark.read.parquet(inbox).orderBy("id").collect()
+    assert [(r.employee_code, json.loads(r.raw_data)) for r in rows] == [("EMP1", {"hope": 3.0, "note": 'two\nlines, "b"'}), ("EMP2", {"hope": 4.0})]
+    (tmp_path / "b.csv").write_text((tmp_path / "b.csv").read_text().replace("EMP2", "EMP3"))
+    assert staging.take_in_file(spark, inbox, f"{tmp_path}/b.csv", "PsyCap") == (2, False)
+    assert staging.take_in_file(spark, inbox, f"{tmp_path}/b.csv", "BigFive") == (2, False)
+
+
+def test_one_huge_value_stops_no_report(spark):
+    values = spark.createDataFrame([(1e20,), (2.345,), (-2.345,), (float("nan"),), (None,), (float("inf"),)], "v double")
+    assert [r[0] for r in values.select(round_half_up(F.col("v"), 2)).collect()] == [1e20, 2.35, -2.35, None, None, float("inf")]
+
+
+def test_market_gap_is_rounded_once(spark):
+    # The exact gap is 0.00499999975 %.
+    staff = spark.createDataFrame([(1, "Active", 1, "A", "B", DAY, 1)], STAFF)
+    pay = spark.createDataFrame([(1, 1, DAY, Decimal("200210.02"))], "salary_id bigint, employee_id bigint, effective_date date, base_salary decimal(10,2)")
+    catalog = spark.createDataFrame([(1, "Clerk", "F", "Entry", 1)], CATALOG)
+    market = spark.createDataFrame([(1, "Clerk", 2023, Decimal("200200.01"))], "market_id bigint, job_title string, survey_year int, percentile_50 decimal(10,2)")
+    gap = (Decimal("200210.02") - Decimal("200200.01")) / Decimal("200200.01") * 100
+    assert Decimal("0.00499") < gap < Decimal("0.005")
+    assert compensation.market_comparison(staff, pay, catalog, market).first().variance_from_market_pct == 0
+
+
+def test_numbers_with_a_type_letter_are_not_numeric(spark):
+    row = (1, "E", "PsyCap", DAY, json.dumps({"hope": "4.5d", "self_efficacy": 4, "resilience": 4, "optimism": 4}), False)
+    assert loads.payload_validation(spark.createDataFrame([row], INBOX)).first().problem == "non_numeric"
+
+
+def test_files_without_lines_count_zero(spark, tmp_path):
+    for name, text in (("empty", ""), ("blank", "\n\n"), ("header", "a\n"), ("one", "a\n1\n")):
+        (tmp_path / name).write_text(text)
+    assert {tuple(r) for r in csv_source.count_data_lines(spark, str(tmp_path)).collect()} == {("empty", 0), ("blank", 0), ("header", 0), ("one", 1)}
+
+
+def test_raw_files_with_line_breaks_and_null_tokens_land_together(spark, tmp_path):
+    # Names are made up for the test.
+    (tmp_path / "hr.csv").write_text('employee_id,first_name,last_name,hire_date,salary\n1,Ana,"De la\nCruz",2020-01-01,NA\n2,NA,"",2021-01-01,5.50\n')
+    (tmp_path / "reviews.csv").write_text("review_id,employee_id,review_date,overall_rating,department_id\n1,1,2024-01-01,NA,3\n2,1,2024-01-01,NaN,N/A\n")
+    for stop_at in range(1, 20):
+        with stopped_at(stop_at) as writes:
+            raw.refresh_raw_tables(spark, f"{tmp_path}/hr.csv", f"{tmp_path}/reviews.csv", f"{tmp_path}/raw")
+        if writes.done:
+            break
+        assert raw.raw_table(spark, f"{tmp_path}/raw", "raw_employees") is None and raw.raw_table(spark, f"{tmp_path}/raw", "raw_performance_reviews") is None
+    people = {r.employee_id: r for r in raw.raw_table(spark, f"{tmp_path}/raw", "raw_employees").collect()}
+    assert (people[1].last_name, people[1].salary, people[2].first_name, people[2].last_name) == ("De la\nCruz", None, "NA", "")
+    ratings = {r.review_id: r for r in raw.raw_table(spark, f"{tmp_path}/raw", "raw_performance_reviews").collect()}
+    assert ratings[1].overall_rating is None and ratings[2].overall_rating != ratings[2].overall_rating and ratings[2].department_id is None
