@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 from staffscope import session as sess
 from staffscope.functions import dates
 from staffscope.operators.upsert import read_if_exists
-from staffscope.plans import attrition
+from staffscope.plans import attrition, code_suggestions, norms, tenure
 from staffscope.plans import compensation as comp
 from staffscope.plans import employees, incentives, loads, organization, pay_history, performance, profiles, quality
 from staffscope.plans import psychometrics as psy
 from staffscope.sources import jdbc, raw, reference, staging
+from staffscope.sources.table_store import TableStore
 from staffscope.sources.tables import INPUT_TABLES, REFERENCE_TABLES, Tables, table_path
 from staffscope.streaming import assessments as assessment_streaming
 from staffscope.streaming import reviews as review_streaming
@@ -287,6 +288,16 @@ def psycap_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _load_one(spark, tables_dir, "PsyCap")
 
 
+def big_five_norm_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored Big Five norms after each month, and how far the month lies from those before it."""
+    return norms.extend_norms(Tables(spark, tables_dir).assessment_inbox, TableStore(sess.work_dir(spark, "norms")))
+
+
+def employee_code_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return code_suggestions.employee_code_suggestions(t.assessment_inbox, t.staff_master)
+
+
 def assessment_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the inbox through both loads; rows per type and outcome."""
     _gate_load_inputs(spark, tables_dir)
@@ -405,6 +416,10 @@ def attrition_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiles.attrition_summary(Tables(spark, tables_dir).staff_master)
 
 
+def tenure_survival(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tenure.tenure_survival(Tables(spark, tables_dir).staff_master)
+
+
 def turnover_risk_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return profiles.turnover_risk_backtest(t.staff_master, t.assessment_inbox, t.review_extract)

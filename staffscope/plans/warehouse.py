@@ -30,7 +30,7 @@ def build_warehouse(spark: SparkSession, employee_file: str, review_file: str, s
         parts[table] = store.write(df, table)
     tables = {table: store.written(spark, part) for table, part in parts.items()}
     report = quality.quality_report({CHECKED_AS.get(table, table): df for table, df in tables.items()})
-    found = {r.model: r for r in report.groupBy("model").agg(F.count("*").alias("checks"), F.count_if("failures > 0").alias("failed")).collect()}
+    found = {r.model: r for r in report.groupBy("model").agg(F.count("*").alias("checks"), F.count_if(F.col("failures") > 0).alias("failed")).collect()}
     rows = [(table, df.count(), found[CHECKED_AS.get(table, table)].checks, found[CHECKED_AS.get(table, table)].failed) for table, df in tables.items()]
     store.commit(spark, parts, replace=True)
     for row in rows:

@@ -13,7 +13,7 @@ import csv as csv_module
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staffscope.sources.records import parsed_records
+from staffscope.sources.records import parsed_records, stored_lines
 
 WHITESPACE = " \t\r\n"
 NULL_MARKER = "\u0000"
@@ -91,7 +91,7 @@ def read_typed_csv(spark: SparkSession, path: str, declared: list[tuple[str, str
     # An unquoted empty field is NULL and a quoted one ("") empty text: the
     # NULL marker is a character that never occurs in the files.
     if multi_line:
-        df = parsed_records(spark, path, present, delimiter, "FAILFAST")
+        df = parsed_records(stored_lines(spark, path), present, delimiter, "FAILFAST")
     else:
         df = (spark.read.schema(schema).option("header", True).option("sep", delimiter).option("escape", '"')
               .option("nullValue", NULL_MARKER).option("mode", "FAILFAST").option("enforceSchema", False)

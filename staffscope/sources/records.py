@@ -7,67 +7,66 @@ first line, so every line is joined to the record it belongs to however the file
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from staffscope.session import work_dir
 
 
-def _lines(spark: SparkSession, path: str) -> DataFrame:
-    """``file, line, number``: every line without its line feed, numbered in the order of its file from 0.
+def _earlier_blocks() -> WindowSpec:
+    """All blocks of a file before this one; a file has one for each range that a task read."""
+    return Window.partitionBy("block.file").orderBy("block.start").rowsBetween(Window.unboundedPreceding, -1)
+
+
+def stored_lines(spark: SparkSession, path: str, folder: str | None = None) -> DataFrame:
+    """``file, block, line, number, quotes, quotes_before``: every line without its line feed, numbered within its file from 0.
 
-    Stored, since the numbers hold only while the files are cut in the same way.
+    ``quotes_before`` counts the quotes before the line's block, the range of the file that a task read.
+    The lines are stored, below ``folder`` if given, since blocks hold only while the files are cut in the same way.
     """
     block = F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"), F.col("_metadata.file_size").alias("size"))
-    lines = spark.read.option("lineSep", "\n").text(path).select(block.alias("block"), F.col("value").alias("line"), F.monotonically_increasing_id().alias("place"))
-    folder = work_dir(spark, f"lines-{uuid.uuid4().hex[:8]}")
-    lines.write.parquet(folder)
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    folder = folder or work_dir(spark, "lines")
+    (spark.read.option("lineSep", "\n").text(path)
+     .select(block.alias("block"), F.col("value").alias("line"), quotes.alias("quotes"), F.monotonically_increasing_id().alias("place")).write.parquet(folder))
     lines = spark.read.parquet(folder)
-    # One row for each range of a file that a task read.
-    earlier = Window.partitionBy("block.file").orderBy("block.start").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = lines.groupBy("block").agg(F.count("*").alias("n"), F.min("place").alias("first")).select(
-        F.col("block").alias("of"), (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first")).alias("offset"))
-    return lines.join(F.broadcast(blocks), F.col("block") == F.col("of")).select("block", F.col("block.file").alias("file"), "line", (F.col("place") + F.col("offset")).alias("number"))
+    counts = lines.groupBy("block").agg(F.count("*").alias("n"), F.min("place").alias("first"), F.sum("quotes").alias("quotes"))
+    before = {name: F.coalesce(F.sum(name).over(_earlier_blocks()), F.lit(0)) for name in ("n", "quotes")}
+    blocks = counts.select(F.col("block").alias("of"), (before["n"] - F.col("first")).alias("offset"), before["quotes"].alias("quotes_before"))
+    return lines.join(F.broadcast(blocks), F.col("block") == F.col("of")).select(
+        F.col("block.file").alias("file"), "block", "line", (F.col("place") + F.col("offset")).alias("number"), "quotes", "quotes_before")
 
 
-def fingerprints(spark: SparkSession, path: str) -> DataFrame:
-    """``file, fingerprint`` for every file with lines: the same for the same lines in the same order, whatever its name.
+def fingerprints(lines: DataFrame) -> DataFrame:
+    """``file, fingerprint`` for every file with lines: the same for the same content, whatever its name.
 
     It is 128 bits that all lines and their numbers determine, followed by the size of the file.
     """
     marks = [F.bit_xor(F.xxhash64(F.lit(seed), "number", "line")) for seed in ("a", "b")]
-    return _lines(spark, path).groupBy("file").agg(F.concat_ws("-", *(F.lpad(F.hex(m), 16, "0") for m in marks), F.max("block.size").cast("string")).alias("fingerprint"))
+    return lines.groupBy("file").agg(F.concat_ws("-", *(F.lpad(F.hex(m), 16, "0") for m in marks), F.max("block.size").cast("string")).alias("fingerprint"))
 
 
-def records(spark: SparkSession, path: str) -> DataFrame:
+def records(lines: DataFrame) -> DataFrame:
     """``file, number, record``: the records of every file, with the number of their first line.
 
     Records end at line ends outside quotes, which are not part of them; lines that are empty there are left out.
     """
-    lines = _lines(spark, path).withColumn("quotes", F.length("line") - F.length(F.replace("line", F.lit('"'), F.lit(""))))
-    within = Window.partitionBy("block").orderBy("number").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = lines.groupBy("file", "block").agg(F.sum("quotes").alias("quotes"))
-    earlier = Window.partitionBy("file").orderBy("block.start").rowsBetween(Window.unboundedPreceding, -1)
-    before = blocks.select(F.col("block").alias("of"), F.coalesce(F.sum("quotes").over(earlier), F.lit(0)).alias("quotes_before"))
-    told = (lines.join(F.broadcast(before), F.col("block") == F.col("of"))
-            .withColumn("inside", (F.coalesce(F.sum("quotes").over(within), F.lit(0)) + F.col("quotes_before")) % 2 == 1))
-    text = F.when(F.col("inside") | (F.col("quotes") % 2 == 1), F.col("line")).otherwise(F.regexp_replace("line", "\r$", ""))
-    # The last line at or before each one that begins outside quotes; a block that begins inside takes it from the blocks before.
-    start = F.max(F.when(~F.col("inside"), F.col("number")))
-    told = told.withColumn("text", text).withColumn("record", start.over(Window.partitionBy("block").orderBy("number")))
-    last = told.groupBy("file", "block").agg(start.alias("last"))
-    carried = last.select(F.col("block").alias("in_block"), F.max("last").over(earlier).alias("carried"))
-    told = told.drop("of").join(F.broadcast(carried), F.col("block") == F.col("in_block")).withColumn("record", F.coalesce("record", "carried"))
+    order = Window.partitionBy("block").orderBy("number")
+    so_far = F.coalesce(F.sum("quotes").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)) + F.col("quotes_before")
+    told = lines.withColumn("inside", so_far % 2 == 1)
     alone = ~F.col("inside") & (F.col("quotes") % 2 == 0)
-    single = told.where(alone).select("file", F.col("number"), F.col("text").alias("record"))
-    parts = told.where(~alone).groupBy("file", F.col("record").alias("number")).agg(F.array_sort(F.collect_list(F.struct("number", "text"))).alias("parts"))
-    joined = parts.select("file", "number", F.regexp_replace(F.array_join("parts.text", "\n"), "\r$", "").alias("record"))
-    return single.where("record != ''").union(joined)
-
-
-def parsed_records(spark: SparkSession, path: str, columns: list[str], delimiter: str = ",", mode: str = "PERMISSIVE") -> DataFrame:
+    single = told.where(alone).select("file", "number", F.regexp_replace("line", "\r$", "").alias("record")).where("record != ''")
+    # What is left are records of several lines.  Each belongs to the last line before it that opened one, in its own block or an earlier one.
+    parts = told.where(~alone)
+    opened = F.max(F.when(~F.col("inside"), F.col("number")))
+    carried = parts.groupBy("block").agg(opened.alias("last")).select(F.col("block").alias("of"), F.max("last").over(_earlier_blocks()).alias("carried"))
+    parts = parts.withColumn("opened", opened.over(order)).join(F.broadcast(carried), F.col("block") == F.col("of"))
+    joined = (parts.groupBy("file", F.coalesce("opened", "carried").alias("first")).agg(F.array_sort(F.collect_list(F.struct("number", "line"))).alias("parts"))
+              .select("file", F.col("first").alias("number"), F.regexp_replace(F.array_join("parts.line", "\n"), "\r$", "").alias("record")))
+    return single.union(joined)
+
+
+def parsed_records(lines: DataFrame, columns: list[str], delimiter: str = ",", mode: str = "PERMISSIVE") -> DataFrame:
     """The data rows of headed files as text columns, in the order of ``number`` within a ``file``.
 
     Null is an empty field without quotes.  The first record of each file is its header.
@@ -76,4 +75,4 @@ def parsed_records(spark: SparkSession, path: str, columns: list[str], delimiter
     schema = ", ".join(f"`{c}` string" for c in columns)
     options = {"sep": delimiter, "escape": '"', "nullValue": "\u0000", "mode": mode, "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "maxCharsPerColumn": "-1"}
     row: Column = F.from_csv(F.col("record"), schema, options)
-    return records(spark, path).where("number > 0").select("file", "number", row.alias("row")).select("file", "number", "row.*")
+    return records(lines).where("number > 0").select("file", "number", row.alias("row")).select("file", "number", "row.*")

@@ -21,9 +21,10 @@ from pyspark.sql import functions as F
 
 from staffscope.functions.payload import ASSESSMENT_KEYS, finite_number
 from staffscope.operators.upsert import read_if_exists
+from staffscope.session import work_dir
 from staffscope.sources import table_store
 from staffscope.sources.csv import NULL_TOKENS, MissingColumnsError, header_columns, read_typed_csv
-from staffscope.sources.records import fingerprints, parsed_records
+from staffscope.sources.records import fingerprints, parsed_records, stored_lines
 from staffscope.sources.tables import INPUT_TABLES
 
 INBOX_COLUMNS = ["id", "employee_code", "assessment_type", "assessment_date", "raw_data", "processed", "created_at"]
@@ -64,14 +65,13 @@ def _json_value(value: Column) -> Column:
     return F.when(value.isNotNull(), F.substring(listed, F.lit(2), F.length(listed) - 2))
 
 
-def file_rows(spark: SparkSession, path: str, assessment_type: str, code_column: str, date_column: str) -> DataFrame:
-    """Staged rows of one file, before ids are assigned."""
-    columns = header_columns(spark, path)
+def file_rows(lines: DataFrame, columns: list[str], assessment_type: str, code_column: str, date_column: str) -> DataFrame:
+    """Staged rows of one file's ``lines``, before ids are assigned."""
     missing = [c for c in (code_column, date_column) if c not in columns]
     if missing:
         raise MissingColumnsError(f"Missing required columns: {', '.join(missing)}")
     names = [f"_{n}" for n in range(len(columns))]
-    rows = parsed_records(spark, path, names).select(F.col("number").alias(LINE), *[F.col(n).alias(c) for n, c in zip(names, columns, strict=True)])
+    rows = parsed_records(lines, names).select(F.col("number").alias(LINE), *[F.col(n).alias(c) for n, c in zip(names, columns, strict=True)])
     return staged_rows(rows, assessment_type, code_column, date_column)
 
 
@@ -100,12 +100,16 @@ def append_once(rows: DataFrame, key: str, inbox_path: str) -> DataFrame:
 def take_in_file(spark: SparkSession, inbox_path: str, path: str, assessment_type: str, code_column: str = "employee_code",
                  date_column: str = "assessment_date") -> tuple[int, bool]:
     """Stage one file, or a folder of them as one; the number of rows staged, and whether its content was staged before."""
-    rows = file_rows(spark, path, assessment_type, code_column, date_column)
-    prints = sorted(r.fingerprint for r in fingerprints(spark, path).select("fingerprint").collect())
+    columns, copy = header_columns(spark, path), work_dir(spark, "staged-lines")
+    lines = stored_lines(spark, path, copy)
+    rows = file_rows(lines, columns, assessment_type, code_column, date_column)
+    prints = sorted(r.fingerprint for r in fingerprints(lines).select("fingerprint").collect())
     key = hashlib.sha256(json.dumps([assessment_type, code_column, date_column, *prints]).encode()).hexdigest()
-    if table_store.file_names(spark, f"{inbox_path}/file={key}"):
-        return 0, True
-    return append_once(rows, key, inbox_path).count(), False
+    repeated = bool(table_store.file_names(spark, f"{inbox_path}/file={key}"))
+    count = 0 if repeated else append_once(rows, key, inbox_path).count()
+    folder, files = table_store.hadoop_path(spark, copy)
+    files.delete(folder, True)  # made above
+    return count, repeated
 
 
 def stage_files(spark: SparkSession, inbox_path: str, files: list[tuple[str, str, str]],

@@ -134,7 +134,7 @@ def test_staging_stopped_at_any_write_can_run_again(spark, tmp_path):
         if writes.done:
             break
         assert read_if_exists(spark, inbox) is None
-    assert stop_at > 4
+    assert stop_at == 4  # after a stop at each of its three writes
     (tmp_path / "a.csv").rename(tmp_path / "b.csv")
     assert staging.take_in_file(spark, inbox, f"{tmp_path}/b.csv", "PsyCap") == (0, True)
     rows = spark.read.parquet(inbox).orderBy("id").collect()

@@ -7,7 +7,7 @@ import random
 
 import pytest
 
-from staffscope.sources.records import fingerprints, parsed_records
+from staffscope.sources.records import fingerprints, parsed_records, stored_lines
 
 
 def file_with(path, seed, rows=400):
@@ -26,8 +26,8 @@ def test_records_equal_a_plain_reader(spark, tmp_path, split):
     before = spark.conf.get("spark.sql.files.maxPartitionBytes")
     spark.conf.set("spark.sql.files.maxPartitionBytes", split)
     try:
-        rows = parsed_records(spark, str(tmp_path), ["id", "a", "b", "c"]).collect()
-        marks = {r.file[-5:]: r.fingerprint for r in fingerprints(spark, str(tmp_path)).collect()}
+        rows = parsed_records(stored_lines(spark, str(tmp_path)), ["id", "a", "b", "c"]).collect()
+        marks = {r.file[-5:]: r.fingerprint for r in fingerprints(stored_lines(spark, str(tmp_path))).collect()}
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     for name, table in zip(("1.csv", "2.csv"), tables, strict=True):
@@ -41,5 +41,5 @@ def test_fingerprints_tell_contents_apart(spark, tmp_path):
     texts = {"a": "h\n1\n2\n", "copy": "h\n1\n2\n", "order": "h\n2\n1\n", "more": "h\n1\n2\n2\n", "ends": "h\r\n1\n2\n", "blank": "h\n1\n2\n\n"}
     for name, text in texts.items():
         (tmp_path / name).write_bytes(text.encode())
-    marks = {r.file.rsplit("/", 1)[1]: r.fingerprint for r in fingerprints(spark, str(tmp_path)).collect()}
+    marks = {r.file.rsplit("/", 1)[1]: r.fingerprint for r in fingerprints(stored_lines(spark, str(tmp_path))).collect()}
     assert marks.pop("copy") == marks["a"] and len(set(marks.values())) == len(texts) - 1
