@@ -1,21 +1,13 @@
-"""Key-based upserts and inserts on Parquet tables.
-
-Parquet has no MERGE, so an upsert rewrites only the partitions the incoming
-rows touch: the touched partitions of the target are read, unioned with the
-incoming rows, reduced to one row per key, written to a scratch folder (the
-target cannot be overwritten while it is being read) and then swapped in with
-dynamic partition overwrite.  The winner per key is decided by an ordering
-column, so replaying the same rows gives the same table (idempotent), which is
-what makes a restarted load safe.
+"""Small blocks for Parquet tables: optional reads, replaced partitions, inserts by key.
+
+Tables that must change together, or survive a stopped job, belong in a
+``sources.table_store.TableStore``.
 """
 
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from staffscope.operators.latest import latest_row
 
 
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
@@ -37,25 +29,6 @@ def overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str]) ->
      .partitionBy(*partition_cols).parquet(path))
 
 
-def upsert_latest(updates: DataFrame, target_path: str, keys: list[str], order: list[str],
-                  partition_col: str, scratch_path: str) -> None:
-    """Upsert ``updates`` into the table at ``target_path``; the largest ``order`` wins per key."""
-    spark = updates.sparkSession
-    columns = updates.columns
-    value_columns = [c for c in columns if c not in keys]
-    incoming = latest_row(updates, keys, order, value_columns)
-    existing = read_if_exists(spark, target_path)
-    if existing is not None:
-        touched = incoming.select(partition_col).distinct()
-        # The touched partitions are bounded by the date dimension's months.
-        current = existing.join(F.broadcast(touched), partition_col, "left_semi").select(*columns)
-        merged = latest_row(current.unionByName(incoming.select(*columns)), keys, order, value_columns)
-    else:
-        merged = incoming
-    merged.select(*columns).write.mode("overwrite").parquet(scratch_path)
-    overwrite_partitions(spark.read.parquet(scratch_path), target_path, [partition_col])
-
-
 def insert_missing(target: DataFrame, candidates: DataFrame, keys: list[str]) -> DataFrame:
     """Rows of ``candidates`` whose key the target lacks, one per key."""
     new = candidates.join(target.select(*keys), keys, "left_anti")
