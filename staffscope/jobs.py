@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from staffscope import session as sess
 from staffscope.functions import dates
 from staffscope.operators.upsert import read_if_exists
-from staffscope.plans import attrition, code_suggestions, norms, tenure
+from staffscope.plans import attrition, code_suggestions, erasure, merit_cycle, norms, reliability, tenure
 from staffscope.plans import compensation as comp
 from staffscope.plans import employees, incentives, loads, organization, pay_history, performance, profiles, quality
 from staffscope.plans import psychometrics as psy
@@ -497,6 +497,23 @@ def employee_change_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     return merged.select("employee_id", *organization.COMPARED_COLUMNS, "outcome")
 
 
+def merit_cycle_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current pay with band position, latest rating and last raise, for the merit increase."""
+    t = Tables(spark, tables_dir)
+    return merit_cycle.merit_cycle_list(t.staff_master, t.pay_history, t.job_catalog, t.pay_bands, t.review_extract)
+
+
+def retest_reliability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Correlation and mean change of each psychometric measure between successive assessments."""
+    t = Tables(spark, tables_dir)
+    return reliability.retest_reliability(t.assessment_inbox, t.staff_master)
+
+
+def personal_data_erasure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New copies of the personal tables without employees whose retention period is over."""
+    return erasure.erase_former_staff(_inputs(spark, tables_dir, erasure.PERSONAL_TABLES), TableStore(sess.work_dir(spark, "erasure")))
+
+
 def date_dimension_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the date dimension and count each day's hires, leavers, reviews and assessments."""
     t = Tables(spark, tables_dir)

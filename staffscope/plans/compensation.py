@@ -15,7 +15,7 @@ import datetime as dt
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staffscope.functions import bands, dates, text
@@ -65,6 +65,11 @@ def salary_roster(staff_master, pay_history, job_catalog, org_units) -> DataFram
                        "job_title", "department_name", "base_salary")
 
 
+def ratio_to_midpoint() -> Column:
+    """The compa-ratio of a row with pay and band, as reports show it."""
+    return F.round(_ratio_x100(F.col("base_salary"), F.col("midpoint")), 2).cast("decimal(12,2)")
+
+
 def compa_rows(staff_master, pay_history, job_catalog, pay_bands, active_only: bool = True) -> DataFrame:
     """Current pay with job, band and the unrounded compa-ratio ``ratio``."""
     rows = _with_band(_with_job(current_salaries(staff_master, pay_history, active_only), job_catalog), pay_bands)
@@ -90,17 +95,20 @@ def range_rows(staff_master, pay_history, job_catalog, pay_bands) -> DataFrame:
                                                       F.col("maximum") - F.col("minimum")))
 
 
-def range_penetration(staff_master, pay_history, job_catalog, pay_bands) -> DataFrame:
-    rows = range_rows(staff_master, pay_history, job_catalog, pay_bands)
+def range_position() -> list[Column]:
+    """``range_penetration`` and ``quartile`` of the rows of ``range_rows``."""
     zero_width = (F.col("maximum") - F.col("minimum")) == 0
     label = F.when(zero_width, F.lit(None).cast("string")).otherwise(
         bands.band(F.col("penetration"), bands.RANGE_QUARTILE, bands.RANGE_QUARTILE_ELSE))
+    return [F.round(F.col("penetration"), 2).cast("decimal(12,2)").alias("range_penetration"), label.alias("quartile")]
+
+
+def range_penetration(staff_master, pay_history, job_catalog, pay_bands) -> DataFrame:
+    rows = range_rows(staff_master, pay_history, job_catalog, pay_bands)
     return rows.select(
         "employee_id", "salary_id",
         text.full_name(F.col("first_name"), F.col("last_name")).alias("employee_name"),
-        "job_title", "base_salary", "minimum", "maximum",
-        F.round(F.col("penetration"), 2).cast("decimal(12,2)").alias("range_penetration"),
-        label.alias("quartile"),
+        "job_title", "base_salary", "minimum", "maximum", *range_position(),
     ).orderBy(F.col("range_penetration").asc_nulls_last(), "salary_id")
 
 
