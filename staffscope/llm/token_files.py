@@ -14,6 +14,7 @@ import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import zstandard
 from pyspark import TaskContext
@@ -24,7 +25,7 @@ from tokenizers import Tokenizer
 
 from staffscope.llm.shared_files import locate, read_ranges, write_once
 from staffscope.llm.tables import saved, texts_of
-from staffscope.llm.words import text_batches
+from staffscope.llm.words import mix, span_hashes, text_batches
 from staffscope.llm.worker_memory import kept
 
 # The dictionary learns from about this many documents, spread over the corpus by hash.
@@ -42,47 +43,115 @@ _INDEX = "doc_id long, file string, offset long, length long, file_start long, n
 # Up to this character the classes of letters, digits and blanks are fixed, so the
 # pieces that byte-level tokenizers split a text into can be told here.
 _LAST_FIXED = 0x24F
-_CLASSES = {k: "".join(re.escape(chr(c)) for c in range(_LAST_FIXED + 1) if unicodedata.category(chr(c))[0] == k) for k in "LN"}
-_PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^\s{L}{N}]+|\s+(?!\S)|\s+".format(**_CLASSES))
-_UNUSUAL = re.compile(rf"[^\x00-\x1b\x20-{chr(_LAST_FIXED)}]")
+_BETWEEN, _BLANK, _LETTER, _DIGIT, _OTHER = range(5)
+# Separates texts that are split together; texts that hold it are unusual.
+_SEPARATOR = "\x1c"
+_SHORT_ENDINGS = [ord(c) for c in "stmd"]
+_LONG_ENDINGS = [ord(a) << 16 | ord(b) for a, b in ("re", "ve", "ll")]
+
+
+def _class_of(char: str) -> int:
+    return _BLANK if char.isspace() else {"L": _LETTER, "N": _DIGIT}.get(unicodedata.category(char)[0], _OTHER)
+
+
+_CLASSES = np.array([_class_of(chr(c)) for c in range(_LAST_FIXED + 1)], np.uint8)
+_CLASSES[ord(_SEPARATOR)] = _BETWEEN
+_UNUSUAL_CHAR = re.compile(rf"[^\x00-\x1b\x20-{chr(_LAST_FIXED)}]")
+_CHAR_VALUES = mix(np.arange(_LAST_FIXED + 1, dtype=np.uint64), 11)
+
+
+def _piece_starts(chars: np.ndarray, classes: np.ndarray) -> np.ndarray:
+    """Where pieces start: at each run of letters, digits, blanks or other characters.
+
+    The last space of a run of blanks goes with what follows, any other last blank stands
+    alone, and an apostrophe takes an English ending with it.  ``chars`` ends with a separator.
+    """
+    start = np.concatenate(([True], classes[1:] != classes[:-1]))
+    after = np.flatnonzero(start[1:] & (classes[:-1] == _BLANK) & (classes[1:] != _BETWEEN)) + 1
+    start[after - 1] = True
+    start[after[chars[after - 1] == 0x20]] = False
+    quote = np.flatnonzero((chars[:-1] == ord("'")) & start[:-1] & (classes[1:] == _LETTER))
+    first, second = chars[quote + 1], chars[quote + 2]
+    length = np.where(np.isin(first, _SHORT_ENDINGS), 1, np.where(np.isin(first << 16 | second, _LONG_ENDINGS), 2, 0))
+    quote, length = quote[length > 0], length[length > 0]
+    start[quote + 1] = False
+    start[quote + 1 + length] = True
+    return np.flatnonzero(start)
 
 
 class PieceEncoder:
-    """A byte-level BPE tokenizer that remembers the ids of the pieces it has seen."""
+    """A byte-level BPE tokenizer that remembers the ids of the pieces it has seen.
+
+    Pieces are told apart by 64 bits of hash and looked up many at a time.
+    """
 
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
         self.kind = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.pieces: dict[str, bytes] = {}
-
         self.line_end = self._whole(["\n"])[0]
+        self._forget()
+
+    def _forget(self) -> None:
+        self.hashes, self.ids = np.zeros(0, np.uint64), np.zeros(0, self.kind)
+        self.first, self.count = np.zeros(0, np.int64), np.zeros(0, np.int64)  # where each hash's ids lie
 
-    def _whole(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, self.kind).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _whole(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, self.kind) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn(self, pieces: list[str]) -> None:
+    def _learn(self, hashes: np.ndarray, pieces: list[str]) -> None:
         """Encode many pieces as the lines of one text, since a line end is always a token of its own between them."""
-        blank = [p for p in pieces if p.isspace()]
-        self.pieces.update(zip(blank, self._whole(blank), strict=True))
-        lines, width = [p for p in pieces if not p.isspace()], len(self.line_end)
+        blank = np.array([p.isspace() for p in pieces])
+        ids = self._whole([p for p in pieces if p.isspace()])
+        counts = [np.array([len(i) for i in ids], np.int64)]
+        lines = [p for p in pieces if not p.isspace()]
         for at in range(0, len(lines), LINES):
-            own = lines[at : at + LINES]
-            ids = self._whole(["\n".join(own)])[0]
-            ends = (np.flatnonzero(np.frombuffer(ids, self.kind) == np.frombuffer(self.line_end, self.kind)) * width).tolist()
-            self.pieces.update(zip(own, [ids[a:b] for a, b in zip([0, *(e + width for e in ends)], [*ends, len(ids)], strict=True)], strict=True))
+            own = self._whole(["\n".join(lines[at : at + LINES])])[0]
+            between = own == self.line_end
+            counts.append(np.diff(np.flatnonzero(between), prepend=-1, append=len(own)) - 1)
+            ids.append(own[~between])
+        count, hashes = np.concatenate(counts), np.concatenate((hashes[blank], hashes[~blank]))
+        first, order = len(self.ids) + np.cumsum(count) - count, np.argsort(hashes)
+        at = np.searchsorted(self.hashes, hashes[order])
+        self.hashes, self.first, self.count = (np.insert(old, at, new[order]) for old, new in ((self.hashes, hashes), (self.first, first), (self.count, count)))
+        self.ids = np.concatenate((self.ids, *ids))
+
+    def _known(self, hashes: np.ndarray) -> np.ndarray:
+        if not len(self.hashes):
+            return np.zeros(len(hashes), bool)
+        return self.hashes[np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)] == hashes
+
+    def _split(self, texts: list[str]) -> list[np.ndarray]:
+        """Ids of texts without unusual characters, by their pieces."""
+        if len(self.hashes) > REMEMBERED:
+            self._forget()
+        joined = _SEPARATOR.join(texts) + _SEPARATOR
+        chars = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
+        classes = _CLASSES[chars]
+        starts = _piece_starts(chars, classes)
+        ends = np.append(starts[1:], len(chars))
+        real = classes[starts] != _BETWEEN
+        starts, ends = starts[real], ends[real]
+        codes, hashes = pd.factorize(span_hashes(_CHAR_VALUES[chars], starts, ends))
+        new = np.flatnonzero(~self._known(hashes))
+        if len(new):
+            some = np.empty(len(hashes), np.int64)
+            some[codes] = np.arange(len(codes))  # any place of each piece
+            self._learn(hashes[new], [joined[a:b] for a, b in zip(starts[some[new]].tolist(), ends[some[new]].tolist(), strict=True)])
+        place = np.searchsorted(self.hashes, hashes)
+        count = self.count[place][codes]
+        before = np.concatenate(([0], np.cumsum(count)))
+        ids = self.ids[np.repeat(self.first[place][codes] - before[:-1], count) + np.arange(before[-1])]
+        text_ends = np.cumsum([len(t) + 1 for t in texts])
+        return np.split(ids, before[np.searchsorted(starts, text_ends)][:-1])
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text.  Texts with special tokens or unusual characters are encoded in one piece."""
-        if len(self.pieces) > REMEMBERED:
-            self.pieces.clear()
-        whole = [k for k, t in enumerate(texts) if _UNUSUAL.search(t) or any(s in t for s in self.special)]
-        odd = dict(zip(whole, self._whole([texts[k] for k in whole]), strict=True))
-        split = [[] if k in odd else _PIECES.findall(t) for k, t in enumerate(texts)]
-        known = self.pieces
-        if unknown := set().union(*split).difference(known):
-            self._learn(list(unknown))
-        return [odd[k] if k in odd else b"".join(map(known.__getitem__, text)) for k, text in enumerate(split)]
+        whole = [any(s in t for s in self.special) or bool(_UNUSUAL_CHAR.search(t)) for t in texts]
+        odd = iter(self._whole([t for t, own in zip(texts, whole, strict=True) if own]))
+        plain = [t for t, own in zip(texts, whole, strict=True) if not own]
+        usual = iter(self._split(plain) if plain else [])
+        return [next(odd if own else usual).tobytes() for own in whole]
 
 
 def _dictionary(texts: DataFrame, tokenizer: str, end_id: int) -> bytes:

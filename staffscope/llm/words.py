@@ -68,17 +68,22 @@ def word_spans(texts: list[bytes], lower: bool = False) -> tuple[np.ndarray, np.
     return raw, change[::2], change[1::2]
 
 
+def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hashes of stretches of a sequence, whose members are given as well-spread 64-bit values."""
+    up, down = _powers(len(values))
+    sums = np.empty(len(values) + 1, np.uint64)
+    sums[0] = 0
+    np.cumsum(values * up[: len(values)], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
+
+
 def word_hashes(texts: list[bytes], lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hashes of all words of the texts in order, and where each text's words start.
 
     The second array has one entry more than there are texts.
     """
     raw, starts, ends = word_spans(texts, lower)
-    up, down = _powers(len(raw))
-    sums = np.empty(len(raw) + 1, np.uint64)
-    sums[0] = 0
-    np.cumsum(_BYTE_VALUES[raw] * up[: len(raw)], out=sums[1:])
-    hashes = mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
+    hashes = span_hashes(_BYTE_VALUES[raw], starts, ends)
     at = np.cumsum([0, *(len(t) + 1 for t in texts)])
     return hashes, np.searchsorted(starts, at)
 
