@@ -220,7 +220,15 @@ def _matches(length: int, context: np.ndarray, words: np.ndarray, model: Model)
     for shard, own, keys in _dealt(context, words, model):
         if bases[shard + 1] > bases[shard]:
             distinct, of = np.unique(keys, return_inverse=True)
-            yield shard, own, distinct, of, _level(f"{model.folder}/keys-{length}-{shard}").find(distinct)
+            yield shard, own, distinct, of, _successors(length, shard, distinct, model)
+
+
+def _successors(length: int, shard: int, keys: np.ndarray, model: Model) -> np.ndarray:
+    """Places of ascending keys, or -1, each searched only between the pointers of its context."""
+    contexts, of = np.unique((keys // np.uint64(model.words + 1)).astype(np.int64), return_inverse=True)
+    pointers = _level(f"{model.folder}/pointers-{length}-{shard}")
+    start, stop = (pointers.at(contexts + k).astype(np.int64)[of] for k in (0, 1))
+    return _level(f"{model.folder}/keys-{length}-{shard}").find(keys, start, stop)
 
 
 def _weights(length: int, shard: int, keys: np.ndarray, places: np.ndarray, model: Model) -> tuple[np.ndarray, np.ndarray]:

@@ -32,7 +32,7 @@ def documents(spark, texts):
 
 
 def test_benchmark_items_match_brute_force(spark, texts):
-    items = {i: " ".join(prose(500 + i, n)) for i, n in enumerate([4, 5, 12, 30, 70, 300])} | {10: None, 11: ""}
+    items = {i: " ".join(prose(500 + i, n)) for i, n in enumerate([4, 5, 12, 30, 70, 300, 1, 2, 3])} | {10: None, 11: "", 12: " \n"}
     random.seed(1)
     found_in = dict(texts)
     for i, item in items.items():
@@ -42,10 +42,13 @@ def test_benchmark_items_match_brute_force(spark, texts):
             found_in[3000 + i * 10 + int(share * 8)] = " ".join([*prose(i, 300), *part, *prose(i + 1, 3000)]).upper()
     expected = set()
     for d, text in found_in.items():
+        words = WORD.findall((text or "").translate(LOWER))
+        windows = {n: {tuple(words[k : k + n]) for k in range(len(words) - n + 1)} for n in range(1, 6)}
         for i, item in items.items():
-            own = shingles(item) if len((item or "").split()) >= 5 else set()
-            if own and 100 * len(own & shingles(text)) >= 75 * len(own):
-                expected.add((d, i, len(own), len(own & shingles(text))))
+            own = shingles(item)  # all words as one where there are fewer than five
+            shared = len(own & windows[min(5, len(item.split()))]) if own else 0
+            if own and 100 * shared >= 75 * len(own):
+                expected.add((d, i, len(own), shared))
     table = spark.createDataFrame([*items.items(), (5, items[5])], "item_id long, text string")
     found = decontamination.contaminated_documents(spark.createDataFrame(rows(found_in), SCHEMA), table)
     assert {tuple(r) for r in found.collect()} == expected
@@ -89,6 +92,9 @@ def test_elias_fano_finds_every_value():
         at = coded.find(asked)
         assert ((at >= 0) == np.isin(asked, values)).all()
         assert (values[at[at >= 0]] == asked[at >= 0]).all()
+        place = np.arange(len(values))
+        assert (coded.find(values, place, place + 1) >= 0).all()
+        assert (coded.find(np.unique(values), len(values), np.full(len(np.unique(values)), len(values))) == -1).all()
 
 
 def test_language_model_counts_and_held_out_score(documents, texts):
