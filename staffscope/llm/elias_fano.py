@@ -62,6 +62,12 @@ class EliasFano:
         i = np.asarray(i, np.int64)
         return ((self._select(i, True) - i).astype(np.uint64) << np.uint64(self.low_bits)) | self._lows(i)
 
+    def all(self) -> np.ndarray:
+        """All values in order."""
+        bits = np.unpackbits(np.ascontiguousarray(self.high).view(np.uint8), bitorder="little")
+        i = np.arange(self.n)
+        return ((np.flatnonzero(bits)[: self.n] - i).astype(np.uint64) << np.uint64(self.low_bits)) | self._lows(i)
+
     def find(self, values: np.ndarray, start: np.ndarray | int = 0, stop: np.ndarray | None = None) -> np.ndarray:
         """Indexes of the values, or -1, each searched from ``start`` up to ``stop``."""
         values = np.asarray(values, np.uint64)

@@ -2,9 +2,10 @@
 
 The first level holds the words as ascending hashes, each further one the successors
 of the n-grams before it in ascending order, up to the model's order.  Ascending
-pointers lead from an n-gram to its successors.  Probabilities are smoothed by
-interpolated absolute discounting, which backs off to ever shorter contexts; counts
-are kept as 16-bit steps of their logarithm.  Words are dealt into shards by their
+pointers lead from an n-gram to its successors.  Each n-gram has its discounted
+probability after its context, and each context the weight that it leaves to the
+shorter one (interpolated absolute discounting), both as 16-bit steps of their
+logarithm.  Words are dealt into shards by their
 hash and n-grams by the number of their context, so the successors of a frequent
 word spread, and building never gathers more than one shard in a task.
 """
@@ -17,7 +18,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffscope.llm.elias_fano import EliasFano, encode
@@ -28,8 +29,8 @@ from staffscope.session import work_dir
 
 SHARD_BYTES = 16 << 20
 GATHER_BYTES = 16 << 20
-# Counts up to 2**40, as whole numbers of equal steps of their logarithm.
-COUNT_STEP = 40 * np.log(2) / (2**16 - 1)
+# Probabilities down to 2**-48, as whole numbers of equal steps of their logarithm.
+STEP = 48 * np.log(2) / (2**16 - 1)
 # Stands for the end of a text, and for what comes before its first word.
 END = mix(np.array([0x454E44], np.uint64), 99)[0]
 
@@ -99,9 +100,13 @@ def _discount(once: int, twice: int) -> float:
     return min(0.95, max(0.1, once / (once + 2 * twice))) if once else 0.5
 
 
-def _steps(counts: np.ndarray, up: bool = False) -> np.ndarray:
-    """Positive counts as steps; those of contexts are rounded up, so that no share exceeds its exact value."""
-    return (np.ceil if up else np.floor)(np.log(counts) / COUNT_STEP).astype(np.uint16)
+def _steps(probabilities: np.ndarray) -> np.ndarray:
+    """Positive probabilities as steps, rounded down so that those after one context never exceed 1 together."""
+    return np.clip(np.ceil(np.log(probabilities) / -STEP), 0, 2**16 - 1).astype(np.uint16)
+
+
+def _from_steps(steps: np.ndarray) -> np.ndarray:
+    return np.exp(steps * -STEP)
 
 
 def train(documents: DataFrame, order: int = 3) -> Model:
@@ -147,10 +152,8 @@ def _with_next_level(texts: DataFrame, model: Model) -> Model:
         else:
             place = (keys // np.uint64(model.words + 1)).astype(np.int64)
             n_contexts = len(range(shard, int(model.levels[-1].bases[-1]), 2**model.shard_bits))
-            totals = np.bincount(place, counts, n_contexts)
-            write_once(f"{model.folder}/counts-{length}-{shard}", _steps(counts).tobytes())
             write_once(f"{model.folder}/pointers-{length}-{shard}", encode(np.searchsorted(place, np.arange(n_contexts + 1))).tobytes())
-            write_once(f"{model.folder}/totals-{length}-{shard}", _steps(np.maximum(totals, 1), up=True).tobytes())
+            write_once(f"{model.folder}/sums-{length}-{shard}", encode(np.append(0, np.cumsum(counts))).tobytes())
         return pa.table({"shard": pa.array([shard], pa.int32()), **{k: pa.array([int(v)], pa.int64()) for k, v in
                          {"entries": len(keys), "tokens": counts.sum(), "once": (counts == 1).sum(), "twice": (counts == 2).sum()}.items()}})
 
@@ -160,7 +163,27 @@ def _with_next_level(texts: DataFrame, model: Model) -> Model:
     for r in found:
         entries[r.shard] = r.entries
     level = Level(np.concatenate(([0], np.cumsum(entries))), _discount(sum(r.once for r in found), sum(r.twice for r in found)))
-    return model._replace(tokens=model.tokens or sum(r.tokens for r in found), levels=(*model.levels, level))
+    model = model._replace(tokens=model.tokens or sum(r.tokens for r in found), levels=(*model.levels, level))
+    if length > 1:
+        _write_probabilities(texts.sparkSession, model)
+    return model
+
+
+def _write_probabilities(spark: SparkSession, model: Model) -> None:
+    """Turn the counts of the last level into probabilities, now that its discount is known."""
+    length, (bases, discount) = len(model.levels), model.levels[-1]
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for shard in batch.column("id").to_pylist():
+                if bases[shard + 1] > bases[shard]:
+                    sums, pointers = (_level(f"{model.folder}/{name}-{length}-{shard}").all().astype(np.int64) for name in ("sums", "pointers"))
+                    kinds, totals = np.diff(pointers), np.diff(sums[pointers])
+                    write_once(f"{model.folder}/probabilities-{length}-{shard}", _steps((np.diff(sums) - discount) / np.repeat(totals, kinds)).tobytes())
+                    write_once(f"{model.folder}/backoffs-{length}-{shard}", _steps(np.where(kinds > 0, discount * kinds / np.maximum(totals, 1), 1)).tobytes())
+            yield batch
+
+    spark.range(len(bases) - 1).mapInArrow(weigh, "id long").agg(F.count("id")).collect()  # one row
 
 
 def _alone(counts: np.ndarray, model: Model) -> np.ndarray:
@@ -232,15 +255,11 @@ def _successors(length: int, shard: int, keys: np.ndarray, model: Model) -> np.n
 
 
 def _weights(length: int, shard: int, keys: np.ndarray, places: np.ndarray, model: Model) -> tuple[np.ndarray, np.ndarray]:
-    """For ascending keys, the share of the context's successors that each has, and what is left for shorter contexts."""
-    context, of = np.unique((keys // np.uint64(model.words + 1)).astype(np.int64), return_inverse=True)
-    pointers = _level(f"{model.folder}/pointers-{length}-{shard}")
-    kinds = (pointers.at(context + 1) - pointers.at(context)).astype(np.int64)
-    totals = np.exp(mapped(f"{model.folder}/totals-{length}-{shard}", np.uint16)[context] * COUNT_STEP)
-    discount = model.levels[length - 1].discount
+    """For keys and their places, the stored probability of each after its context, and the weight of the shorter context."""
     share, seen = np.zeros(len(keys)), places >= 0
-    share[seen] = (np.exp(mapped(f"{model.folder}/counts-{length}-{shard}", np.uint16)[places[seen]] * COUNT_STEP) - discount) / totals[of[seen]]
-    return share, np.where(kinds > 0, discount * kinds / totals, 1)[of]
+    share[seen] = _from_steps(mapped(f"{model.folder}/probabilities-{length}-{shard}", np.uint16)[places[seen]])
+    contexts = (keys // np.uint64(model.words + 1)).astype(np.int64)
+    return share, _from_steps(mapped(f"{model.folder}/backoffs-{length}-{shard}", np.uint16)[contexts])
 
 
 def score(documents: DataFrame, model: Model) -> DataFrame:

@@ -88,6 +88,7 @@ def test_elias_fano_finds_every_value():
         values = np.array(values, np.uint64)
         coded = elias_fano.EliasFano(elias_fano.encode(values))
         assert (coded.at(np.arange(len(values))) == values).all()
+        assert (coded.all() == values).all()
         asked = np.unique(np.concatenate((values, values + np.uint64(1), rng.integers(0, 2**64, 500, np.uint64))))
         at = coded.find(asked)
         assert ((at >= 0) == np.isin(asked, values)).all()
@@ -157,7 +158,7 @@ def test_language_model_equals_brute_force(spark, order):
                              ngram_trie.train(spark.createDataFrame(rows({i: " ".join(t) for i, t in enumerate(learned)}), SCHEMA), order))
     for r in found.collect():
         padded = [None, *asked[r.doc_id], None]
-        assert r.score == pytest.approx(sum(np.log10(probability(tuple(padded[max(0, end - order) : end]))) for end in range(2, len(padded) + 1)), rel=2e-3)
+        assert r.score == pytest.approx(sum(np.log10(probability(tuple(padded[max(0, end - order) : end]))) for end in range(2, len(padded) + 1)), rel=5e-4)
 
 
 def test_preference_pairs_share_their_prompt(spark):
