@@ -30,14 +30,36 @@ for _kind, _bytes in enumerate((range(0x41, 0x5B), range(0x61, 0x7B), range(0x30
     _KINDS[list(_bytes)] = _kind
 _N_KINDS = int(_KINDS.max())
 _LAGS = (1, 2, 3, 8)
+_N_TRAITS = _N_KINDS + len(_LAGS) + 3
+# Words, and runs of three characters, are counted in this many hash buckets each.
+BUCKETS = 256
+# Buckets count for less than traits, so that a few labels do not tie the score to chance words.
+BUCKET_SCALE = 0.05
+
+
+def _bucket_shares(owner: np.ndarray, buckets: np.ndarray, passages: int) -> np.ndarray:
+    """For each passage, the share of its items that fall into each bucket."""
+    counts = np.bincount(owner * BUCKETS + buckets, minlength=passages * BUCKETS).reshape(passages, BUCKETS)
+    return (counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)).astype(np.float32)
+
+
+def _character_runs(raw: np.ndarray, begin: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The passage and bucket of every run of three characters, in lower case, that lies within one passage."""
+    first = int(begin[0]) if len(begin) else 0
+    small = np.where((raw >= 0x41) & (raw <= 0x5A), raw | 0x20, raw)[first:].astype(np.uint32)
+    owner = np.repeat(np.arange(len(begin)), np.diff(np.append(begin, len(raw))))[: max(0, len(small) - 2)]
+    within = np.arange(first, first + len(owner)) + 2 < stop[owner]
+    runs = (small[:-2] << np.uint32(16) | small[1:-1] << np.uint32(8) | small[2:])[within] * np.uint32(0x9E3779B1)
+    return owner[within], (runs >> np.uint32(24)).astype(np.int64) % BUCKETS
 
 
 def passage_features(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """A row of features for each passage, and where each text's passages start.
 
-    Features are the shares of kinds of characters, the mean length of words, the
-    shares of words that repeat one shortly before, and the passage's size.  A text
-    without words is one passage of zeros.
+    Features are traits (the shares of kinds of characters and of words that repeat one
+    shortly before, the mean length of words and the passage's size), then the shares of
+    its words and of its runs of three characters in each hash bucket.  A text without
+    words is one passage without any.
     """
     raw, starts, ends = word_spans(texts)
     hashes, bounds = word_hashes(texts, lower=True)
@@ -62,7 +84,8 @@ def passage_features(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         from_word = np.minimum(first + lag, last)  # pairs within the passage
         columns.append((same[last] - same[from_word]) / np.maximum(n, 1))
     columns += [np.log1p(size / np.maximum(n, 1)), np.log1p(n), n == 0]
-    return np.array(columns, np.float64).T, at
+    words = _bucket_shares(np.repeat(np.arange(at[-1]), n), (hashes % np.uint64(BUCKETS)).astype(np.int64), at[-1])
+    return np.hstack((np.array(columns, np.float32).T, words, _bucket_shares(*_character_runs(raw, begin, stop), at[-1]))), at
 
 
 class AttentionModel:
@@ -71,9 +94,11 @@ class AttentionModel:
     def __init__(self, features: np.ndarray, starts: np.ndarray, labels: np.ndarray, seed: int = 0) -> None:
         rng = np.random.default_rng(seed)
         self.mean, self.scale = features.mean(axis=0), features.std(axis=0) + 1e-3
+        self.scale[_N_TRAITS:] /= BUCKET_SCALE
         shapes = {"W": (features.shape[1], HIDDEN), "b": (HIDDEN,), "V": (HIDDEN, HIDDEN), "U": (HIDDEN, HIDDEN), "w": (HIDDEN,), "c": (HIDDEN,), "d": (1,)}
         self.weights = {k: rng.normal(0, 0.3, s) if len(s) > 1 or k in "wc" else np.zeros(s) for k, s in shapes.items()}
         moments = {k: (np.zeros(s), np.zeros(s)) for k, s in shapes.items()}
+        self.weights["W"][_N_TRAITS:] = 0
         step, sizes = 0, np.diff(starts)
         for _ in range(EPOCHS):
             for own in np.array_split(rng.permutation(len(labels)), max(1, len(labels) // 128)):
@@ -136,8 +161,7 @@ def fit(documents: DataFrame, labels: DataFrame) -> AttentionModel | None:
             .mapInArrow(encode, "doc_id long, quality int, features binary").toPandas().sort_values(["doc_id", "quality"]))
     if rows.empty:
         return None
-    n_features = _N_KINDS + len(_LAGS) + 3
-    bags = [np.frombuffer(f).reshape(-1, n_features) for f in rows["features"]]
+    bags = [np.frombuffer(f, np.float32).reshape(-1, _N_TRAITS + 2 * BUCKETS) for f in rows["features"]]
     return AttentionModel(np.concatenate(bags), np.cumsum([0, *map(len, bags)]), rows["quality"].to_numpy(float))
 
 

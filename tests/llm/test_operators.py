@@ -184,6 +184,56 @@ def test_quality_of_held_out_labels(spark, sf01):
     assert all(r.predicted == (r.score >= 0.7) and 0 <= r.score <= 1 for r in found)
 
 
+def test_quality_learns_from_wording_alone():
+    # Both kinds of made-up text have words of the same lengths and letters.
+    rng = random.Random(4)
+    kinds = [["".join(rng.sample("abcdefghijkl", 6)) for _ in range(40)] for _ in range(2)]
+    labels = np.array([i % 2 for i in range(600)], float)
+    texts = [" ".join(rng.choices(kinds[i % 2], k=rng.randrange(20, 200))).encode() for i in range(600)]
+    features, starts = quality.passage_features(texts)
+    model = quality.AttentionModel(features[: starts[400]], starts[:401], labels[:400])
+    scores = model.score(features[starts[400] :], starts[400:-1] - starts[400])
+    assert ((scores > 0.5) == labels[400:]).mean() > 0.95
+
+
+def test_passage_features_do_not_depend_on_neighbours():
+    texts = [b"", b"One two  three", b" ", "naïve Straße\n".encode(), b"ab", b"word " * 500, b"x" * 3000]
+    together, starts = quality.passage_features(texts)
+    for k, text in enumerate(texts):
+        alone, _ = quality.passage_features([text])
+        assert np.array_equal(alone, together[starts[k] : starts[k + 1]])
+
+
+def test_quality_model_equals_plain_loops():
+    rng = np.random.default_rng(3)
+    n_features = quality.passage_features([b""])[0].shape[1]
+    features, starts, labels = rng.normal(size=(9, n_features)), np.array([0, 2, 3, 9]), np.array([1.0, 0.0, 1.0])
+    model = quality.AttentionModel(features, starts, labels)
+    p = model.weights
+
+    def plain() -> np.ndarray:
+        scores = []
+        for a, b in zip(starts[:-1], starts[1:], strict=True):
+            codes, weights = [], []
+            for row in features[a:b]:
+                code = np.tanh(np.clip((row - model.mean) / model.scale, -8, 8) @ p["W"] + p["b"])
+                codes.append(code)
+                weights.append(np.exp((np.tanh(code @ p["V"]) / (1 + np.exp(-code @ p["U"]))) @ p["w"]))
+            bag = sum(w * c for w, c in zip(weights, codes, strict=True)) / sum(weights)
+            scores.append(1 / (1 + np.exp(-(bag @ p["c"] + p["d"][0]))))
+        return np.array(scores)
+
+    assert np.allclose(model.score(features, starts[:-1]), plain())
+    for name, gradient in model._gradients(features, starts[:-1], labels).items():
+        for at in rng.integers(0, p[name].size, 5).tolist():
+            losses = []
+            for step in (1e-5, -1e-5):
+                p[name].flat[at] += step
+                losses.append(-np.log(np.where(labels == 1, plain(), 1 - plain())).mean())
+                p[name].flat[at] -= step
+            assert (losses[0] - losses[1]) / 2e-5 == pytest.approx(gradient.flat[at], abs=1e-6, rel=1e-3)
+
+
 def test_quality_of_odd_texts_and_no_labels(spark, documents, texts):
     labels = spark.createDataFrame([(None, 1, 0), (1, None, 0)], "doc_id long, quality int, toxic int")
     found = quality.score_quality(documents, labels).collect()
