@@ -1,78 +1,151 @@
 """Delimited text read in parallel although quoted fields hold line breaks.
 
-Files are read line by line over all tasks.  An odd number of quotes before a line means
-that it begins inside a quoted field.  Counts per task give that number for each task's
-first line, so every line is joined to the record it belongs to however the files are cut.
+Each task reads a range of a file, line by line.  An odd number of quotes before a range
+means that it begins inside a quoted field.  Counting the quotes of all ranges first tells
+every task how its range begins, so it can join the lines of its records as it reads them.
+Only records that two ranges share are put together afterwards.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staffscope.session import work_dir
 
+RANGE = ["file", "start", "size"]
+
 
-def _earlier_blocks() -> WindowSpec:
-    """All blocks of a file before this one; a file has one for each range that a task read."""
-    return Window.partitionBy("block.file").orderBy("block.start").rowsBetween(Window.unboundedPreceding, -1)
+def _reader(spark: SparkSession) -> SparkSession:
+    """A session that cuts files into the same ranges each time, whatever changes in ``spark`` or its cluster."""
+    reader = spark.newSession()
+    for name in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"):
+        reader.conf.set(name, spark.conf.get(name))
+    reader.conf.set("spark.sql.files.minPartitionNum", spark.conf.get("spark.sql.files.minPartitionNum", None) or str(spark.sparkContext.defaultParallelism))
+    return reader
 
 
 def stored_lines(spark: SparkSession, path: str, folder: str | None = None) -> DataFrame:
-    """``file, block, line, number, quotes, quotes_before``: every line without its line feed, numbered within its file from 0.
+    """Every line of a file or folder, without its line feed, with its ``number`` within its ``file`` from 0.
 
-    ``quotes_before`` counts the quotes before the line's block, the range of the file that a task read.
-    The lines are stored, below ``folder`` if given, since blocks hold only while the files are cut in the same way.
+    ``position`` numbers the lines of all files together, in the order of their names; there only
+    the first file's header counts, and that of others is null.  ``inside`` tells whether the range
+    of the file that a task reads begins within quotes, and ``cut`` whether it begins or ends there.
+    What is known of the ranges is stored, in ``folder`` if given.
     """
-    block = F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"), F.col("_metadata.file_size").alias("size"))
     quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
-    folder = folder or work_dir(spark, "lines")
-    (spark.read.option("lineSep", "\n").text(path)
-     .select(block.alias("block"), F.col("value").alias("line"), quotes.alias("quotes"), F.monotonically_increasing_id().alias("place")).write.parquet(folder))
-    lines = spark.read.parquet(folder)
-    counts = lines.groupBy("block").agg(F.count("*").alias("n"), F.min("place").alias("first"), F.sum("quotes").alias("quotes"))
-    before = {name: F.coalesce(F.sum(name).over(_earlier_blocks()), F.lit(0)) for name in ("n", "quotes")}
-    blocks = counts.select(F.col("block").alias("of"), (before["n"] - F.col("first")).alias("offset"), before["quotes"].alias("quotes_before"))
-    return lines.join(F.broadcast(blocks), F.col("block") == F.col("of")).select(
-        F.col("block.file").alias("file"), "block", "line", (F.col("place") + F.col("offset")).alias("number"), "quotes", "quotes_before")
+    lines = _reader(spark).read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"), F.col("_metadata.file_size").alias("size"),
+        F.col("value").alias("line"), quotes.alias("quotes"), F.monotonically_increasing_id().alias("place"))
+    counts = lines.groupBy(*RANGE).agg(F.count("*").alias("n"), F.min("place").alias("first"), F.sum("quotes").alias("quotes"))
+    every, own = Window.orderBy("file", "start"), Window.partitionBy("file").orderBy("start")  # one row for each range
+    number, total, quotes = (F.coalesce(F.sum(c).over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)) for c, w in (("n", own), ("n", every), ("quotes", own)))
+    files = F.dense_rank().over(Window.orderBy("file")) - 1
+    inside, ends_inside = quotes % 2 == 1, (quotes + F.col("quotes")) % 2 == 1
+    folder = folder or work_dir(spark, "ranges")
+    counts.select(F.col("file").alias("f"), F.col("start").alias("s"), F.col("size").alias("z"), (number - F.col("first")).alias("in_file"), (total - files - F.col("first")).alias("in_all"),
+                  (files == 0).alias("leads"), inside.alias("inside"), (inside | ends_inside).alias("cut")).write.parquet(folder)
+    known = spark.read.parquet(folder)
+    same = (F.col("file") == F.col("f")) & (F.col("start") == F.col("s")) & (F.col("size") == F.col("z"))
+    number = F.coalesce(F.col("place") + F.col("in_file"), F.raise_error(F.concat(F.lit("changed while it was read: "), "file")).cast("bigint"))
+    return F.broadcast(known).join(lines, same, "right").select(
+        *RANGE, "line", number.alias("number"), "quotes", "inside", "cut",
+        F.when(F.col("leads") | (F.col("place") + F.col("in_file") > 0), F.col("place") + F.col("in_all")).alias("position"))
+
+
+def _fingerprint(number: str) -> Column:
+    """128 bits that all numbered lines and their numbers determine, followed by the size of their text."""
+    marks = [F.bit_xor(F.when(F.col(number).isNotNull(), F.xxhash64(F.lit(seed), number, "line"))) for seed in ("a", "b")]
+    size = F.sum(F.when(F.col("number") == 0, F.col("size")).otherwise(0) - F.when(F.col(number).isNull(), F.octet_length("line") + 1).otherwise(0))
+    return F.concat_ws("-", *(F.lpad(F.hex(m), 16, "0") for m in marks), size.cast("string")).alias("fingerprint")
 
 
 def fingerprints(lines: DataFrame) -> DataFrame:
-    """``file, fingerprint`` for every file with lines: the same for the same content, whatever its name.
+    """``file, fingerprint`` for every file with lines: the same for the same content, whatever its name."""
+    return lines.groupBy("file").agg(_fingerprint("number"))
+
+
+def joint_fingerprint(lines: DataFrame) -> str:
+    """The fingerprint of all files as one: the same however their rows are dealt out to headed files."""
+    return lines.agg(_fingerprint("position")).first().fingerprint
+
 
-    It is 128 bits that all lines and their numbers determine, followed by the size of the file.
+def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join lines, which come in order, to the records of their range.
+
+    ``opens`` is null for a whole record.  For a piece of a record that another range
+    shares, it tells whether the record begins with that piece.
     """
-    marks = [F.bit_xor(F.xxhash64(F.lit(seed), "number", "line")) for seed in ("a", "b")]
-    return lines.groupBy("file").agg(F.concat_ws("-", *(F.lpad(F.hex(m), 16, "0") for m in marks), F.max("block.size").cast("string")).alias("fingerprint"))
+    names = ["file", "number", "position", "record", "opens"]
+    held: list[pa.RecordBatch] = []  # lines of a record that has not ended
+    last, inside, begun = None, False, True
+
+    def joined(lines: pa.RecordBatch, ends: np.ndarray, opens: list[bool | None]) -> pa.RecordBatch:
+        """Records that end before the line numbers ``ends``."""
+        starts = pa.array(np.concatenate([[0], ends[:-1]]), pa.int64())
+        texts = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), lines["line"].slice(0, int(ends[-1])))
+        firsts = [lines[c].take(starts) for c in names[:3]]
+        return pa.RecordBatch.from_arrays([*firsts, pc.binary_join(texts, "\n"), pa.array(opens, pa.bool_())], names)
+
+    def piece() -> pa.RecordBatch:
+        lines = pa.concat_batches(held)
+        return joined(lines, np.array([lines.num_rows]), [begun])
+
+    for batch in batches:
+        file, start = batch["file"], batch["start"].to_numpy()
+        new = np.flatnonzero((start[1:] != start[:-1]) | pc.not_equal(file[1:], file[:-1]).to_numpy(zero_copy_only=False)) + 1
+        for low, high in zip([0, *new], [*new, batch.num_rows], strict=True):
+            if low == high:
+                continue
+            lines = batch.slice(low, high - low)
+            if (key := (lines["file"][0], lines["start"][0])) != last:
+                if held:
+                    yield piece()
+                last, held, inside = key, [], lines["inside"][0].as_py()
+                begun = not inside
+            odd = (np.cumsum(lines["quotes"].to_numpy()) + inside) % 2
+            inside, ends = bool(odd[-1]), np.flatnonzero(odd == 0) + 1
+            if len(ends):
+                before = sum(h.num_rows for h in held)
+                whole = pa.concat_batches([*held, lines])
+                yield joined(whole, ends + before, [None if begun else False, *[None] * (len(ends) - 1)])
+                held, begun = [], True
+                lines = lines.slice(int(ends[-1]))
+            if lines.num_rows:
+                held.append(lines)
+    if held:
+        yield piece()
 
 
 def records(lines: DataFrame) -> DataFrame:
-    """``file, number, record``: the records of every file, with the number of their first line.
+    """``file, number, position, record``: the records of every file, numbered as their first line.
 
     Records end at line ends outside quotes, which are not part of them; lines that are empty there are left out.
     """
-    order = Window.partitionBy("block").orderBy("number")
-    so_far = F.coalesce(F.sum("quotes").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)) + F.col("quotes_before")
-    told = lines.withColumn("inside", so_far % 2 == 1)
-    alone = ~F.col("inside") & (F.col("quotes") % 2 == 0)
-    single = told.where(alone).select("file", "number", F.regexp_replace("line", "\r$", "").alias("record")).where("record != ''")
-    # What is left are records of several lines.  Each belongs to the last line before it that opened one, in its own block or an earlier one.
-    parts = told.where(~alone)
-    opened = F.max(F.when(~F.col("inside"), F.col("number")))
-    carried = parts.groupBy("block").agg(opened.alias("last")).select(F.col("block").alias("of"), F.max("last").over(_earlier_blocks()).alias("carried"))
-    parts = parts.withColumn("opened", opened.over(order)).join(F.broadcast(carried), F.col("block") == F.col("of"))
-    joined = (parts.groupBy("file", F.coalesce("opened", "carried").alias("first")).agg(F.array_sort(F.collect_list(F.struct("number", "line"))).alias("parts"))
-              .select("file", F.col("first").alias("number"), F.regexp_replace(F.array_join("parts.line", "\n"), "\r$", "").alias("record")))
-    return single.union(joined)
-
-
-def parsed_records(lines: DataFrame, columns: list[str], delimiter: str = ",", mode: str = "PERMISSIVE") -> DataFrame:
+    def read(some: DataFrame) -> DataFrame:
+        return some.select("file", "start", "number", "position", "line", F.col("quotes").cast("bigint"), "inside") \
+            .mapInArrow(_joined, "file string, number bigint, position bigint, record string, opens boolean")
+
+    pieces = read(lines.where("cut")).where("opens is not null")
+    first = F.max(F.when(F.col("opens"), F.struct("number", "position"))).over(Window.partitionBy("file").orderBy("number"))
+    shared = pieces.withColumn("first", first).groupBy("file", "first").agg(F.array_sort(F.collect_list(F.struct("number", "record"))).alias("parts")) \
+        .select("file", "first.number", "first.position", F.array_join("parts.record", "\n").alias("record"))
+    every = read(lines).where("opens is null").drop("opens").union(shared)
+    return every.withColumn("record", F.regexp_replace("record", "\r$", "")).where("record != ''")
+
+
+def parsed_records(lines: DataFrame, columns: list[str], delimiter: str = ",", mode: str = "PERMISSIVE", order: str = "number") -> DataFrame:
     """The data rows of headed files as text columns, in the order of ``number`` within a ``file``.
 
-    Null is an empty field without quotes.  The first record of each file is its header.
+    With the order "position", ``number`` goes on from file to file.  Null is an empty field without quotes.  The first record of each file is its header.
     With the mode "FAILFAST", a record of another width than the header stops the job.
     """
     schema = ", ".join(f"`{c}` string" for c in columns)
     options = {"sep": delimiter, "escape": '"', "nullValue": "\u0000", "mode": mode, "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "maxCharsPerColumn": "-1"}
     row: Column = F.from_csv(F.col("record"), schema, options)
-    return records(lines).where("number > 0").select("file", "number", row.alias("row")).select("file", "number", "row.*")
+    return records(lines).where("number > 0").select("file", F.col(order).alias("number"), row.alias("row")).select("file", "number", "row.*")

@@ -43,3 +43,12 @@ def test_fingerprints_tell_contents_apart(spark, tmp_path):
         (tmp_path / name).write_bytes(text.encode())
     marks = {r.file.rsplit("/", 1)[1]: r.fingerprint for r in fingerprints(stored_lines(spark, str(tmp_path))).collect()}
     assert marks.pop("copy") == marks["a"] and len(set(marks.values())) == len(texts) - 1
+
+
+def test_lines_are_not_stored_again(spark, tmp_path):
+    random.seed(3)
+    text = "a,b\n" + "".join(f'{n},"{random.randbytes(40).hex()}\n{random.randbytes(40).hex()}"\n' for n in range(5000))
+    (tmp_path / "a.csv").write_text(text)
+    rows = parsed_records(stored_lines(spark, str(tmp_path / "a.csv"), f"{tmp_path}/known"), ["a", "b"])
+    assert rows.count() == 5000
+    assert sum(f.stat().st_size for f in (tmp_path / "known").iterdir()) < len(text) / 20
