@@ -24,7 +24,7 @@ from staffscope.operators.upsert import read_if_exists
 from staffscope.session import work_dir
 from staffscope.sources import table_store
 from staffscope.sources.csv import NULL_TOKENS, MissingColumnsError, header_columns, read_typed_csv
-from staffscope.sources.records import fingerprints, parsed_records, stored_lines
+from staffscope.sources.records import joint_fingerprint, parsed_records, stored_lines
 from staffscope.sources.tables import INPUT_TABLES
 
 INBOX_COLUMNS = ["id", "employee_code", "assessment_type", "assessment_date", "raw_data", "processed", "created_at"]
@@ -71,7 +71,7 @@ def file_rows(lines: DataFrame, columns: list[str], assessment_type: str, code_c
     if missing:
         raise MissingColumnsError(f"Missing required columns: {', '.join(missing)}")
     names = [f"_{n}" for n in range(len(columns))]
-    rows = parsed_records(lines, names).select(F.col("number").alias(LINE), *[F.col(n).alias(c) for n, c in zip(names, columns, strict=True)])
+    rows = parsed_records(lines, names, order="position").select(F.col("number").alias(LINE), *[F.col(n).alias(c) for n, c in zip(names, columns, strict=True)])
     return staged_rows(rows, assessment_type, code_column, date_column)
 
 
@@ -99,15 +99,14 @@ def append_once(rows: DataFrame, key: str, inbox_path: str) -> DataFrame:
 
 def take_in_file(spark: SparkSession, inbox_path: str, path: str, assessment_type: str, code_column: str = "employee_code",
                  date_column: str = "assessment_date") -> tuple[int, bool]:
-    """Stage one file, or a folder of them as one; the number of rows staged, and whether its content was staged before."""
-    columns, copy = header_columns(spark, path), work_dir(spark, "staged-lines")
-    lines = stored_lines(spark, path, copy)
+    """Stage one file, or a folder of headed files as one, in the order of their names; the number of rows staged, and whether its content was staged before."""
+    columns, ranges = header_columns(spark, path), work_dir(spark, "staged-ranges")
+    lines = stored_lines(spark, path, ranges)
     rows = file_rows(lines, columns, assessment_type, code_column, date_column)
-    prints = sorted(r.fingerprint for r in fingerprints(lines).select("fingerprint").collect())
-    key = hashlib.sha256(json.dumps([assessment_type, code_column, date_column, *prints]).encode()).hexdigest()
+    key = hashlib.sha256(json.dumps([assessment_type, code_column, date_column, joint_fingerprint(lines)]).encode()).hexdigest()
     repeated = bool(table_store.file_names(spark, f"{inbox_path}/file={key}"))
     count = 0 if repeated else append_once(rows, key, inbox_path).count()
-    folder, files = table_store.hadoop_path(spark, copy)
+    folder, files = table_store.hadoop_path(spark, ranges)
     files.delete(folder, True)  # made above
     return count, repeated
 

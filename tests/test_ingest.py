@@ -161,3 +161,19 @@ def test_unreadable_table_is_not_taken_for_a_missing_one(spark):
         file.write(b"no table")  # deliberately corrupt
     with pytest.raises(Exception, match="part-0"):
         read_if_exists(spark, folder)
+
+
+def _parts(folder, rows: list[str], size: int) -> str:
+    """Headed parts of ``size`` rows each."""
+    folder.mkdir()
+    for n in range(0, len(rows), size):
+        (folder / f"part-{n:03d}.csv").write_text("\n".join(["employee_code,assessment_date,hope", *rows[n:n + size]]) + "\n")
+    return str(folder)
+
+
+def test_a_file_delivered_again_in_other_parts_is_recognised(spark, tmp_path):
+    rows = [f"EMP{n},2024-01-02,{n % 6}" for n in range(20)]  # made up for the test
+    files = [("PsyCap", n, _parts(tmp_path / str(n), own, size), "PsyCap")
+             for n, own, size in ((1, rows, 7), (2, rows, 20), (3, [*rows, rows[0]], 7), (4, rows[::-1], 7))]
+    got = staging.take_in_deliveries(spark, f"{tmp_path}/inbox", files).orderBy("delivery").collect()
+    assert [(r.outcome, r.rows_staged) for r in got] == [("staged", 20), ("repeated", 0), ("staged", 21), ("staged", 20)]
