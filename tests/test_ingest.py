@@ -171,6 +171,14 @@ def _parts(folder, rows: list[str], size: int) -> str:
     return str(folder)
 
 
+def test_parts_of_a_file_are_staged_in_order_under_ids_of_their_own(spark, tmp_path):
+    rows = [f"EMP{n},2024-01-02,{n % 6}" for n in range(20)]  # made up for the test
+    inbox = f"{tmp_path}/inbox"
+    assert staging.take_in_file(spark, inbox, _parts(tmp_path / "a", rows, 7), "PsyCap") == (20, False)
+    staged = spark.read.parquet(inbox).orderBy("id").collect()
+    assert [r.employee_code for r in staged] == [f"EMP{n}" for n in range(20)] and len({r.id for r in staged}) == 20
+
+
 def test_a_file_delivered_again_in_other_parts_is_recognised(spark, tmp_path):
     rows = [f"EMP{n},2024-01-02,{n % 6}" for n in range(20)]  # made up for the test
     files = [("PsyCap", n, _parts(tmp_path / str(n), own, size), "PsyCap")
