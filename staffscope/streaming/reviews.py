@@ -10,7 +10,7 @@ batch has changed nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffscope.plans.performance import (MART_COLUMNS, PARTITION_KEYS, attach_employees, kept_reviews,
@@ -34,6 +34,19 @@ class MartStore:
         return self.tables.read(spark, "mart")
 
 
+def _is_touched() -> list[Column]:
+    return [F.col(k).eqNullSafe(F.col(f"t_{k}")) for k in PARTITION_KEYS]
+
+
+def reviews_to_place(new: DataFrame, earlier: DataFrame | None, touched: DataFrame) -> DataFrame:
+    """The new reviews, and the earlier ones of the ``touched`` department-weeks.
+
+    New reviews touch their own department-weeks, so they need no comparison.
+    """
+    new = new.select(*REVIEW_COLUMNS)
+    return new if earlier is None else new.unionByName(earlier.join(touched, _is_touched(), "left_semi").select(*REVIEW_COLUMNS))
+
+
 def refresh_batch(spark: SparkSession, store: MartStore, batch: DataFrame, batch_id: int,
                   staged_employees: DataFrame) -> None:
     tables = store.tables
@@ -46,14 +59,12 @@ def refresh_batch(spark: SparkSession, store: MartStore, batch: DataFrame, batch
     weeks = {name.split("_")[0] for name in arrived}
     # A repeated batch takes the place of its own earlier reviews.
     earlier = tables.read(spark, "reviews", lambda name: name.split("_")[0] in weeks and name not in arrived)
-    stored = new if earlier is None else new.unionByName(earlier.drop("part"))
-    touched = new.select(*[F.col(k).alias(f"t_{k}") for k in PARTITION_KEYS]).distinct()
-    cond = [F.col(k).eqNullSafe(F.col(f"t_{k}")) for k in PARTITION_KEYS]
-    to_recompute = stored.join(touched, cond, "left_semi").select(*REVIEW_COLUMNS)
-    placed = attach_employees(review_placements(to_recompute), staged_employees).select(*STREAM_MART_COLUMNS)
+    # At most one row for each department and week, sent to all tasks so that reviews stay where they are read.
+    touched = F.broadcast(new.select(*[F.col(k).alias(f"t_{k}") for k in PARTITION_KEYS]).distinct())
+    placed = attach_employees(review_placements(reviews_to_place(new, earlier, touched)), staged_employees).select(*STREAM_MART_COLUMNS)
     mart = tables.read(spark, "mart", weeks.__contains__)
     if mart is not None:
-        placed = placed.unionByName(mart.join(touched, cond, "left_anti").select(*STREAM_MART_COLUMNS))
+        placed = placed.unionByName(mart.join(touched, _is_touched(), "left_anti").select(*STREAM_MART_COLUMNS))
     tables.commit(spark, {"reviews": arrived, "mart": tables.write_by(placed, "mart", "review_week")})
 
 

@@ -1,3 +1,4 @@
+import datetime as dt
 import os
 import random
 import tempfile
@@ -104,3 +105,12 @@ def test_file_stream_stages_and_loads_once(spark):
                                                     max_files_per_trigger=1)
     assert spark.read.parquet(inbox).count() == 4
     assert {(r.assessment_type, r.outcome): r.rows for r in again.collect()} == summary
+
+
+def test_new_reviews_are_placed_without_moving_them_first(spark):
+    given = spark.createDataFrame([(1, 1, dt.date(2024, 1, 2), 3.0, 5, dt.date(2024, 1, 1)), (2, 1, dt.date(2024, 1, 9), 4.0, None, dt.date(2024, 1, 8))],
+                                    "review_id long, employee_id long, review_date date, overall_rating double, department_id long, review_week date")
+    touched = given.where("review_id = 2").selectExpr("department_id t_department_id", "review_week t_review_week").distinct()
+    alone = reviews.reviews_to_place(given, None, touched)
+    assert "Exchange" not in alone._jdf.queryExecution().executedPlan().toString() and alone.count() == 2
+    assert sorted(r.review_id for r in reviews.reviews_to_place(given.where("review_id = 2"), given, touched).collect()) == [2, 2]
