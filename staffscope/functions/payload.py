@@ -60,5 +60,5 @@ def finite_number(text: Column) -> Column:
     """Text as a double, or NULL when it is no decimal number."""
     value = text.try_cast("double")
     # The cast also takes "1.5d", "1.5f" and hexadecimal text.
-    decimal = ~F.lower(F.right(F.rtrim(text), F.lit(1))).isin("d", "f") & ~F.contains(F.lower(text), F.lit("x"))
-    return F.when(value.isNotNull() & ~F.isnan(value) & (F.abs(value) != F.lit(float("inf"))) & decimal, value)
+    decimal = ~text.rlike(r"[dDfF] *\z|[xX]")
+    return F.when((F.abs(value) < F.lit(float("inf"))) & decimal, value)  # NaN counts as larger than infinity

@@ -3,7 +3,8 @@
 Each task reads a range of a file, line by line.  An odd number of quotes before a range
 means that it begins inside a quoted field.  Counting the quotes of all ranges first tells
 every task how its range begins, so it can join the lines of its records as it reads them.
-Only records that two ranges share are put together afterwards.
+Only records that two ranges share are put together afterwards.  Ranges without line breaks
+in quotes need none of this: there each line is a record.
 """
 
 from __future__ import annotations
@@ -35,26 +36,30 @@ def stored_lines(spark: SparkSession, path: str, folder: str | None = None) -> D
 
     ``position`` numbers the lines of all files together, in the order of their names; there only
     the first file's header counts, and that of others is null.  ``inside`` tells whether the range
-    of the file that a task reads begins within quotes, and ``cut`` whether it begins or ends there.
+    of the file that a task reads begins within quotes, ``cut`` whether it begins or ends there, and
+    ``broken`` whether it has line breaks within quotes.
     What is known of the ranges is stored, in ``folder`` if given.
     """
     quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
     lines = _reader(spark).read.option("lineSep", "\n").text(path).select(
         F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"), F.col("_metadata.file_size").alias("size"),
         F.col("value").alias("line"), quotes.alias("quotes"), F.monotonically_increasing_id().alias("place"))
-    counts = lines.groupBy(*RANGE).agg(F.count("*").alias("n"), F.min("place").alias("first"), F.sum("quotes").alias("quotes"))
+    counts = lines.groupBy(*RANGE).agg(F.count("*").alias("n"), F.min("place").alias("first"), F.sum("quotes").alias("quotes"), (F.count_if(F.col("quotes") % 2 == 1) > 0).alias("odd"))
     every, own = Window.orderBy("file", "start"), Window.partitionBy("file").orderBy("start")  # one row for each range
     number, total, quotes = (F.coalesce(F.sum(c).over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)) for c, w in (("n", own), ("n", every), ("quotes", own)))
     files = F.dense_rank().over(Window.orderBy("file")) - 1
     inside, ends_inside = quotes % 2 == 1, (quotes + F.col("quotes")) % 2 == 1
     folder = folder or work_dir(spark, "ranges")
     counts.select(F.col("file").alias("f"), F.col("start").alias("s"), F.col("size").alias("z"), (number - F.col("first")).alias("in_file"), (total - files - F.col("first")).alias("in_all"),
-                  (files == 0).alias("leads"), inside.alias("inside"), (inside | ends_inside).alias("cut")).write.parquet(folder)
+                  (files == 0).alias("leads"), inside.alias("inside"), (inside | ends_inside).alias("cut"), (inside | F.col("odd")).alias("broken")).write.parquet(folder)
     known = spark.read.parquet(folder)
+    found = known.agg(F.bool_or("cut").alias("cut"), F.bool_or("broken").alias("broken")).first()
+    # Where no range has such lines, a constant saves readers the search for them.
+    cut, broken = ((F.col(c) if found[c] else F.lit(False)).alias(c) for c in ("cut", "broken"))
     same = (F.col("file") == F.col("f")) & (F.col("start") == F.col("s")) & (F.col("size") == F.col("z"))
     number = F.coalesce(F.col("place") + F.col("in_file"), F.raise_error(F.concat(F.lit("changed while it was read: "), "file")).cast("bigint"))
     return F.broadcast(known).join(lines, same, "right").select(
-        *RANGE, "line", number.alias("number"), "quotes", "inside", "cut",
+        *RANGE, "line", number.alias("number"), "quotes", "inside", cut, broken,
         F.when(F.col("leads") | (F.col("place") + F.col("in_file") > 0), F.col("place") + F.col("in_all")).alias("position"))
 
 
@@ -135,8 +140,13 @@ def records(lines: DataFrame) -> DataFrame:
     first = F.max(F.when(F.col("opens"), F.struct("number", "position"))).over(Window.partitionBy("file").orderBy("number"))
     shared = pieces.withColumn("first", first).groupBy("file", "first").agg(F.array_sort(F.collect_list(F.struct("number", "record"))).alias("parts")) \
         .select("file", "first.number", "first.position", F.array_join("parts.record", "\n").alias("record"))
-    every = read(lines).where("opens is null").drop("opens").union(shared)
-    return every.withColumn("record", F.regexp_replace("record", "\r$", "")).where("record != ''")
+    # A line of an unknown range stays, so that it stops the job.  The text itself depends on the condition,
+    # as Spark may test what a later filter asks of it before other lines are left out.
+    alone = ~F.coalesce("broken", F.lit(False))
+    whole = lines.where(alone).select("file", "number", "position", F.when(alone, F.col("line")).alias("record"))
+    every = whole.union(read(lines.where("broken")).where("opens is null").drop("opens")).union(shared)
+    ended = F.when(F.contains("record", F.lit("\r")), F.regexp_replace("record", "\r$", "")).otherwise(F.col("record"))
+    return every.withColumn("record", ended).where("record != ''")
 
 
 def parsed_records(lines: DataFrame, columns: list[str], delimiter: str = ",", mode: str = "PERMISSIVE", order: str = "number") -> DataFrame:
@@ -147,5 +157,5 @@ def parsed_records(lines: DataFrame, columns: list[str], delimiter: str = ",", m
     """
     schema = ", ".join(f"`{c}` string" for c in columns)
     options = {"sep": delimiter, "escape": '"', "nullValue": "\u0000", "mode": mode, "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "maxCharsPerColumn": "-1"}
-    row: Column = F.from_csv(F.col("record"), schema, options)
+    row: Column = F.from_csv(F.when(F.col("number") > 0, F.col("record")), schema, options)  # never a header, also for later filters
     return records(lines).where("number > 0").select("file", F.col(order).alias("number"), row.alias("row")).select("file", "number", "row.*")

@@ -16,7 +16,7 @@ import hashlib
 import json
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffscope.functions.payload import ASSESSMENT_KEYS, finite_number
@@ -37,32 +37,26 @@ def staged_rows(raw: DataFrame, assessment_type: str, code_column: str, date_col
     Instead of ids they have a ``position``: the number of their line where that is known, or the order of ``raw``.
     """
     numeric = set(ASSESSMENT_KEYS.get(assessment_type, []))
-    fields = []
+    names = [c for c in raw.columns if c not in (code_column, date_column, LINE)]
     position = F.col(f"`{LINE}`") if LINE in raw.columns else F.monotonically_increasing_id()
-    for c in raw.columns:
-        if c in (code_column, date_column, LINE):
-            continue
-        value = F.col(f"`{c}`")
-        value = F.when(F.btrim(value) != "", value)
-        written = _json_value(value)
+    # Fields are columns of their own first: what is built from them repeats its inputs, which would be computed each time.
+    filled = raw.select(F.col(f"`{code_column}`").alias("code"), F.col(f"`{date_column}`").alias("date"), position.alias("position"),
+                        *[F.when(F.btrim(f"`{c}`") != "", F.col(f"`{c}`")).alias(f"_{n}") for n, c in enumerate(names)])
+    fields = []
+    for n, c in enumerate(names):
+        text = F.col(f"_{n}")
         if c in numeric:  # text that is no number stays as it is
-            written = F.coalesce(_json_value(finite_number(value)), written)
-        fields.append(F.concat(F.lit(f"{json.dumps(c, ensure_ascii=False)}:"), written))
+            text = F.coalesce(finite_number(text).cast("variant"), text.cast("variant"))
+        fields.append(text.alias(c))
     # Empty fields are NULL here and are omitted from the payload.
-    payload = F.concat(F.lit("{"), F.array_join(F.array(*fields), ","), F.lit("}")) if fields else F.lit("{}")
-    return raw.select(
-        F.col(f"`{code_column}`").alias("employee_code"),
+    payload = F.to_json(F.struct(*fields), {"ignoreNullFields": "true"}) if fields else F.lit("{}")
+    return filled.select(
+        F.col("code").alias("employee_code"),
         F.lit(assessment_type).alias("assessment_type"),
-        F.col(f"`{date_column}`").try_cast("date").alias("assessment_date"),
+        F.col("date").try_cast("date").alias("assessment_date"),
         payload.alias("raw_data"),
         F.lit(False).alias("processed"),
-        F.current_timestamp().cast("timestamp_ntz").alias("created_at"), position.alias("position"))
-
-
-def _json_value(value: Column) -> Column:
-    """A value as JSON text, or NULL."""
-    listed = F.to_json(F.array(value))
-    return F.when(value.isNotNull(), F.substring(listed, F.lit(2), F.length(listed) - 2))
+        F.current_timestamp().cast("timestamp_ntz").alias("created_at"), "position")
 
 
 def file_rows(lines: DataFrame, columns: list[str], assessment_type: str, code_column: str, date_column: str) -> DataFrame:

@@ -185,3 +185,11 @@ def test_a_file_delivered_again_in_other_parts_is_recognised(spark, tmp_path):
              for n, own, size in ((1, rows, 7), (2, rows, 20), (3, [*rows, rows[0]], 7), (4, rows[::-1], 7))]
     got = staging.take_in_deliveries(spark, f"{tmp_path}/inbox", files).orderBy("delivery").collect()
     assert [(r.outcome, r.rows_staged) for r in got] == [("staged", 20), ("repeated", 0), ("staged", 21), ("staged", 20)]
+
+
+def test_staged_fields_are_computed_once(spark):
+    raw = spark.createDataFrame([("EMP1", "2024-01-02", "4.50", "1.5d", " ", 'a "b"]')], "employee_code string, assessment_date string, hope string, optimism string, resilience string, note string")
+    rows = staging.staged_rows(raw, "PsyCap", "employee_code", "assessment_date")
+    assert rows.first().raw_data == '{"hope":4.5,"optimism":"1.5d","note":"a \\"b\\"]"}'
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("as double") <= 2 * 3  # three numeric fields, each in a condition and its result

@@ -52,3 +52,12 @@ def test_lines_are_not_stored_again(spark, tmp_path):
     rows = parsed_records(stored_lines(spark, str(tmp_path / "a.csv"), f"{tmp_path}/known"), ["a", "b"])
     assert rows.count() == 5000
     assert sum(f.stat().st_size for f in (tmp_path / "known").iterdir()) < len(text) / 20
+
+
+def test_files_without_line_breaks_in_quotes_are_read_once(spark, tmp_path):
+    (tmp_path / "plain.csv").write_text('a,b\r\n1,"x, ""y"""\r\n\r\n2,\r\n')
+    (tmp_path / "broken.csv").write_text('a,b\n1,"x\ny"\n')
+    plain, broken = (parsed_records(stored_lines(spark, f"{tmp_path}/{name}.csv"), ["a", "b"]) for name in ("plain", "broken"))
+    assert [(r.number, r.a, r.b) for r in plain.orderBy("number").collect()] == [(1, "1", 'x, "y"'), (3, "2", None)]
+    assert [(r.number, r.a, r.b) for r in broken.collect()] == [(1, "1", "x\ny")]
+    assert plain._jdf.queryExecution().executedPlan().toString().count("FileScan text") == 1
