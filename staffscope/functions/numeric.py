@@ -20,7 +20,12 @@ from pyspark.sql import functions as F
 
 def round_like_python(col: Column, places: int = 2) -> Column:
     pattern = "0." + "0" * places if places > 0 else "0"
-    return F.call_function("format_number", col, F.lit(pattern)).cast("double")
+    exact = F.call_function("format_number", col, F.lit(pattern)).cast("double")
+    # Formatting is slow.  Away from ties the scaled value, off by less than 2e-7, has the same nearest integer.
+    scale = F.lit(float(10 ** places))
+    scaled = col * scale
+    clear = (F.abs(scaled) < 1e9) & (F.abs(F.abs(scaled - F.rint(scaled)) - 0.5) > 1e-6)
+    return F.when(clear, F.rint(scaled) / scale).otherwise(exact)
 
 
 def round_half_up(col: Column, places: int) -> Column:

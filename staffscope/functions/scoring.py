@@ -73,7 +73,7 @@ def _normal_cdf_estimate(z: Column) -> Column:
 
 def percentile_estimate(t: Column) -> Column:
     """round(100 * Phi((T - 50) / 10)) from the estimate of Phi, within one of exact."""
-    estimate = F.round(F.lit(100.0) * _normal_cdf_estimate((t - F.lit(50.0)) / F.lit(10.0))).cast("int")
+    estimate = F.rint(F.lit(100.0) * _normal_cdf_estimate((t - F.lit(50.0)) / F.lit(10.0))).cast("int")
     return F.least(F.greatest(estimate, F.lit(0)), F.lit(len(PERCENTILE_CUTS)))
 
 

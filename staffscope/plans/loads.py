@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from staffscope.functions import dates, payload, scoring
 from staffscope.operators.latest import keep_defined, latest_row
 from staffscope.plans.psychometrics import PSYCAP, TRAITS, _sql_number, _sql_pct, _sql_py_round
+from staffscope.session import compilable_methods
 from staffscope.sources.table_store import Parts, TableStore, hadoop_path
 
 
@@ -50,22 +51,23 @@ def backlog(inbox: DataFrame, ledger: DataFrame | None = None, assessment_type:
 
 
 def classify(rows: DataFrame, staff_master: DataFrame) -> DataFrame:
-    """Resolve keys and attach a reject reason (NULL when the row can load)."""
+    """Resolve keys, parse payloads into ``fields`` and attach a reject reason (NULL when the row can load)."""
     staff = staff_master.select(F.col("employee_code").alias("s_code"), F.col("employee_id"))
     # Rows without a code cannot match; they skip the join so a large share of
     # NULL codes never lands in the one shuffle partition NULL keys hash to.
     coded = rows.filter(F.col("employee_code").isNotNull())
     uncoded = rows.filter(F.col("employee_code").isNull()) \
         .withColumn("s_code", F.lit(None).cast("string")).withColumn("employee_id", F.lit(None).cast("bigint"))
-    joined = coded.join(staff, coded["employee_code"] == staff["s_code"], "left").unionByName(uncoded)
+    joined = coded.join(staff, coded["employee_code"] == staff["s_code"], "left").unionByName(uncoded) \
+        .withColumn("fields", payload.parsed(F.col("raw_data")))
     d = F.col("assessment_date")
-    is_object = payload.is_object(payload.parsed(F.col("raw_data")))
+    is_object = payload.is_object(F.col("fields"))
     reason = (F.when(F.col("employee_id").isNull(), "unknown_employee")
               .when(d.isNull() | ~dates.in_date_dimension(d), "unknown_date")
               .when(~is_object, "bad_payload"))
     return joined.select(
         F.col("id").alias("staging_id"), "assessment_type", "employee_code", "assessment_date", "raw_data",
-        "employee_id", dates.date_id(d).alias("assessment_date_id"), reason.alias("reason"))
+        "employee_id", dates.date_id(d).alias("assessment_date_id"), reason.alias("reason"), "fields")
 
 
 def assessment_rejects(inbox: DataFrame, staff_master: DataFrame, ledger: DataFrame | None = None) -> DataFrame:
@@ -82,9 +84,8 @@ def _dec(col):
 def big_five_fact_rows(resolved: DataFrame, norms=None) -> DataFrame:
     """Scored Big Five rows in the fact layout, one per resolved staging row."""
     norms = {**scoring.DEFAULT_NORMS, **(norms or {})}
-    v = payload.parsed(F.col("raw_data"))
     rows = resolved.filter(F.col("assessment_type") == "BigFive").select(
-        "employee_id", "assessment_date_id", "staging_id", *[payload.number(v, t).alias(t) for t in TRAITS])
+        "employee_id", "assessment_date_id", "staging_id", *[payload.number(F.col("fields"), t).alias(t) for t in TRAITS])
     with_t = rows.select("employee_id", "assessment_date_id", "staging_id", *[
         c for t in TRAITS for c in (F.col(t), scoring.t_score(F.col(t), *norms[t]).alias(f"{t}_t"))])
     with_t = scoring.with_percentiles(with_t, [(f"{t}_t", f"{t}_percentile") for t in TRAITS])
@@ -97,9 +98,8 @@ def big_five_fact_rows(resolved: DataFrame, norms=None) -> DataFrame:
 
 
 def psycap_fact_rows(resolved: DataFrame) -> DataFrame:
-    v = payload.parsed(F.col("raw_data"))
     rows = resolved.filter(F.col("assessment_type") == "PsyCap").select(
-        "employee_id", "assessment_date_id", "staging_id", *[payload.number(v, k).alias(k) for k in PSYCAP])
+        "employee_id", "assessment_date_id", "staging_id", *[payload.number(F.col("fields"), k).alias(k) for k in PSYCAP])
     composite = scoring.psycap_composite(*[F.col(k) for k in PSYCAP])
     return rows.select(
         "employee_id", "assessment_date_id", "staging_id",
@@ -173,7 +173,9 @@ def _upserted(spark: SparkSession, store: AssessmentStore, kind: str, resolved:
     if stored is not None:
         facts = facts.unionByName(stored.drop("assessment_month"))
     merged = latest_row(facts, FACT_KEYS, ["staging_id"], values).select(*facts.columns, month.alias("assessment_month"))
-    return store.tables.write_by(merged, kind, "assessment_month") if touched else {}
+    # Each month's rows are brought together first; otherwise every task would write a file for every month.
+    with compilable_methods(spark):
+        return store.tables.write_by(merged.hint("rebalance", "assessment_month"), kind, "assessment_month") if touched else {}
 
 
 def load_batch(spark: SparkSession, store: AssessmentStore, inbox_rows: DataFrame, staff_master: DataFrame,
@@ -196,7 +198,9 @@ def load_batch(spark: SparkSession, store: AssessmentStore, inbox_rows: DataFram
         found = parked.where(F.col("assessment_type").isin(list(types))).join(staff_master.select("employee_code"), "employee_code", "left_semi")
         rows = rows.unionByName(classify(found.withColumnRenamed("staging_id", "id"), staff_master).withColumn("again", F.lit(True)))
     snapshot_path = f"{store.root}/snapshots/{uuid.uuid4().hex}"
-    rows.write.parquet(snapshot_path)
+    # Rows that load need only their parsed fields from here on, and rejects only their text.
+    resolved = F.col("reason").isNull()
+    rows.withColumns({"fields": F.when(resolved, F.col("fields")), "raw_data": F.when(~resolved, F.col("raw_data"))}).write.parquet(snapshot_path)
     snapshot = spark.read.parquet(snapshot_path)
 
     outcome = F.coalesce("reason", F.lit("resolved")).alias("outcome")

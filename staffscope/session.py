@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -39,6 +41,22 @@ def build_session(master: str = "local[*]", app_name: str = "staffscope",
     return spark
 
 
+@contextmanager
+def compilable_methods(spark: SparkSession) -> Iterator[None]:
+    """For jobs with many expressions for each row.
+
+    The JVM never compiles a method of more than 8000 bytes, and interprets it for every row.
+    Within the block, Spark splits generated methods that are larger.
+    """
+    name = "spark.sql.codegen.hugeMethodLimit"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "8000")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 

@@ -44,6 +44,25 @@ def test_rejects_and_precedence(spark, staff):
                    6: "bad_payload", 7: "bad_payload"}
 
 
+def test_a_load_writes_one_file_for_each_month(spark, staff):
+    """However many tasks merge the facts; a file of each task for each month would slow every later read."""
+    days = [dt.date(2024, 1 + n % 4, 1 + n // 4) for n in range(80)]
+    inbox = spark.createDataFrame([_row(n, day=day) for n, day in enumerate(days)], INBOX)
+    store = loads.AssessmentStore(work_dir(spark, "t-months"))
+    changed = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "4"}
+    before = {name: spark.conf.get(name) for name in [*changed, "spark.sql.codegen.hugeMethodLimit"]}
+    try:
+        for name, value in changed.items():
+            spark.conf.set(name, value)
+        loads.load_batch(spark, store, inbox, staff, 0)
+        assert spark.conf.get("spark.sql.codegen.hugeMethodLimit") == before["spark.sql.codegen.hugeMethodLimit"]
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    facts = store.facts(spark, "BigFive")
+    assert facts.count() == 80 and len(facts.inputFiles()) == 4
+
+
 def test_load_upsert_last_id_wins_even_with_nulls(spark, staff):
     store = loads.AssessmentStore(work_dir(spark, "t-load"))
     first = spark.createDataFrame([_row(1), _row(2, code="EMP0000000002")], INBOX)
